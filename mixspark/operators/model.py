@@ -36,8 +36,9 @@ class ModelContext:
     * ``series``: one row per modellable series: ``n_weeks``, ``n_train``,
       ``first_week``, ``mean_y``, ``sd_y``, ``budget_train``.
     * ``media``: one row per series, week and channel: ``exposure``, ``median``,
-      ``scaled``, ``lag0`` .. ``lagL`` (scaled exposure ``l`` weeks earlier), ``weight``
-      and ``spend`` (the channel's total training spend ``S``).
+      ``scaled``, ``lag0`` .. ``lagL`` (scaled exposure ``l`` weeks earlier), ``weight``,
+      ``budget`` (the week's budget), ``week_spend`` (the week's allocated spend) and
+      ``spend`` (the channel's total training spend ``S``).
     * ``covariates``: one row per series, week and covariate: ``value``, ``center``,
       ``scale``, ``standardized``, ``min_train`` and ``treatment_term``.
     * ``kpi``: one row per series and week with ``kpi``.
@@ -113,7 +114,14 @@ def model_context(model_input: DataFrame, weights: DataFrame | None = None, spec
         )
         for c in CHANNELS
     ]
-    media = scaled.select("series_id", "week_start", "t", "is_train", F.inline(F.array(*structs)))
+    media = scaled.select(
+        "series_id",
+        "week_start",
+        "t",
+        "is_train",
+        F.col("budget_dec").cast("double").alias("budget"),
+        F.inline(F.array(*structs)),
+    )
     media = media.withColumn("scaled", F.col("lag0"))
     if weights is None:
         weights = media.sparkSession.createDataFrame(
@@ -124,6 +132,7 @@ def model_context(model_input: DataFrame, weights: DataFrame | None = None, spec
         media.join(F.broadcast(weights.select("channel", F.col("normalized_weight").alias("weight"))), "channel", "left")
         .join(series.select("series_id", "budget_train"), "series_id")
         .withColumn("spend", F.col("weight") * F.col("budget_train"))
+        .withColumn("week_spend", F.col("budget") * F.col("weight"))
         .drop("budget_train")
     )
 
