@@ -37,13 +37,12 @@ def _any_negative(cols) -> F.Column:
     return F.coalesce(out, F.lit(False))
 
 
-def frame_check(model_input: DataFrame) -> DataFrame:
-    """One row per series: its latest file, week span and the first reason it cannot be modelled.
+def _series_status(rows: DataFrame) -> DataFrame:
+    """Per series with frame rows: file, week span and the first failed rule (or 'ok').
 
     Two partial aggregations (per series and week, then per series) keep every group
     small whatever share of rows one series holds.
     """
-    rows = frame_rows(model_input)
     per_week = rows.groupBy("SERIES_ID", "SOURCE_FILE", "WEEK_START").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.max(_any_null(VALUE_COLUMNS).cast("int")).alias("has_null"),
@@ -59,47 +58,55 @@ def frame_check(model_input: DataFrame) -> DataFrame:
         F.max("has_null").alias("has_null"),
         F.max("has_negative").alias("has_negative"),
     )
-    series = model_input.select("SERIES_ID").distinct()
-    j = series.join(per_series, "SERIES_ID", "left")
     expected_weeks = F.datediff("last_week", "first_week") / 7 + 1
     status = (
-        F.when(F.col("weeks").isNull(), "no_file")
-        .when(F.col("max_rows") > 1, "repeated_week")
+        F.when(F.col("max_rows") > 1, "repeated_week")
         .when(F.col("has_non_monday") == 1, "not_monday")
         .when(F.col("weeks") < expected_weeks, "missing_week")
         .when(F.col("has_null") == 1, "null_value")
         .when(F.col("has_negative") == 1, "negative_value")
         .otherwise("ok")
     )
+    return per_series.select("SERIES_ID", "source_file", "weeks", "first_week", "last_week", status.alias("status"))
+
+
+def frame_check(model_input: DataFrame) -> DataFrame:
+    """One row per series: its latest file, week span and the first reason it cannot be
+    modelled ('no_file' when every file name is null)."""
+    series = model_input.select("SERIES_ID").distinct()
+    j = series.join(_series_status(frame_rows(model_input)), "SERIES_ID", "left")
     return j.select(
         F.col("SERIES_ID").alias("series_id"),
         "source_file",
         F.coalesce(F.col("weeks"), F.lit(0)).cast("bigint").alias("weeks"),
         "first_week",
         "last_week",
-        status.alias("status"),
+        F.coalesce(F.col("status"), F.lit("no_file")).alias("status"),
     )
 
 
-def clean_frame(model_input: DataFrame, train_fraction: float = 0.8) -> DataFrame:
+def clean_frame(model_input: DataFrame, train_fraction: float = 0.8, materialize: bool = True) -> DataFrame:
     """Rows of every modellable series with its week index ``t``, ``n`` and the split.
 
     Columns: the input columns plus ``t`` (0-based week index), ``n_weeks``,
-    ``n_train`` and ``is_train``.
+    ``n_train`` and ``is_train``. The frame feeds every model table, so by default it
+    is computed once and checkpointed to the shared checkpoint folder; downstream
+    plans then read it instead of re-deriving latest files from the whole input.
     """
-    check = frame_check(model_input).where(F.col("status") == "ok").select(
-        F.col("series_id").alias("SERIES_ID"),
-        F.col("weeks").alias("n_weeks"),
-        F.col("first_week"),
-    )
     rows = frame_rows(model_input)
-    return (
-        rows.join(check, "SERIES_ID")
-        .withColumn("t", (F.datediff("WEEK_START", "first_week") / 7).cast("int"))
-        .withColumn("n_train", F.floor(F.col("n_weeks") * F.lit(float(train_fraction))).cast("int"))
-        .withColumn("is_train", F.col("t") < F.col("n_train"))
-        .drop("first_week")
+    ok = _series_status(rows).where(F.col("status") == "ok").select(
+        "SERIES_ID", F.col("weeks").alias("n_weeks"), "first_week"
+    )
+    frame = rows.join(ok, "SERIES_ID").select(
+        *INPUT_COLUMNS,
+        (F.datediff("WEEK_START", "first_week") / 7).cast("int").alias("t"),
+        F.col("n_weeks"),
+        F.floor(F.col("n_weeks") * F.lit(float(train_fraction))).cast("int").alias("n_train"),
     )
+    frame = frame.withColumn("is_train", F.col("t") < F.col("n_train"))
+    if materialize and model_input.sparkSession.sparkContext.getCheckpointDir():
+        frame = frame.checkpoint(eager=True)
+    return frame
 
 
 __all__ = ["STATUS_ORDER", "frame_rows", "frame_check", "clean_frame", "MEDIA_COLUMNS", "FLAG_COLUMNS"]

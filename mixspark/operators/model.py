@@ -75,87 +75,86 @@ def model_context(model_input: DataFrame, weights: DataFrame | None = None, spec
         *[F.col(c.upper()).cast("double").alias(c) for c in COVARIATES],
     )
     train = F.col("is_train")
-    stats = wide.groupBy("series_id").agg(
+    series = wide.groupBy("series_id").agg(
         F.first("n_weeks").alias("n_weeks"),
         F.first("n_train").alias("n_train"),
         F.min("week_start").alias("first_week"),
         F.avg(F.when(train, F.col(KPI))).alias("mean_y"),
         F.stddev_pop(F.when(train, F.col(KPI))).alias("sd_y"),
         F.sum(F.when(train, F.col("budget_dec"))).cast("double").alias("budget_train"),
-        *[F.median(F.when(train & (F.col(c) > 0), F.col(c))).alias(f"med__{c}") for c in CHANNELS],
-        *[F.avg(F.when(train, F.col(c))).alias(f"mean__{c}") for c in COVARIATES],
-        *[F.stddev_pop(F.when(train, F.col(c))).alias(f"sd__{c}") for c in COVARIATES],
-        *[F.min(F.when(train, F.col(c))).alias(f"min__{c}") for c in COVARIATES],
     )
-    series = stats.select("series_id", "n_weeks", "n_train", "first_week", "mean_y", "sd_y", "budget_train")
-
-    # Lagged scaled exposure: one window over each series' frame (bounded by its weeks).
-    scaled = wide.join(stats.select("series_id", *[f"med__{c}" for c in CHANNELS]), "series_id")
-    w = Window.partitionBy("series_id").orderBy("t")
-    lag_cols = []
-    for c in CHANNELS:
-        sc = F.coalesce(F.col(c) / F.col(f"med__{c}"), F.lit(0.0))
-        lag_cols.append(sc.alias(f"{c}__lag0"))
-    scaled = scaled.select("*", *lag_cols)
-    scaled = scaled.select(
-        "*",
-        *[
-            F.lag(F.col(f"{c}__lag0"), i, 0.0).over(w).alias(f"{c}__lag{i}")
-            for c in CHANNELS
-            for i in range(1, spec.max_lag + 1)
-        ],
-    )
-    structs = [
-        F.struct(
-            F.lit(c).alias("channel"),
-            F.col(c).alias("exposure"),
-            F.col(f"med__{c}").alias("median"),
-            *[F.col(f"{c}__lag{i}").alias(f"lag{i}") for i in range(spec.max_lag + 1)],
-        )
-        for c in CHANNELS
-    ]
-    media = scaled.select(
-        "series_id",
-        "week_start",
-        "t",
-        "is_train",
+
+    # Long form: one row per series, week and channel. The scaler is one exact median
+    # per series and channel; the lags are one window over a series-channel history,
+    # whose length is bounded by the calendar, not by the data volume.
+    keys = ["series_id", "week_start", "t", "is_train"]
+    long = wide.select(
+        *keys,
         F.col("budget_dec").cast("double").alias("budget"),
-        F.inline(F.array(*structs)),
+        F.inline(F.array(*[F.struct(F.lit(c).alias("channel"), F.col(c).alias("exposure")) for c in CHANNELS])),
+    )
+    medians = (
+        long.where(train & (F.col("exposure") > 0))
+        .groupBy("series_id", "channel")
+        .agg(F.median("exposure").alias("median"))
     )
-    media = media.withColumn("scaled", F.col("lag0"))
     if weights is None:
-        weights = media.sparkSession.createDataFrame(
+        weights = wide.sparkSession.createDataFrame(
             [(c, 1.0 / len(CHANNELS)) for c in CHANNELS], "channel string, normalized_weight double"
         )
-    # Weights are one config's per-channel values: at most one row per channel.
+    w = Window.partitionBy("series_id", "channel").orderBy("t")
+    scaled = F.coalesce(F.col("exposure") / F.col("median"), F.lit(0.0))
     media = (
-        media.join(F.broadcast(weights.select("channel", F.col("normalized_weight").alias("weight"))), "channel", "left")
+        long.join(medians, ["series_id", "channel"], "left")
+        # Weights are one config's per-channel values: at most one row per channel.
+        .join(F.broadcast(weights.select("channel", F.col("normalized_weight").alias("weight"))), "channel", "left")
         .join(series.select("series_id", "budget_train"), "series_id")
-        .withColumn("spend", F.col("weight") * F.col("budget_train"))
-        .withColumn("week_spend", F.col("budget") * F.col("weight"))
-        .drop("budget_train")
+        .select(
+            *keys,
+            "channel",
+            "exposure",
+            "median",
+            scaled.alias("scaled"),
+            "budget",
+            "weight",
+            (F.col("budget") * F.col("weight")).alias("week_spend"),
+            (F.col("weight") * F.col("budget_train")).alias("spend"),
+        )
+    )
+    media = media.select(
+        "*",
+        F.col("scaled").alias("lag0"),
+        *[F.lag("scaled", i, 0.0).over(w).alias(f"lag{i}") for i in range(1, spec.max_lag + 1)],
     )
 
-    cov_structs = [
-        F.struct(
-            F.lit(c).alias("name"),
-            F.lit("control" if c in CONTROLS else "treatment").alias("role"),
-            F.col(c).alias("value"),
-            F.col(f"mean__{c}").alias("center"),
-            F.col(f"sd__{c}").alias("scale"),
-            F.col(f"min__{c}").alias("min_train"),
-        )
-        for c in COVARIATES
-    ]
-    cov = wide.join(
-        stats.select("series_id", *[f"{p}__{c}" for p in ("mean", "sd", "min") for c in COVARIATES]), "series_id"
-    ).select("series_id", "week_start", "t", "is_train", F.inline(F.array(*cov_structs)))
-    cov = cov.withColumn(
-        "standardized",
-        F.when(F.col("scale") == 0, F.lit(0.0)).otherwise((F.col("value") - F.col("center")) / F.col("scale")),
-    ).withColumn(
-        "treatment_term",
-        F.when(F.col("scale") == 0, F.lit(0.0)).otherwise((F.col("value") - F.col("min_train")) / F.col("scale")),
+    cov_long = wide.select(
+        *keys,
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("name"),
+                        F.lit("control" if c in CONTROLS else "treatment").alias("role"),
+                        F.col(c).alias("value"),
+                    )
+                    for c in COVARIATES
+                ]
+            )
+        ),
+    )
+    cov_stats = cov_long.where(train).groupBy("series_id", "name").agg(
+        F.avg("value").alias("center"), F.stddev_pop("value").alias("scale"), F.min("value").alias("min_train")
+    )
+    cov = cov_long.join(cov_stats, ["series_id", "name"], "left").select(
+        *keys,
+        "name",
+        "role",
+        "value",
+        "center",
+        "scale",
+        "min_train",
+        F.when(F.col("scale") == 0, F.lit(0.0)).otherwise((F.col("value") - F.col("center")) / F.col("scale")).alias("standardized"),
+        F.when(F.col("scale") == 0, F.lit(0.0)).otherwise((F.col("value") - F.col("min_train")) / F.col("scale")).alias("treatment_term"),
     )
     kpi = wide.select("series_id", "week_start", "t", "is_train", F.col(KPI).alias("kpi"))
     return ModelContext(series=series, media=media, covariates=cov, kpi=kpi, spec=spec)
