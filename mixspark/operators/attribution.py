@@ -182,14 +182,19 @@ def contribution_totals(ctx: ModelContext, draws: DataFrame, effects: DataFrame,
     return totals.join(n, "run_id").select(*keys, "name", (F.col("total") / F.col("n_draws")).alias("mean"))
 
 
-def contribution_over_time(ctx: ModelContext, draws: DataFrame, effects: DataFrame) -> DataFrame:
+def contribution_over_time(ctx: ModelContext, draws: DataFrame, effects: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Baseline, media and treatment contributions by calendar quarter."""
-    t = contribution_totals(ctx, draws, effects, by_quarter=True)
+    t = totals if totals is not None else contribution_totals(ctx, draws, effects, by_quarter=True)
     return t.where(F.col("name") != "expected").select(
         "run_id", "quarter", "name", F.col("mean").alias("contribution_mean")
     )
 
 
+def run_totals(quarter_totals: DataFrame) -> DataFrame:
+    """Per-run totals from per-quarter totals (sums over disjoint quarters)."""
+    return quarter_totals.groupBy("run_id", "name").agg(F.sum("mean").alias("mean"))
+
+
 def contribution_rank(over_time: DataFrame, channels: list[str]) -> DataFrame:
     """Rank channels within each quarter by contribution (rounded to 6 places), then name."""
     c = over_time.where(F.col("name").isin(list(channels)))
@@ -205,9 +210,9 @@ def contribution_rank(over_time: DataFrame, channels: list[str]) -> DataFrame:
     )
 
 
-def contribution_waterfall(ctx: ModelContext, draws: DataFrame, effects: DataFrame) -> DataFrame:
+def contribution_waterfall(ctx: ModelContext, draws: DataFrame, effects: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Baseline first, then contributors by share descending, with running start and end."""
-    t = contribution_totals(ctx, draws, effects, by_quarter=False)
+    t = totals if totals is not None else contribution_totals(ctx, draws, effects, by_quarter=False)
     exp = t.where(F.col("name") == "expected").select("run_id", F.col("mean").alias("exp_mean"))
     parts = t.where(F.col("name") != "expected").join(exp, "run_id")
     parts = parts.withColumn("share", _safe_div(F.col("mean"), F.col("exp_mean")))
@@ -221,9 +226,9 @@ def contribution_waterfall(ctx: ModelContext, draws: DataFrame, effects: DataFra
     )
 
 
-def contribution_share(ctx: ModelContext, draws: DataFrame, effects: DataFrame) -> DataFrame:
+def contribution_share(ctx: ModelContext, draws: DataFrame, effects: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Baseline against all contributors together."""
-    t = contribution_totals(ctx, draws, effects, by_quarter=False)
+    t = totals if totals is not None else contribution_totals(ctx, draws, effects, by_quarter=False)
     per_run = t.groupBy("run_id").agg(
         F.sum(F.when(F.col("name") == "expected", F.col("mean"))).alias("exp_mean"),
         F.sum(F.when(F.col("name") == "baseline", F.col("mean"))).alias("base_mean"),

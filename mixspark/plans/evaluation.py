@@ -46,19 +46,15 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.holdout_accuracy(ctx, draws, eff)
 
 
-def evaluate_runs(spark: SparkSession, data_dir: str, workspace: str) -> DataFrame:
+def evaluate_and_log(spark: SparkSession, ctx, draws: DataFrame, eff: DataFrame, workspace: str, store: RunStore) -> DataFrame:
     """Evaluate every fitted run, write the R-hat summary and model-fit tables, and log
     MAPE, wMAPE and R_Squared as metrics of each run."""
-    ctx, draws, eff = context_and_effects(spark, data_dir)
     rh = E.rhat(draws)
-    fit = E.model_fit(ctx, draws, eff)
-    fit.write.mode("overwrite").parquet(f"{workspace}/model_fit")
+    E.model_fit(ctx, draws, eff).write.mode("overwrite").parquet(f"{workspace}/model_fit")
     E.rhat_summary(rh).write.mode("overwrite").parquet(f"{workspace}/rhat_summary")
     fit = spark.read.parquet(f"{workspace}/model_fit")
-    out = E.evaluate(rh, fit)
-    out.write.mode("overwrite").parquet(f"{workspace}/evaluation")
+    E.evaluate(rh, fit).write.mode("overwrite").parquet(f"{workspace}/evaluation")
     out = spark.read.parquet(f"{workspace}/evaluation")
-    store = RunStore(spark, f"{workspace}/runs")
     metrics = out.select(
         "run_id",
         F.inline(
@@ -73,6 +69,12 @@ def evaluate_runs(spark: SparkSession, data_dir: str, workspace: str) -> DataFra
     return out
 
 
+def evaluate_runs(spark: SparkSession, data_dir: str, workspace: str) -> DataFrame:
+    """Evaluation job over the saved draws of a data folder."""
+    ctx, draws, eff = context_and_effects(spark, data_dir)
+    return evaluate_and_log(spark, ctx, draws, eff, workspace, RunStore(spark, f"{workspace}/runs"))
+
+
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convergence and in-sample accuracy of every fitted run in one row."""
     return evaluate_runs(spark, data_dir, new_workspace(spark, "evaluate"))
@@ -81,12 +83,16 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_summary(
     spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
-    """Headline figures of each fitted run for its reporting period (default: training weeks).
-
-    Effects are computed over the whole frame first, then the weeks in range are kept,
-    so carry-over into the range counts.
-    """
+    """Headline figures of each fitted run for its reporting period (default: training weeks)."""
     ctx, draws, eff = context_and_effects(spark, data_dir)
+    return summary_of(ctx, draws, eff, start, end)
+
+
+def summary_of(
+    ctx, draws: DataFrame, eff: DataFrame, start: dt.date | None = None, end: dt.date | None = None, roi: DataFrame | None = None
+) -> DataFrame:
+    """Headline figures per run. Effects are computed over the whole frame first, then
+    the weeks in range are kept, so carry-over into the range counts."""
     weekly = weekly_expected(ctx, draws, eff, "all")
     if start is None and end is None:
         kept = weekly.where(F.col("is_train"))
@@ -110,7 +116,7 @@ def results_summary(
         F.sum("media_sum").alias("media_total"),
         F.sum("exp_sum").alias("exp_total"),
     )
-    roi = A.channel_roi(eff)
+    roi = A.channel_roi(eff) if roi is None else roi.select(*A.channel_roi(eff).columns)
     totals = roi.groupBy("run_id").agg(
         F.sum("spend").alias("total_spend"),
         F.sum("incremental_mean").alias("total_incremental"),
@@ -152,31 +158,45 @@ REPORT_TABLES = (
 )
 
 
-def report_runs(spark: SparkSession, data_dir: str, workspace: str) -> DataFrame:
-    """Reporting job: write every attribution table (partitioned by run) and the
-    headline summary, log the summary under each run, and return it."""
-    ctx, draws, eff = context_and_effects(spark, data_dir)
-    over_time = A.contribution_over_time(ctx, draws, eff)
-    reports = {
+def attribution_tables(ctx, draws: DataFrame, eff: DataFrame, materialize: bool = True) -> dict[str, DataFrame]:
+    """Every attribution table of the reporting step, for all fitted runs at once.
+
+    The per-draw channel effects and the per-quarter contribution totals feed several
+    tables each, so they are computed once and checkpointed; every table then reads them.
+    """
+    quarters = A.contribution_totals(ctx, draws, eff, by_quarter=True)
+    if materialize:
+        eff = eff.checkpoint(eager=True)
+        quarters = quarters.checkpoint(eager=True)
+    over_time = A.contribution_over_time(ctx, draws, eff, quarters)
+    totals = A.run_totals(quarters)
+    fitted = draws.join(eff.select("run_id").distinct(), "run_id", "left_semi")
+    return {
         "media_summary": A.media_summary(eff),
         "contribution_over_time": over_time,
         "contribution_rank": A.contribution_rank(over_time, list(CHANNELS)),
-        "contribution_waterfall": A.contribution_waterfall(ctx, draws, eff),
-        "contribution_share": A.contribution_share(ctx, draws, eff),
+        "contribution_waterfall": A.contribution_waterfall(ctx, draws, eff, totals),
+        "contribution_share": A.contribution_share(ctx, draws, eff, totals),
         "spend_vs_contribution": A.spend_vs_contribution(eff),
         "channel_roi": A.channel_roi(eff),
         "channel_cpik": A.channel_cpik(eff),
         "roi_vs_effectiveness": A.roi_vs_effectiveness(eff),
         "roi_vs_mroi": A.roi_vs_mroi(eff),
         "response_curves": A.response_curves(eff),
-        "adstock_decay": A.adstock_decay(draws.join(eff.select("run_id").distinct(), "run_id", "left_semi")),
+        "adstock_decay": A.adstock_decay(fitted),
     }
-    for name in REPORT_TABLES:
-        reports[name].write.mode("overwrite").partitionBy("run_id").parquet(f"{workspace}/reports/{name}")
-    summary = results_summary(spark, data_dir)
-    summary.write.mode("overwrite").parquet(f"{workspace}/reports/results_summary")
+
+
+def write_reports(spark: SparkSession, ctx, draws: DataFrame, eff: DataFrame, workspace: str, store: RunStore) -> DataFrame:
+    """Write every attribution table (partitioned by run) and the headline summary, log
+    the summary under each run, and return it."""
+    tables_ = attribution_tables(ctx, draws, eff)
+    for name, table in tables_.items():
+        table.write.mode("overwrite").partitionBy("run_id").parquet(f"{workspace}/reports/{name}")
+    summary_of(ctx, draws, eff, roi=spark.read.parquet(f"{workspace}/reports/channel_roi")).write.mode(
+        "overwrite"
+    ).parquet(f"{workspace}/reports/results_summary")
     out = spark.read.parquet(f"{workspace}/reports/results_summary")
-    store = RunStore(spark, f"{workspace}/runs")
     logged = out.select(
         "run_id",
         F.inline(
@@ -192,6 +212,12 @@ def report_runs(spark: SparkSession, data_dir: str, workspace: str) -> DataFrame
     return out
 
 
+def report_runs(spark: SparkSession, data_dir: str, workspace: str) -> DataFrame:
+    """Reporting job over the saved draws of a data folder."""
+    ctx, draws, eff = context_and_effects(spark, data_dir)
+    return write_reports(spark, ctx, draws, eff, workspace, RunStore(spark, f"{workspace}/runs"))
+
+
 def report_media_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all attribution tables of every fitted run and return the headline summary."""
     return report_runs(spark, data_dir, new_workspace(spark, "report"))

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mixspark.operators import runs as R
 from mixspark.plans.common import tables
 from mixspark.plans.workspace import new_workspace
 from mixspark.sources import warehouse
+from mixspark.sources.run_store import RunStore
 
 
 def normalize_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +126,20 @@ def artifact_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's image artifacts, recursively."""
     (artifacts,) = tables(spark, data_dir, "run_artifacts")
     return R.artifact_manifest(artifacts)
+
+
+def log_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record each run's training time and final accuracy metrics in a run store under
+    its experiment, starting from the given store, and list the store's values after.
+
+    The store keeps every earlier row; logged metrics become the next step of their key.
+    """
+    experiments, runs, params, metrics = tables(spark, data_dir, "experiments", "runs", "run_params", "run_metrics")
+    store = RunStore(spark, new_workspace(spark, "run_store") + "/runs")
+    experiments.write.mode("append").parquet(store.path("experiments"))
+    runs.write.mode("append").parquet(store.path("runs"))
+    params.write.mode("append").parquet(store.path("run_params"))
+    metrics.write.mode("append").parquet(store.path("run_metrics"))
+    timed = R.run_train_minutes(store.runs()).where(F.col("train_minutes").isNotNull())
+    store.log_metrics(timed.select("run_id", F.lit("train_time").alias("key"), F.col("train_minutes").alias("value")))
+    return R.run_lookup(store.params(), R.metric_history_latest(store.metrics()))
