@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mixspark.columns import FLAG_COLUMNS, INPUT_COLUMNS, MEDIA_COLUMNS, VALUE_COLUMNS
 from mixspark.operators.snapshot import latest_snapshot
+from mixspark.session import materialize as write_once
 
 STATUS_ORDER = ("no_file", "repeated_week", "not_monday", "missing_week", "null_value", "negative_value", "ok")
 
@@ -90,7 +91,7 @@ def clean_frame(model_input: DataFrame, train_fraction: float = 0.8, materialize
 
     Columns: the input columns plus ``t`` (0-based week index), ``n_weeks``,
     ``n_train`` and ``is_train``. The frame feeds every model table, so by default it
-    is computed once and checkpointed to the shared checkpoint folder; downstream
+    is computed once and written as a table in the shared checkpoint folder; downstream
     plans then read it instead of re-deriving latest files from the whole input.
     """
     rows = frame_rows(model_input)
@@ -104,8 +105,8 @@ def clean_frame(model_input: DataFrame, train_fraction: float = 0.8, materialize
         F.floor(F.col("n_weeks") * F.lit(float(train_fraction))).cast("int").alias("n_train"),
     )
     frame = frame.withColumn("is_train", F.col("t") < F.col("n_train"))
-    if materialize and model_input.sparkSession.sparkContext.getCheckpointDir():
-        frame = frame.checkpoint(eager=True)
+    if materialize:
+        frame = write_once(frame, "model_frame")
     return frame
 
 

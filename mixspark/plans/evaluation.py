@@ -13,6 +13,7 @@ from mixspark.operators import evaluate as E
 from mixspark.operators.model import weekly_expected
 from mixspark.plans.common import context_and_effects, tables
 from mixspark.plans.workspace import new_workspace
+from mixspark.session import materialize as write_once
 from mixspark.sources.run_store import RunStore
 
 
@@ -162,12 +163,12 @@ def attribution_tables(ctx, draws: DataFrame, eff: DataFrame, materialize: bool
     """Every attribution table of the reporting step, for all fitted runs at once.
 
     The per-draw channel effects and the per-quarter contribution totals feed several
-    tables each, so they are computed once and checkpointed; every table then reads them.
+    tables each, so they are computed once and written as tables; every table then reads them.
     """
     quarters = A.contribution_totals(ctx, draws, eff, by_quarter=True)
     if materialize:
-        eff = eff.checkpoint(eager=True)
-        quarters = quarters.checkpoint(eager=True)
+        eff = write_once(eff, "channel_effects")
+        quarters = write_once(A.contribution_totals(ctx, draws, eff, by_quarter=True), "quarter_totals")
     over_time = A.contribution_over_time(ctx, draws, eff, quarters)
     totals = A.run_totals(quarters)
     fitted = draws.join(eff.select("run_id").distinct(), "run_id", "left_semi")
