@@ -106,8 +106,17 @@ def model_context(model_input: DataFrame, weights: DataFrame | None = None, spec
     scaled = F.coalesce(F.col("exposure") / F.col("median"), F.lit(0.0))
     media = (
         long.join(medians, ["series_id", "channel"], "left")
-        # Weights are one config's per-channel values: at most one row per channel.
-        .join(F.broadcast(weights.select("channel", F.col("normalized_weight").alias("weight"))), "channel", "left")
+        # Weights are one config's per-channel values, cut to the model's channels: at
+        # most one row per channel, so the broadcast side is bounded by the channel list.
+        .join(
+            F.broadcast(
+                weights.where(F.col("channel").isin(list(CHANNELS))).select(
+                    "channel", F.col("normalized_weight").alias("weight")
+                )
+            ),
+            "channel",
+            "left",
+        )
         .join(series.select("series_id", "budget_train"), "series_id")
         .select(
             *keys,

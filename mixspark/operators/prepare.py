@@ -69,7 +69,18 @@ def weight_literals(weights: DataFrame, config_id: str = "default", channels=CHA
     they become literals of the plan (constant folding), as the configuration file
     they stand for would be.
     """
-    rows = config_weights(weights, config_id).limit(100_000).collect()
+    # Only the asked-for channels are read, one row each, so at most len(channels) rows
+    # reach the driver whatever the table holds.
+    rows = (
+        config_weights(weights, config_id)
+        .where(F.col("channel").isin(list(channels)))
+        .groupBy("channel")
+        .agg(F.count(F.lit(1)).alias("n"), F.first("normalized_weight").alias("normalized_weight"))
+        .collect()
+    )
+    repeated = sorted(r["channel"] for r in rows if r["n"] > 1)
+    if repeated:
+        raise ValueError(f"config {config_id!r} repeats weights for channels: {', '.join(repeated)}")
     found = {r["channel"]: float(r["normalized_weight"]) for r in rows}
     missing = [c for c in channels if c not in found]
     if missing:
@@ -80,10 +91,11 @@ def weight_literals(weights: DataFrame, config_id: str = "default", channels=CHA
 def allocate_spend_long(staged: DataFrame, weights: DataFrame, config_id: str = "default") -> DataFrame:
     """One row per staged row and channel: ``spend = budget * normalised weight``.
 
-    The config's weights (one row per channel) are broadcast; a channel without a weight
-    fails the job through ``raise_error``.
+    The config's weights are broadcast, restricted to the model's channels so the
+    broadcast side holds at most one row per channel of a well-formed config; a channel
+    without a weight fails the job through ``raise_error``.
     """
-    cw = config_weights(weights, config_id)
+    cw = config_weights(weights, config_id).where(F.col("channel").isin(list(CHANNELS)))
     channels = F.array(*[F.lit(c) for c in CHANNELS])
     rows = staged.select(
         F.col("SERIES_ID").alias("series_id"),
