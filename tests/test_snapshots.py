@@ -35,3 +35,22 @@ def test_split_counts(spark):
         df = spark.createDataFrame(rows("s", ["f.csv"], weeks=n), INPUT_SCHEMA)
         got = chronological_split(df).where(F.col("split") == "train").count()
         assert got == train, n
+
+
+def test_weight_literals_fail_on_missing_or_repeated_channels(spark, small_dir):
+    import os
+
+    import pytest
+
+    from mixspark.columns import CHANNELS
+    from mixspark.operators.prepare import weight_literals
+
+    weights = spark.read.parquet(os.path.join(small_dir, "channel_weights.parquet"))
+    got = weight_literals(weights, "default")
+    assert list(got) == list(CHANNELS)
+    assert all(abs(v - 1.0 / len(CHANNELS)) < 1e-12 for v in got.values())
+    with pytest.raises(ValueError, match="liftoff_app"):
+        weight_literals(weights, "legacy_2023")
+    repeated = weights.unionByName(weights.where(F.col("channel") == CHANNELS[0]))
+    with pytest.raises(ValueError, match=CHANNELS[0]):
+        weight_literals(repeated, "default")
