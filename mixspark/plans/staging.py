@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mixspark.columns import INPUT_COLUMNS, INPUT_SCHEMA, ColumnRoles
 from mixspark.operators import frame as FR
@@ -191,12 +192,13 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split input rows into clean rows (to the stage) and quarantined rows with a reason."""
     (model_input,) = tables(spark, data_dir, "model_input")
     ws = new_workspace(spark, "quarantine")
-    Q.quarantine_bad_rows(model_input).write.mode("overwrite").parquet(f"{ws}/judged")
-    judged = spark.read.parquet(f"{ws}/judged")
-    judged.where(F.col("status") == "clean").select(*INPUT_COLUMNS).write.mode("overwrite").parquet(f"{ws}/stage_input")
-    judged.where(F.col("status") == "quarantined").write.mode("overwrite").parquet(f"{ws}/quarantine")
-    clean = spark.read.parquet(f"{ws}/stage_input").select(*INPUT_COLUMNS, F.lit("clean").alias("status"), F.lit(None).cast("string").alias("reason"))
-    return clean.unionByName(spark.read.parquet(f"{ws}/quarantine"))
+    # One pass writes both tables: status=clean is the stage input, status=quarantined the
+    # quarantine; readers of one side prune the other folder away.
+    Q.quarantine_bad_rows(model_input).write.mode("overwrite").partitionBy("status").parquet(f"{ws}/split")
+    schema = T.StructType(
+        [*INPUT_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())]
+    )
+    return spark.read.schema(schema).parquet(f"{ws}/split").select(*INPUT_COLUMNS, "status", "reason")
 
 
 def snapshot_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
