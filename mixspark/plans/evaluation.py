@@ -29,6 +29,12 @@ def rhat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.rhat_summary(E.rhat(draws))
 
 
+def chain_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved run and chain: share of repeated draws and the chain's worst gap from the others."""
+    (draws,) = tables(spark, data_dir, "model_draws")
+    return E.chain_diagnostics(draws)
+
+
 def model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against expected orders per training week of every fitted run."""
     ctx, draws, eff = context_and_effects(spark, data_dir)

@@ -46,3 +46,27 @@ def test_rhat_example_and_degenerate_cases(spark):
     assert round(got[("r", "mu")], 6) == 1.396424
     assert got[("r", "sigma")] is None
     assert got[("one", "mu")] is None
+
+
+def test_chain_diagnostics_example(spark):
+    from mixspark.operators.evaluate import chain_diagnostics
+
+    schema = "run_id string, series_id string, distribution string, chain int, draw int, parameter string, name string, value double"
+    chains = {0: ([1, 1, 2, 3], [5, 5, 6, 7]), 1: ([3, 4, 5, 6], [5, 6, 7, 8])}
+    rows = [
+        ("r", "s", "posterior", c, d, p, n, float(v))
+        for c, (mu, beta) in chains.items()
+        for p, n, vals in (("mu", None, mu), ("beta", "tv", beta))
+        for d, v in enumerate(vals)
+    ]
+    rows += [("flat", "s", "posterior", 0, d, "mu", None, 2.0) for d in range(3)]
+    rows += [("r", "s", "prior", 0, d, "mu", None, 100.0 * d) for d in range(4)]
+    out = {(r["run_id"], r["chain"]): r for r in chain_diagnostics(spark.createDataFrame(rows, schema)).collect()}
+    assert len(out) == 3
+    c0, c1, flat = out[("r", 0)], out[("r", 1)], out[("flat", 0)]
+    # Chain 0 repeats its first state once in three steps; chain 1 always moves.
+    assert c0["draws"] == 4 and c0["stuck_share"] == pytest.approx(1 / 3) and c1["stuck_share"] == 0.0
+    # mu: chain means 1.75 and 4.5, variances 11/12 and 5/3, so |1.75 - 3.125| / sqrt(31/24).
+    assert c0["worst_gap"] == pytest.approx(1.375 / (31 / 24) ** 0.5) and c1["worst_gap"] == pytest.approx(c0["worst_gap"])
+    assert (c0["worst_parameter"], c0["worst_name"]) == ("mu", None)
+    assert flat["stuck_share"] == 1.0 and flat["worst_gap"] is None and flat["worst_parameter"] is None
