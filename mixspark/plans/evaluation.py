@@ -35,6 +35,12 @@ def chain_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.chain_diagnostics(draws)
 
 
+def prior_posterior_roi_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved run and channel: ROI prior and posterior side by side, and the shift between them."""
+    (draws,) = tables(spark, data_dir, "model_draws")
+    return E.prior_posterior_roi_shift(draws)
+
+
 def model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against expected orders per training week of every fitted run."""
     ctx, draws, eff = context_and_effects(spark, data_dir)
