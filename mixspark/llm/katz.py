@@ -106,7 +106,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for batch in text_slices(batches):
             held.append(np.unique(_with_ends(Words(text_bytes(batch), lower=True))[0], return_counts=True))
             size += len(held[-1][0])
-            if size > 1 << 21:
+            if size > 1 << 20:
                 yield table(*_add_up(held))
                 held, size = [], 0
         if held:
@@ -124,14 +124,22 @@ def _add_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
 
 
 def build_vocabulary(words: DataFrame, size: int) -> Vocabulary:
-    """The ``size`` most frequent words, with the discounted unigram model over all words."""
+    """The most frequent words, ``size`` at most and all of equal count or none, with the discounted unigram model over all words."""
     sums = words.agg(F.sum("n").alias("total"), F.count("*").alias("types")).first()
     total, types = sums.total or 0, sums.types
     discount = discounts({r["n"]: r["count"] for r in words.where(f"n <= {_DISCOUNTED + 1}").groupBy("n").count().collect()})
-    top = words.where(F.col("word") != int(_END_HASH)).orderBy(F.desc("n"), "word").limit(size).toPandas()
+    above, least = 0, 1
+    for row in words.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        above += row["count"]
+        if above > size:
+            least = row["n"] + 1
+            break
+    top = words.where((F.col("word") != int(_END_HASH)) & (F.col("n") >= least)).toArrow()
     end = words.where(F.col("word") == int(_END_HASH)).first()
-    counts = np.concatenate([[0, end["n"] if end else 0, 0], top["n"].to_numpy(dtype=np.int64)])
-    hashes = np.concatenate([[_END_HASH], top["word"].to_numpy(dtype=np.int64).view(np.uint64)])
+    hashes, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.lexsort((hashes, -counts))
+    hashes = np.concatenate([[_END_HASH], hashes[order]])
+    counts = np.concatenate([[0, end["n"] if end else 0, 0], counts[order]])
     ids = np.concatenate([[_END], np.arange(3, len(counts))])
     order = np.argsort(hashes)
     vocabulary = Vocabulary(hashes[order], ids[order], counts, np.zeros(len(counts)), discount, total, types, 1.0)
@@ -155,7 +163,7 @@ def count_pairs(docs: DataFrame, vocabulary, buckets: int) -> DataFrame:
             pairs = _pairs(vocabulary.value.number(tokens), starts)
             held.append(np.unique(pairs[_known(pairs)], return_counts=True))
             size += len(held[-1][0])
-            if size > 1 << 22:
+            if size > 1 << 20:
                 yield table(*_add_up(held))
                 held, size = [], 0
         if held:
@@ -200,7 +208,7 @@ def backoff_weights(pairs: DataFrame, vocabulary, discount: np.ndarray) -> tuple
                 sums = [np.bincount(back, x, len(before)) for x in (kept, model.probability[word])]
                 yield pa.RecordBatch.from_arrays([pa.array(before.astype(np.int64)), *map(pa.array, sums)], names=["word", "kept", "lower"])
 
-    rows = pairs.mapInArrow(add_up, "word long, kept double, lower double").groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("lower").alias("lower")).toPandas()
+    rows = pairs.mapInArrow(add_up, "word long, kept double, lower double").groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("lower").alias("lower")).toArrow().to_pandas()
     model = vocabulary.value
     times = np.maximum(model.counts, 1).astype(float)
     times[_START] = max(1, model.counts[_END])
@@ -211,7 +219,7 @@ def backoff_weights(pairs: DataFrame, vocabulary, discount: np.ndarray) -> tuple
     return factor, (1 - kept * factor) / np.maximum(1 - lower, 1e-12)
 
 
-def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = 1 << 20, bucket_bytes: int = 1 << 24) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = 1 << 20, bucket_bytes: int = 1 << 23) -> DataFrame:
     """Log10 probability of each whole text of ``docs (doc_id, text)``; one row per row of ``docs``.
 
     The model learns from the rows where ``training`` holds. Tokens are words in lower case
@@ -245,7 +253,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = 1 << 2
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each slice of texts: a row about the texts (bucket of its own) and one for each bucket asked."""
         model = shared.value
-        for i, batch in enumerate(text_slices(batches, max_bytes=1 << 22)):
+        for i, batch in enumerate(text_slices(batches)):
             slice_id = (TaskContext.get().partitionId() << 32) + i
             tokens, text, starts = _with_ends(Words(text_bytes(batch), lower=True))
             ids = model.number(tokens)

@@ -7,7 +7,6 @@ word hashes from differences of one running sum, so no Python code runs per word
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +31,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
-@lru_cache(maxsize=4)
-def _power_table(base: int, size: int) -> np.ndarray:
-    table = np.full(size, base, dtype=np.uint64)
-    table[0] = 1
-    return np.cumprod(table, dtype=np.uint64)
+_tables: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, size: int) -> np.ndarray:
-    return _power_table(base, 1 << max(16, int(size - 1).bit_length()))[:size]
+    """The first powers of ``base`` modulo 2**64; each process keeps the longest table asked for."""
+    if size > len(_tables.get(base, ())):
+        table = np.full(size + size // 8, base, dtype=np.uint64)
+        table[0] = 1
+        _tables[base] = np.cumprod(table, dtype=np.uint64, out=table)
+    return _tables[base][:size]
 
 
 class Words:
@@ -60,7 +60,9 @@ class Words:
         offsets = np.cumsum([1, *(len(t) + 1 for t in texts)])
         self.first = np.searchsorted(self.starts, offsets)
         self._sums = np.zeros(len(self.buffer) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[self.buffer] * _powers(_BASE, len(self.buffer)), out=self._sums[1:])
+        codes = _BYTE_CODES[self.buffer]
+        codes *= _powers(_BASE, len(codes))
+        np.cumsum(codes, out=self._sums[1:])
         self.hashes = self.substring_hashes(self.starts, self.ends)
 
     def substring_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
