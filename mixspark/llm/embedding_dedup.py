@@ -89,7 +89,7 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float = 0.95, list_size:
     usual = F.size("v") == width["width"]
     classes = materialize(keyed.where(usual).groupBy("node").agg(F.first("v").alias("v"), F.count("*").alias("n"), F.min("vec_id").alias("lowest")), "vector-classes")
     count = classes.count()
-    drawn = classes.where(F.pmod("node", F.lit(1 << 30)) < min(1 << 30, (sample_size << 30) // count)).select("v").toPandas()["v"]
+    drawn = classes.where(F.pmod("node", F.lit(1 << 30)) < min(1 << 30, (sample_size << 30) // count)).select("v").toArrow()["v"]
     sample = _unit(np.stack(drawn.to_numpy() if len(drawn) else [classes.first()["v"]]))
     shared = spark.sparkContext.broadcast(fit_quantiser(sample, max(1, count // list_size)))
     reach = np.sqrt(2 - 2 * min_cosine)

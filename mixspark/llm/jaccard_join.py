@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from mixspark.llm.bits import is_set, key_filter, width_for
 from mixspark.llm.components import connected_components
 from mixspark.llm.words import Words, list_array, mix, text_bytes, text_slices
 from mixspark.session import materialize
@@ -66,7 +67,7 @@ def shared_regions(sets: DataFrame, percent: int) -> DataFrame:
     pivots = sets.where("n_shingles > 0").select("node", need.alias("need"), size.alias("size"), F.explode("sketch").alias("pivot"))
     same = Window.partitionBy("pivot")
     known = pivots.withColumns({"sets": F.count("*").over(same), "low": F.min("node").over(same), "high": F.max("node").over(same)}).where("low < high")
-    ranked = known.groupBy("node", "need", "size").agg(F.sort_array(F.collect_set(F.struct("sets", "pivot", "low"))).alias("known"))
+    ranked = known.groupBy("node", "need", "size").agg(F.sort_array(F.collect_set(F.struct("sets", "pivot"))).alias("known"))
     unknown = F.col("size") - F.size("known")
     boundary = F.slice("known", 1, F.greatest(F.col("size") - F.col("need") + 1 - unknown, F.lit(0)))
     near = materialize(ranked.where(F.size("known") >= F.col("need")).select("node", F.explode(boundary).alias("p")).select("node", "p.pivot"), "regions")
@@ -113,7 +114,7 @@ def join_region(nodes: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, percen
             label[np.isin(label, linked)] = label[pivot]
 
 
-def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, region_shingles: int = 4_000_000) -> DataFrame:
+def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, region_shingles: int = 4_000_000, max_filter_bits: int = 28, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Group ``docs (doc_id, text)`` whose shingle sets overlap by at least ``percent`` of their union.
 
     Returns one row per row of ``docs``: ``doc_id``, ``text_key`` (hash of ``doc_id`` and
@@ -127,6 +128,10 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, region_
     from any pivot text. Each region is then joined exactly in one task
     (:func:`join_region`). A region of more than ``region_shingles`` shingles is cut into
     blocks of sets and every pair of blocks joined on its own, so memory stays bounded.
+
+    The full sets of texts in regions are made in a second pass; a broadcast bit array of at
+    most ``2 ** max_filter_bits`` bits (32 MB) spares the others the shuffle. Their regions are
+    broadcast up to ``max_broadcast_rows`` rows and joined by a shuffle beyond that.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"))
     schema = keyed.drop("text").schema.add("n_shingles", "long").add("node", "long").add("sketch", ArrayType(LongType()))
@@ -139,13 +144,16 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, region_
     blocks = chosen.groupBy("region").agg(F.ceil(F.sum("n_shingles") / region_shingles).cast("int").alias("blocks"))
     placed = chosen.join(blocks, "region").withColumn("own", F.pmod("node", "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select("text_key", "node", "region", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-    texts = keyed.select("text", "text_key").join(placed, "text_key")
+    bits = width_for(chosen.count(), max_filter_bits)
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(chosen, "text_key", bits))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            hashes, sizes = shingle_sets(Words(text_bytes(batch), lower=True), shingle)
-            parts = np.split(hashes, np.cumsum(sizes)[:-1])
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "region", "a", "b")), pa.array([p.tobytes() for p in parts], pa.binary())], names=["node", "region", "a", "b", "hashes"])
+        for batch in batches:
+            keys = batch.column("text_key").to_numpy().view(np.uint64) & np.uint64((1 << bits) - 1)
+            for part in text_slices([batch.filter(pa.array(is_set(wanted.value, keys)))]):
+                hashes, sizes = shingle_sets(Words(text_bytes(part), lower=True), shingle)
+                sets = np.split(hashes, np.cumsum(sizes)[:-1])
+                yield pa.RecordBatch.from_arrays([part.column("text_key"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["text_key", "hashes"])
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("node")
@@ -154,7 +162,9 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, region_
         label = join_region(nodes, np.array([len(h) for h in hashes]), np.concatenate(hashes), percent)
         return pd.DataFrame({"a": nodes, "b": nodes[label]})
 
-    links = texts.mapInArrow(full_sets, "node long, region long, a int, b int, hashes binary").groupBy("region", "a", "b").applyInPandas(join, "a long, b long")
+    full = keyed.select("text", "text_key").mapInArrow(full_sets, "text_key long, hashes binary")
+    placed = F.broadcast(placed) if placed.count() <= max_broadcast_rows else placed
+    links = full.join(placed, "text_key").drop("text_key").groupBy("region", "a", "b").applyInPandas(join, "a long, b long")
     components = connected_components(links)
     slim = sets.select("doc_id", "text_key", "n_shingles", "node")
     labelled = slim.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

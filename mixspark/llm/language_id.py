@@ -92,8 +92,8 @@ def training_sample(labelled: DataFrame, docs_per_language: int) -> list[tuple[s
     if not shares:
         return []
     limit = F.create_map(*[F.lit(x) for pair in shares for x in pair])
-    rows = labelled.where(F.col("draw") < limit[F.col("lang")]).select("text", "lang").toPandas()
-    return sorted(zip(rows["text"], rows["lang"]))
+    rows = labelled.where(F.col("draw") < limit[F.col("lang")]).select("text", "lang").toArrow()
+    return sorted(zip(rows["text"].to_pylist(), rows["lang"].to_pylist()))
 
 
 def train_language_model(sample: list[tuple[str, str]], sequences: int = 1500, length: int = 64, steps: int = 40, seed: int = 0) -> LanguageModel:

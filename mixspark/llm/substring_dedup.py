@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mixspark.llm.bits import SLICE_BITS, collect_slices, is_set, pack
 from mixspark.llm.words import Words, mix, text_bytes, text_slices
 
 #: Words in the run that stands for a window in the sketch.
 _ANCHOR = 8
-_SLICE_BITS = 20
 
 
 def rolling(best: Callable, x: np.ndarray, width: int) -> np.ndarray:
@@ -53,7 +53,7 @@ def _cells(anchors: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_cells(docs: DataFrame, window: int, bits: int) -> np.ndarray:
-    """Bit array of the sketch cells that count at least two anchor places in all of ``docs``.
+    """Bits of the sketch cells that count at least two anchor places in all of ``docs``.
 
     Tasks send the cells that they count, two at most for each anchor; every slice of the
     sketch is added up in a task of its own, and only one bit per cell reaches the driver.
@@ -73,23 +73,19 @@ def repeated_cells(docs: DataFrame, window: int, bits: int) -> np.ndarray:
     def packed(anchors: np.ndarray) -> pa.RecordBatch:
         anchors, times = np.unique(anchors, return_counts=True)
         cells = np.sort(np.concatenate(_cells(np.repeat(anchors, np.minimum(times, 2)), bits)))
-        slices, starts = np.unique(cells >> np.uint64(_SLICE_BITS), return_index=True)
-        parts = np.split((cells & np.uint64((1 << _SLICE_BITS) - 1)).astype(np.uint32), starts[1:])
+        slices, starts = np.unique(cells >> np.uint64(SLICE_BITS), return_index=True)
+        parts = np.split((cells & np.uint64((1 << SLICE_BITS) - 1)).astype(np.uint32), starts[1:])
         return pa.RecordBatch.from_arrays([pa.array(slices.astype(np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())], names=["slice", "cells"])
 
     def add_up(group: pd.DataFrame) -> pd.DataFrame:
-        times = np.zeros(1 << _SLICE_BITS, dtype=np.uint8)
+        times = np.zeros(1 << SLICE_BITS, dtype=np.uint8)
         for cells in group["cells"]:
             found, n = np.unique(np.frombuffer(cells, dtype=np.uint32), return_counts=True)
             times[found] = np.minimum(times[found] + np.minimum(n, 2), 2)
-        return pd.DataFrame({"slice": group["slice"].iloc[:1], "bits": [np.packbits(times > 1).tobytes()]})
+        return pd.DataFrame({"slice": group["slice"].iloc[:1], "bits": [pack(times > 1)]})
 
-    sketch = np.zeros(2 << bits >> 3, dtype=np.uint8)
-    width = 1 << _SLICE_BITS >> 3
     slices = docs.select("text").mapInArrow(count, "slice int, cells binary").groupBy("slice").applyInPandas(add_up, "slice int, bits binary")
-    for row in slices.toLocalIterator():
-        sketch[row["slice"] * width : (row["slice"] + 1) * width] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return sketch
+    return collect_slices(slices, 2 << bits)
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, max_sketch_bits: int = 28) -> DataFrame:
@@ -110,7 +106,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, max_sketch_bits: int = 28)
     """
     docs = docs.drop("n_words", "n_removed", "kept_text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = int(np.clip(int(size // 10).bit_length(), _SLICE_BITS, max_sketch_bits))
+    bits = int(np.clip(int(size // 10).bit_length(), SLICE_BITS, max_sketch_bits))
     shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window, bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +115,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, max_sketch_bits: int = 28)
             words = Words(text_bytes(batch))
             hashes, at, anchors, _ = window_anchors(words, window)
             first, second = _cells(anchors, bits)
-            hit = np.flatnonzero(_bit(sketch, first) & _bit(sketch, second))
+            hit = np.flatnonzero(is_set(sketch, first) & is_set(sketch, second))
             text = words.text_of[at[hit]]
             _, one, times = np.unique(mix(hashes[hit] + text.astype(np.uint64)), return_index=True, return_counts=True)
             hit, text = hit[one], text[one]
@@ -154,10 +150,6 @@ def remove_repeats(docs: DataFrame, window: int = 35, max_sketch_bits: int = 28)
     return marked.mapInArrow(remove, docs.schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string"))
 
 
-def _bit(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return (bits[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & np.uint8(1) == 1
-
-
 def join_words(words: Words, kept: np.ndarray, per_text: np.ndarray) -> pa.Array:
     """Texts of the words ``kept``, ``per_text`` words each, joined by one space."""
     buffer = words.buffer.copy()
