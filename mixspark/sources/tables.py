@@ -7,6 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: one Parquet file or a folder of part files."""
+    return os.path.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; column pruning and filters reach the scan."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(table_path(data_dir, name))
