@@ -129,17 +129,17 @@ def artifact_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record each run's training time and final accuracy metrics in a run store under
-    its experiment, starting from the given store, and list the store's values after.
+    """Record every run in a run store under its experiment, and list what the store holds.
 
-    The store keeps every earlier row; logged metrics become the next step of their key.
+    Logged are its parameters (channel weights and model settings), its final accuracy
+    metrics and its training time in minutes, which follows any training time logged before.
     """
     experiments, runs, params, metrics = tables(spark, data_dir, "experiments", "runs", "run_params", "run_metrics")
     store = RunStore(spark, new_workspace(spark, "run_store") + "/runs")
     experiments.write.mode("append").parquet(store.path("experiments"))
     runs.write.mode("append").parquet(store.path("runs"))
-    params.write.mode("append").parquet(store.path("run_params"))
-    metrics.write.mode("append").parquet(store.path("run_metrics"))
+    store.log_params(params)
+    store.log_metrics(R.metric_history_latest(metrics))
     timed = R.run_train_minutes(store.runs()).where(F.col("train_minutes").isNotNull())
     store.log_metrics(timed.select("run_id", F.lit("train_time").alias("key"), F.col("train_minutes").alias("value")))
     return R.run_lookup(store.params(), R.metric_history_latest(store.metrics()))
