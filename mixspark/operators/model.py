@@ -371,24 +371,52 @@ def weekly_expected(ctx: ModelContext, draws: DataFrame, effects: DataFrame | No
     """
     if effects is None:
         effects = channel_effects(ctx, draws)
-    keys = ["run_id", "series_id", "chain", "draw", "week_start", "t", "is_train"]
-    media = media_contributions(ctx, effects, weeks).select(
-        *keys, F.col("contribution").alias("media"), F.lit(0.0).alias("treatment"), F.lit(0.0).alias("linear")
+    draw = ["run_id", "series_id", "chain", "draw"]
+    lags = _lags(ctx.spec)
+    sd = F.coalesce(F.col("sd_y"), F.lit(0.0))
+
+    def in_order(*fields: str) -> F.Column:
+        """One struct for each channel, in the order of ``CHANNELS``."""
+        return F.array(*[F.max(F.when(F.col("channel") == c, F.struct(*fields))) for c in CHANNELS])
+
+    def of(name: str, column: str) -> F.Column:
+        return F.max(F.when(F.col("name") == name, F.col(column)))
+
+    # One row per draw and one per week, so that their join is already the result's rows and
+    # no product of draws, weeks and channels is shuffled.
+    post = draws.where((F.col("distribution") == "posterior") & F.col("parameter").isin("mu", "gamma"))
+    linear_draws = post.groupBy(*draw).agg(
+        F.max(F.when(F.col("parameter") == "mu", F.col("value"))).alias("mu"),
+        *[F.max(F.when((F.col("parameter") == "gamma") & (F.col("name") == c), F.col("value"))).alias(f"gamma_{c}") for c in COVARIATES],
+    ).where("mu is not null")
+    media_draws = effects.groupBy(*draw).agg(in_order("alpha", "ec", "beta").alias("curves"))
+    week = ["series_id", "week_start", "t", "is_train"]
+    media_weeks = ctx.media.where(week_filter(weeks)).groupBy(*week).agg(in_order(*lags).alias("exposures"))
+    linear_weeks = ctx.covariates.where(week_filter(weeks)).groupBy(*week).agg(
+        *[of(c, "standardized").alias(f"v_{c}") for c in COVARIATES], *[of(c, "treatment_term").alias(f"term_{c}") for c in TREATMENTS]
     )
-    cov = covariate_terms(ctx, draws, weeks).select(
-        *keys,
-        F.lit(0.0).alias("media"),
-        F.coalesce(F.col("contribution"), F.lit(0.0)).alias("treatment"),
-        F.col("linear"),
+    rows = (
+        linear_draws.join(media_draws, draw, "left")
+        .join(media_weeks.join(linear_weeks, week), "series_id")
+        .join(ctx.series.select("series_id", "mean_y", "sd_y"), "series_id")
     )
-    per_week = media.unionByName(cov).groupBy(*keys).agg(
-        F.sum("media").alias("media"), F.sum("treatment").alias("treatment"), F.sum("linear").alias("linear")
+
+    def effect(curve: F.Column, exposure: F.Column) -> F.Column:
+        carried = adstock_expr(curve["alpha"], [exposure[lag] for lag in lags])
+        return curve["beta"] * hill_expr(carried, curve["ec"], ctx.spec.slope)
+
+    def total(terms: list[F.Column]) -> F.Column:
+        return sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(0.0))
+
+    media = F.aggregate(F.zip_with("curves", "exposures", effect), F.lit(0.0), lambda x, y: x + F.coalesce(y, F.lit(0.0)))
+    out = rows.select(
+        "run_id", "series_id", "chain", "draw", "week_start", "t", "is_train", "mean_y", "sd_y", "mu",
+        (sd * F.coalesce(media, F.lit(0.0))).alias("media"),
+        (sd * total([F.col(f"gamma_{c}") * F.col(f"term_{c}") for c in TREATMENTS])).alias("treatment"),
+        total([F.col(f"gamma_{c}") * F.col(f"v_{c}") for c in COVARIATES]).alias("linear"),
     )
-    mu = scalar_params(draws).select("run_id", "chain", "draw", "mu")
-    out = per_week.join(mu, ["run_id", "chain", "draw"]).join(ctx.series.select("series_id", "mean_y", "sd_y"), "series_id")
-    sd = F.coalesce(F.col("sd_y"), F.lit(0.0))
     expected = F.col("mean_y") + sd * (F.col("mu") + F.col("linear")) + F.col("media")
-    out = out.select(*keys, "media", "treatment", expected.alias("expected"))
+    out = out.withColumn("expected", expected).drop("mean_y", "sd_y", "mu", "linear")
     return out.withColumn("baseline", F.col("expected") - F.col("media") - F.col("treatment"))
 
 
