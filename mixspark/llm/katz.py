@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixspark.llm.words import Words, mix, text_bytes, text_slices
@@ -17,8 +17,10 @@ from mixspark.session import materialize
 
 #: Counts up to this one are discounted.
 _DISCOUNTED = 5
-#: Hash and word number of the end of a text, and the number of its start. 0 stands for all rare words.
-_END_HASH, _END, _START = np.uint64(1), 1, 2
+#: Hashes and word numbers of the end and the start of a text. Number 0 stands for all rare words.
+_END_HASH, _START_HASH, _END, _START = np.uint64(1), np.uint64(2), 1, 2
+#: What a message asks for or tells: facts on the texts themselves, pairs of vocabulary words, rare words, pairs with a rare word.
+_ABOUT, _PAIR, _RARE_WORD, _RARE_PAIR = range(4)
 _ID_BITS = 24
 #: Pairs that begin with one of the most frequent words are spread over all buckets.
 _FREQUENT = 1024
@@ -57,6 +59,10 @@ class Vocabulary:
         kept = counts * self.discount[np.where(counts <= _DISCOUNTED, counts, 0)] / max(1, self.total)
         return np.where(counts > 0, kept, self.unseen)
 
+    def chance(self, ids: np.ndarray) -> np.ndarray:
+        """Unigram probability of vocabulary words."""
+        return np.where(self.counts[ids] > 0, self.probability[ids], self.unseen)
+
     def number(self, hashes: np.ndarray) -> np.ndarray:
         """Word numbers; 0 for words outside the vocabulary."""
         distinct, back = np.unique(hashes, return_inverse=True)
@@ -79,6 +85,17 @@ def _pairs(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return (before.astype(np.uint64) << np.uint64(_ID_BITS)) | ids.astype(np.uint64)
 
 
+def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One hash for two neighbouring words, from theirs."""
+    return mix(before + mix(words))
+
+
+def _hashes_before(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    before = np.concatenate([[_START_HASH], tokens[:-1]])
+    before[starts] = _START_HASH
+    return before
+
+
 def _bucket(pairs: np.ndarray, buckets: int) -> np.ndarray:
     before = pairs >> np.uint64(_ID_BITS)
     return (mix(np.where(before < _FREQUENT, pairs, before)) % np.uint64(buckets)).astype(np.int64)
@@ -189,13 +206,56 @@ def _parts(bucket: np.ndarray, buckets: int) -> tuple[np.ndarray, list[np.ndarra
     return where, np.split(order, np.cumsum(sizes[where])[:-1])
 
 
-def backoff_weights(pairs: DataFrame, vocabulary, discount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word as context: the factor of its pairs, and the weight of the unigram model.
+def count_rare_pairs(docs: DataFrame, vocabulary) -> DataFrame:
+    """``before, word`` (hashes), ``n``: counts of neighbouring words, at least one of them rare.
+
+    ``context`` is the number of the first word and ``chance`` the unigram probability of the
+    second; each is 0 where that word is rare.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = vocabulary.value
+        for batch in text_slices(batches):
+            tokens, _, starts = _with_ends(Words(text_bytes(batch), lower=True))
+            ids = model.number(tokens)
+            pairs = _pairs(ids, starts)
+            rare = np.flatnonzero(~_known(pairs))
+            before = _hashes_before(tokens, starts)[rare]
+            columns = [before.view(np.int64), tokens[rare].view(np.int64), (pairs[rare] >> np.uint64(_ID_BITS)).astype(np.int64), np.where(ids[rare] > 0, model.chance(ids[rare]), 0.0)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "word", "context", "chance"])
+
+    picked = docs.select("text").mapInArrow(pick, "before long, word long, context long, chance double")
+    return picked.groupBy("before", "word", "context", "chance").agg(F.count("*").alias("n"))
+
+
+def _discounted(n: Column, discount: np.ndarray) -> Column:
+    return n * F.element_at(F.array(*map(F.lit, discount.tolist())), F.when(n <= _DISCOUNTED, n + 1).otherwise(1).cast("int"))
+
+
+def _with_chances(rare: DataFrame, vocabulary: Vocabulary, discount: np.ndarray) -> DataFrame:
+    """Pairs with the unigram probability of every second word, and the discounted count ``kept``.
+
+    All pairs that a rare word ends are here, so their counts add up to the word's own.
+    """
+    times = F.sum("n").over(Window.partitionBy("word"))
+    chance = _discounted(times, vocabulary.discount) / max(1, vocabulary.total)
+    both = rare.where("chance > 0").unionByName(rare.where("chance = 0").withColumn("chance", chance))
+    return both.withColumn("kept", _discounted(F.col("n"), discount))
+
+
+def _factor_and_weight(times: Column, kept: Column, lower: Column) -> tuple[Column, Column]:
+    """For a context: the factor of its pairs, and the weight of the unigram model behind it.
 
     The weight gives the mass that discounting left over to the words not seen behind the
     context, so that all probabilities behind it add up to one. A context without discounted
     pairs gives up one count of its own for them.
     """
+    factor = 1 / F.when(times - kept < 1e-6 * times, times + 1).otherwise(times)
+    return factor, (1 - kept * factor) / F.greatest(1 - lower, F.lit(1e-12))
+
+
+def backoff_weights(pairs: DataFrame, rare: DataFrame, vocabulary, discount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Factor and weight of each vocabulary word as context, by word number."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = vocabulary.value
@@ -205,18 +265,44 @@ def backoff_weights(pairs: DataFrame, vocabulary, discount: np.ndarray) -> tuple
                 before, back = np.unique(both >> np.uint64(_ID_BITS), return_inverse=True)
                 word = both & np.uint64((1 << _ID_BITS) - 1)
                 kept = n * discount[np.where(n <= _DISCOUNTED, n, 0)]
-                sums = [np.bincount(back, x, len(before)) for x in (kept, model.probability[word])]
-                yield pa.RecordBatch.from_arrays([pa.array(before.astype(np.int64)), *map(pa.array, sums)], names=["word", "kept", "lower"])
+                sums = [np.bincount(back, x, len(before)) for x in (n, kept, model.probability[word])]
+                yield pa.RecordBatch.from_arrays([pa.array(before.astype(np.int64)), *map(pa.array, sums)], names=["context", "n", "kept", "chance"])
+
+    sums = pairs.mapInArrow(add_up, "context long, n double, kept double, chance double")
+    sums = sums.unionByName(rare.where("context > 0").select("context", F.col("n").cast("double").alias("n"), "kept", "chance"))
+    factor, weight = _factor_and_weight(F.sum("n"), F.sum("kept"), F.sum("chance"))
+    rows = sums.groupBy("context").agg(factor.alias("factor"), weight.alias("weight")).toArrow()
+    out = np.ones((2, len(vocabulary.value.counts)))
+    out[:, rows["context"].to_numpy()] = rows["factor"].to_numpy(), rows["weight"].to_numpy()
+    return out[0], out[1]
 
-    rows = pairs.mapInArrow(add_up, "word long, kept double, lower double").groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("lower").alias("lower")).toArrow().to_pandas()
-    model = vocabulary.value
-    times = np.maximum(model.counts, 1).astype(float)
-    times[_START] = max(1, model.counts[_END])
-    kept, lower = np.zeros(len(times)), np.zeros(len(times))
-    kept[rows["word"]], lower[rows["word"]] = rows["kept"], rows["lower"]
-    full = times - kept < 1e-6 * times
-    factor = np.where(full, 1 / (times + 1), 1 / times)
-    return factor, (1 - kept * factor) / np.maximum(1 - lower, 1e-12)
+
+def _rare_table(rare: DataFrame, backoff, buckets: int) -> DataFrame:
+    """What is stored about rare words and pairs with them: ``bucket, kind, key, n, value``.
+
+    A text's score is a plain sum: each word's unigram probability and its weight as context,
+    and for a seen pair the gain over these two. ``value`` is the log10 of a word's weight or of
+    a pair's gain.
+    """
+    alone = rare.where("context = 0")
+    factor, weight = _factor_and_weight(F.sum("n"), F.sum("kept"), F.sum("chance"))
+    words = alone.groupBy("before").agg(F.sum("n").alias("n"), weight.alias("value")).select(F.lit(_RARE_WORD).alias("kind"), "before", F.lit(0).cast("long").alias("word"), F.lit(0).cast("long").alias("context"), "n", "value")
+    behind = Window.partitionBy("before")
+    factor, weight = _factor_and_weight(*(F.sum(c).over(behind) for c in ("n", "kept", "chance")))
+    gains = alone.withColumn("value", F.col("kept") / F.col("chance") * factor / weight).unionByName(rare.where("context > 0").withColumn("value", F.col("kept") / F.col("chance")))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factor, weight = backoff.value
+        for batch in batches:
+            kind, before, word, context, n, value = (c.to_numpy() for c in batch.columns)
+            before, word = before.view(np.uint64), word.view(np.uint64)
+            keys = np.where(kind == _RARE_WORD, before, _pair_keys(before, word))
+            value = np.log10(value * factor[context] / weight[context])
+            columns = [(mix(keys) % np.uint64(buckets)).astype(np.int32), kind, keys.view(np.int64), n, value]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "kind", "key", "n", "value"])
+
+    both = words.unionByName(gains.select(F.lit(_RARE_PAIR).alias("kind"), "before", "word", "context", "n", "value"))
+    return both.mapInArrow(place, "bucket int, kind int, key long, n long, value double")
 
 
 def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = 1 << 20, bucket_bytes: int = 1 << 23) -> DataFrame:
@@ -229,13 +315,14 @@ def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = 1 << 2
 
     ``score`` uses pairs of words: a seen pair has its Good-Turing discounted share of its
     first word's count, any other the first word's backoff weight times the second word's
-    unigram probability. Pairs are counted for the ``vocabulary_size`` most frequent words,
-    which is the bound of what is broadcast; a pair with a rarer word always backs off.
+    unigram probability. All pairs count. The ``vocabulary_size`` most frequent words are
+    broadcast, and pairs of them are packed by word number; rarer words and pairs with them are
+    kept by hash. The size changes the speed, not the scores.
 
     Pair counts lie in one table, parted into buckets by first word (by both words for the
     most frequent ones). Texts send their pairs to those buckets, once for each text, packed
-    with about ``bucket_bytes`` of text per bucket, and get back sums. Words outside the
-    vocabulary are looked up in the same way.
+    with about ``bucket_bytes`` of text per bucket, and get back sums. Rare words and their
+    pairs are looked up in the same way, in buckets by hash.
     """
     context = docs.sparkSession.sparkContext
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
@@ -246,13 +333,15 @@ def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = 1 << 2
     vocabulary = build_vocabulary(words, vocabulary_size)
     shared = context.broadcast(vocabulary)
     pairs = materialize(count_pairs(learned, shared, buckets), "pair-counts")
-    discount = discounts(_count_of_counts(pairs))
-    factor, weight = backoff_weights(pairs, shared, discount)
+    rare = materialize(count_rare_pairs(learned, shared), "rare-pair-counts")
+    discount = discounts(_count_of_counts(pairs, rare))
+    rare = materialize(_with_chances(rare, vocabulary, discount), "rare-pair-chances")
+    factor, weight = backoff_weights(pairs, rare, shared, discount)
     backoff = context.broadcast((factor, weight))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each slice of texts: a row about the texts (bucket of its own) and one for each bucket asked."""
-        model = shared.value
+        model, (_, weight) = shared.value, backoff.value
         for i, batch in enumerate(text_slices(batches)):
             slice_id = (TaskContext.get().partitionId() << 32) + i
             tokens, text, starts = _with_ends(Words(text_bytes(batch), lower=True))
@@ -261,24 +350,26 @@ def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = 1 << 2
             known = ids > 0
             n = batch.num_rows
             base = np.bincount(text[known], np.log10((model.counts[ids[known]] + 1) / (model.total + model.types + 1)), n)
-            # Behind a rare word the unigram model alone decides; its weight there is 1.
-            alone = known & (both >> np.uint64(_ID_BITS) == 0)
-            score = np.bincount(text[alone], np.log10(model.probability[ids[alone]]), n)
-            about = pa.table({"doc_id": batch.column("doc_id"), "training": batch.column("training"), "n_tokens": np.bincount(text, minlength=n), "n_known": np.bincount(text[known], minlength=n), "base": base, "score": score})
-            rows = [(int(mix(np.array([slice_id], np.uint64))[0] % np.uint64(buckets)), 0, _to_bytes(about), b"", b"")]
             asked = _known(both)
-            rows += packed(1, both[asked], text[asked], _bucket(both[asked], buckets), np.zeros(0))
-            # A rare word also brings the word before it, for the backoff weight.
-            rare = np.flatnonzero(~known)
-            rows += packed(2, tokens[rare], text[rare], (mix(tokens[rare]) % np.uint64(buckets)).astype(np.int64), (both[rare] >> np.uint64(_ID_BITS)).astype(np.uint32))
+            # Of a pair with a rare word, the part that the other word brings is known here.
+            mixed = np.flatnonzero(~asked)
+            part = weight[both[mixed] >> np.uint64(_ID_BITS)] * np.where(known[mixed], model.chance(ids[mixed]), 1.0)
+            score = np.bincount(text[mixed], np.log10(part), n)
+            about = pa.table({"doc_id": batch.column("doc_id"), "training": batch.column("training"), "n_tokens": np.bincount(text, minlength=n), "n_known": np.bincount(text[model.counts[ids] > 0], minlength=n), "base": base, "score": score})
+            rows = [(int(mix(np.array([slice_id], np.uint64))[0] % np.uint64(buckets)), _ABOUT, _to_bytes(about), b"")]
+            rows += packed(_PAIR, both[asked], text[asked], _bucket(both[asked], buckets))
+            for kind, keys, owner in ((_RARE_WORD, tokens[~known], text[~known]), (_RARE_PAIR, _pair_keys(_hashes_before(tokens, starts)[mixed], tokens[mixed]), text[mixed])):
+                rows += packed(kind, keys, owner, (mix(keys) % np.uint64(buckets)).astype(np.int64))
             columns = list(zip(*rows))
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array([slice_id] * len(rows), pa.int64()), pa.array([n] * len(rows), pa.int32()), pa.array(columns[1], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[2:])], names=["bucket", "slice", "texts", "kind", "keys", "owners", "before"])
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array([slice_id] * len(rows), pa.int64()), pa.array([n] * len(rows), pa.int32()), pa.array(columns[1], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[2:])], names=["bucket", "slice", "texts", "kind", "keys", "owners"])
 
-    def packed(kind: int, keys: np.ndarray, text: np.ndarray, bucket: np.ndarray, before: np.ndarray) -> list[tuple]:
+    def packed(kind: int, keys: np.ndarray, text: np.ndarray, bucket: np.ndarray) -> list[tuple]:
         order = np.argsort(keys, kind="stable")
         keys, text, bucket = keys[order], text[order].astype(np.uint32), bucket[order]
         where, parts = _parts(bucket, buckets)
-        return [(int(b), kind, _pack(keys[p]), text[p].tobytes(), before[order][p].tobytes() if len(before) else b"") for b, p in zip(where, parts)]
+        return [(int(b), kind, _pack(keys[p]), text[p].tobytes()) for b, p in zip(where, parts)]
+
+    none = pd.DataFrame({"key": np.zeros(0, np.uint64), "n": np.zeros(0, np.int64), "value": np.zeros(0)})
 
     def answer(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         """Sums of log probabilities for the texts of each slice that asks this bucket."""
@@ -286,26 +377,27 @@ def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = 1 << 2
         counted = stored[stored["pairs"].notna()]
         pair = _unpack(counted["pairs"].iloc[0]) if len(counted) else np.zeros(0, np.uint64)
         n_pair = np.frombuffer(counted["counts"].iloc[0], dtype=np.uint32) if len(counted) else np.zeros(0, np.uint32)
-        single = stored[stored["pairs"].isna()]
-        word, n_word = single["word"].to_numpy(dtype=np.int64).view(np.uint64), single["n"].to_numpy(dtype=np.int64)
-        order = np.argsort(word)
-        word, n_word = word[order], n_word[order]
+        tables = {kind: group.assign(key=group["key"].to_numpy(dtype=np.int64).view(np.uint64)).sort_values("key") for kind, group in stored[stored["pairs"].isna()].groupby("kind")}
         out = []
         for row in asked.itertuples():
-            if row.kind == 0:
+            if row.kind == _ABOUT:
                 out.append((row.slice, row.keys, None))
                 continue
             keys, owner = _unpack(row.keys), np.frombuffer(row.owners, dtype=np.uint32)
-            n = _look_up(keys, *((pair, n_pair) if row.kind == 1 else (word, n_word)))
-            if row.kind == 1:
+            sums = np.zeros((3, row.texts))
+            if row.kind == _PAIR:
+                n = _look_up(keys, pair, n_pair).astype(np.int64)
                 before, after = (keys >> np.uint64(_ID_BITS)).astype(np.int64), (keys & np.uint64((1 << _ID_BITS) - 1)).astype(np.int64)
                 seen = n * discount[np.where(n <= _DISCOUNTED, n, 0)] * factor[before]
-                sums = np.zeros((3, row.texts))
-                sums[2] = np.bincount(owner, np.log10(np.where(n > 0, seen, weight[before] * np.where(model.probability[after] > 0, model.probability[after], model.unseen))), row.texts)
+                sums[2] = np.bincount(owner, np.log10(np.where(n > 0, seen, weight[before] * model.chance(after))), row.texts)
             else:
-                before = np.frombuffer(row.before, dtype=np.uint32)
-                chance = np.where(before > 0, weight[before], 1.0) * model.rare_probability(n)
-                sums = np.stack([np.bincount(owner, x, row.texts) for x in (n > 0, np.log10((n + 1) / (model.total + model.types + 1)), np.log10(chance))])
+                table = tables.get(row.kind, none)
+                chance = _look_up(keys, table["key"].to_numpy(), table["value"].to_numpy())
+                if row.kind == _RARE_WORD:
+                    n = _look_up(keys, table["key"].to_numpy(), table["n"].to_numpy()).astype(np.int64)
+                    chance = chance + np.log10(model.rare_probability(n))
+                    sums[:2] = [np.bincount(owner, x, row.texts) for x in (n > 0, np.log10((n + 1) / (model.total + model.types + 1)))]
+                sums[2] = np.bincount(owner, chance, row.texts)
             out.append((row.slice, None, sums.tobytes()))
         return pd.DataFrame(out, columns=["slice", "about", "sums"])
 
@@ -317,36 +409,24 @@ def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = 1 << 2
         about["train_tokens"] = shared.value.total
         return about[["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"]]
 
-    asked = docs.mapInArrow(send, "bucket int, slice long, texts int, kind int, keys binary, owners binary, before binary")
-    stored = pairs.select("bucket", "pairs", "counts", F.lit(0).cast("long").alias("word"), F.lit(0).cast("long").alias("n")).union(_rare_words(words, shared, buckets))
+    asked = docs.mapInArrow(send, "bucket int, slice long, texts int, kind int, keys binary, owners binary")
+    # A null among hashes would turn them into floats in pandas.
+    filled = pairs.select("*", *(F.lit(0).cast(kind).alias(name) for name, kind in (("kind", "int"), ("key", "long"), ("n", "long"), ("value", "double"))))
+    stored = filled.unionByName(_rare_table(rare, backoff, buckets), allowMissingColumns=True)
     answers = asked.groupBy("bucket").cogroup(stored.groupBy("bucket")).applyInPandas(answer, "slice long, about binary, sums binary")
     schema = docs.select("doc_id", "training").schema.add("n_tokens", "long").add("n_known", "long").add("train_tokens", "long").add("base_score", "double").add("score", "double")
     return answers.groupBy("slice").applyInPandas(finish, schema)
 
 
-def _rare_words(words: DataFrame, vocabulary, buckets: int) -> DataFrame:
-    """Counts of the words outside the vocabulary, with their bucket."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word = batch.column("word").to_numpy().view(np.uint64)
-            rare = vocabulary.value.number(word) == 0 if len(word) else np.zeros(0, bool)
-            bucket = (mix(word[rare]) % np.uint64(buckets)).astype(np.int32)
-            n = int(rare.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()), pa.array(word[rare].view(np.int64)), pa.array(batch.column("n").to_numpy()[rare])], names=["bucket", "pairs", "counts", "word", "n"])
-
-    return words.mapInArrow(place, "bucket int, pairs binary, counts binary, word long, n long")
-
-
-def _look_up(keys: np.ndarray, stored: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Stored counts of the keys, 0 where there is none."""
+def _look_up(keys: np.ndarray, stored: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Stored counts or values of the keys, 0 where there is none."""
     if not len(stored):
-        return np.zeros(len(keys), np.int64)
+        return np.zeros(len(keys))
     at = np.minimum(np.searchsorted(stored, keys), len(stored) - 1)
-    return np.where(stored[at] == keys, counts[at], 0).astype(np.int64)
+    return np.where(stored[at] == keys, values[at], 0)
 
 
-def _count_of_counts(pairs: DataFrame) -> dict[int, int]:
+def _count_of_counts(pairs: DataFrame, rare: DataFrame) -> dict[int, int]:
     """How many pairs have each of the smallest counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -355,7 +435,8 @@ def _count_of_counts(pairs: DataFrame) -> dict[int, int]:
                 times = np.bincount(np.minimum(np.frombuffer(counts, dtype=np.uint32), _DISCOUNTED + 2), minlength=_DISCOUNTED + 3)[: _DISCOUNTED + 2]
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(times))), pa.array(times)], names=["n", "types"])
 
-    rows = pairs.select("counts").mapInArrow(count, "n long, types long").groupBy("n").agg(F.sum("types").alias("types"))
+    few = rare.where(F.col("n") <= _DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("types"))
+    rows = pairs.select("counts").mapInArrow(count, "n long, types long").unionByName(few).groupBy("n").agg(F.sum("types").alias("types"))
     return {r["n"]: r["types"] for r in rows.collect()}
 
 

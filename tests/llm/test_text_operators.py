@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mixspark.llm.decontaminate import drop_leaked, find_leaks
 from mixspark.llm.jaccard_join import keep_one_of_each, link_documents
-from mixspark.llm.katz import score_texts
+from mixspark.llm.katz import discounts, score_texts
 from mixspark.llm.language_id import label_languages, train_language_model, training_sample
 from mixspark.llm.license_scan import scan_licenses
 from mixspark.llm.mixing import flattened_weights, mix_sources, source_sizes
@@ -60,10 +60,33 @@ def test_model_scores(docs, no_docs):
     assert sorted((repr(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 4)) for r in got) == want
     assert {r.train_tokens for r in got} == {total}
     assert all(math.isfinite(r.score) and r.score < 0 for r in got)
+    # Rare words are kept apart from frequent ones, which must not change any score.
+    whole = score_texts(docs, F.col("doc_id") % 4 != 1).collect()
+    plain = _katz_scores([t for doc_id, t in data if doc_id is not None and doc_id % 4 != 1], [t for _, t in data])
+    for scored in (got, whole):
+        assert sorted((repr(r.doc_id), round(r.score, 4)) for r in scored) == sorted((repr(d), round(x, 4)) for (d, _), x in zip(data, plain))
     assert score_texts(no_docs, F.lit(True)).count() == 0
     assert score_texts(docs, F.lit(False)).count() == len(data)
 
 
+def _katz_scores(train, ask):
+    """The pair model word by word, straight from its definition."""
+    words, pairs = Counter(w for t in train for w in t), Counter(p for t in train for p in zip([None, *t], t))
+    kept = [{k: n * (d[n] if n <= 5 else 1) for k, n in c.items()} for c in (words, pairs) for d in [discounts(Counter(c.values()))]]
+    total, before = sum(words.values()), Counter()
+    for (a, _), n in pairs.items():
+        before[a] += n
+    unseen = max(total - sum(kept[0].values()), 0.5) / total / len(words)
+    one = lambda w: kept[0][w] / total if w in words else unseen
+    held, lower = Counter(), Counter()
+    for (a, b), n in kept[1].items():
+        held[a] += n
+        lower[a] += one(b)
+    size = {a: n + (n - held[a] < 1e-6 * n) for a, n in before.items()}
+    chance = lambda a, b: kept[1][a, b] / size[a] if (a, b) in pairs else one(b) * ((1 - held[a] / size[a]) / max(1 - lower[a], 1e-12) if a in size else 1)
+    return [sum(math.log10(chance(a, b)) for a, b in zip([None, *t], t)) for t in ask]
+
+
 def test_model_probabilities_add_up(spark):
     # Every word of a tiny language after the same start; unseen words share the rest.
     train = [(i, t) for i, t in enumerate(["a b", "a b", "a c", "b a", "c c a", "a"])]
