@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,12 +71,16 @@ class Vocabulary:
         return np.where(self.hashes[at] == distinct, self.ids[at], 0)[back]
 
 
-def _with_ends(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Token hashes with one end per text, each token's text, and where texts start."""
-    ends = words.first[1:]
-    tokens = np.insert(words.hashes, ends, _END_HASH)
-    counts = words.counts + 1
-    return tokens, np.repeat(np.arange(len(counts)), counts), np.cumsum(counts) - counts
+    tokens, counts = [], []
+    # Word hashes take many times the memory of their text, so few texts are hashed at once.
+    for part in text_slices([batch], max_bytes=1 << 18):
+        words = Words(text_bytes(part), lower=True)
+        tokens.append(np.insert(words.hashes, words.first[1:], _END_HASH))
+        counts.append(words.counts + 1)
+    each = np.concatenate(counts)
+    return np.concatenate(tokens), np.repeat(np.arange(len(each)), each), np.cumsum(each) - each
 
 
 def _pairs(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -106,13 +111,23 @@ def _known(pairs: np.ndarray) -> np.ndarray:
     return (pairs >> np.uint64(_ID_BITS) > 0) & (pairs & np.uint64((1 << _ID_BITS) - 1) > 0)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """First bytes of all values, then all second bytes and so on: small values compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def _pack(values: np.ndarray) -> bytes:
-    """Sorted values as differences, which compress well."""
-    return np.diff(values, prepend=np.uint64(0)).tobytes()
+    """Sorted values as differences."""
+    return _planes(np.diff(values, prepend=np.uint64(0)))
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(data, dtype=np.uint64), dtype=np.uint64)
+    return np.cumsum(_from_planes(data, np.uint64), dtype=np.uint64)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -121,7 +136,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in text_slices(batches):
-            held.append(np.unique(_with_ends(Words(text_bytes(batch), lower=True))[0], return_counts=True))
+            held.append(np.unique(_tokens(batch)[0], return_counts=True))
             size += len(held[-1][0])
             if size > 1 << 20:
                 yield table(*_add_up(held))
@@ -176,7 +191,7 @@ def count_pairs(docs: DataFrame, vocabulary, buckets: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in text_slices(batches):
-            tokens, _, starts = _with_ends(Words(text_bytes(batch), lower=True))
+            tokens, _, starts = _tokens(batch)
             pairs = _pairs(vocabulary.value.number(tokens), starts)
             held.append(np.unique(pairs[_known(pairs)], return_counts=True))
             size += len(held[-1][0])
@@ -188,11 +203,11 @@ def count_pairs(docs: DataFrame, vocabulary, buckets: int) -> DataFrame:
 
     def table(pairs: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         where, parts = _parts(_bucket(pairs, buckets), buckets)
-        return pa.RecordBatch.from_arrays([pa.array(where, pa.int32()), pa.array([_pack(pairs[p]) for p in parts], pa.binary()), pa.array([n[p].astype(np.uint32).tobytes() for p in parts], pa.binary())], names=["bucket", "pairs", "counts"])
+        return pa.RecordBatch.from_arrays([pa.array(where, pa.int32()), pa.array([_pack(pairs[p]) for p in parts], pa.binary()), pa.array([_planes(n[p].astype(np.uint32)) for p in parts], pa.binary())], names=["bucket", "pairs", "counts"])
 
     def add_up(group: pd.DataFrame) -> pd.DataFrame:
-        pairs, n = _add_up([(_unpack(p), np.frombuffer(c, dtype=np.uint32)) for p, c in zip(group["pairs"], group["counts"])])
-        return pd.DataFrame({"bucket": group["bucket"].iloc[:1], "pairs": [_pack(pairs)], "counts": [n.astype(np.uint32).tobytes()]})
+        pairs, n = _add_up([(_unpack(p), _from_planes(c, np.uint32)) for p, c in zip(group["pairs"], group["counts"])])
+        return pd.DataFrame({"bucket": group["bucket"].iloc[:1], "pairs": [_pack(pairs)], "counts": [_planes(n.astype(np.uint32))]})
 
     schema = "bucket int, pairs binary, counts binary"
     return docs.select("text").mapInArrow(count, schema).groupBy("bucket").applyInPandas(add_up, schema)
@@ -216,7 +231,7 @@ def count_rare_pairs(docs: DataFrame, vocabulary) -> DataFrame:
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = vocabulary.value
         for batch in text_slices(batches):
-            tokens, _, starts = _with_ends(Words(text_bytes(batch), lower=True))
+            tokens, _, starts = _tokens(batch)
             ids = model.number(tokens)
             pairs = _pairs(ids, starts)
             rare = np.flatnonzero(~_known(pairs))
@@ -260,8 +275,8 @@ def backoff_weights(pairs: DataFrame, rare: DataFrame, vocabulary, discount: np.
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = vocabulary.value
         for batch in batches:
-            for packed, counts in zip(batch.column("pairs").to_pylist(), batch.column("counts").to_pylist()):
-                both, n = _unpack(packed), np.frombuffer(counts, dtype=np.uint32)
+            for packed, counts in zip(batch.column("pairs"), batch.column("counts")):
+                both, n = _unpack(packed.as_py()), _from_planes(counts.as_py(), np.uint32)
                 before, back = np.unique(both >> np.uint64(_ID_BITS), return_inverse=True)
                 word = both & np.uint64((1 << _ID_BITS) - 1)
                 kept = n * discount[np.where(n <= _DISCOUNTED, n, 0)]
@@ -284,28 +299,29 @@ def _rare_table(rare: DataFrame, backoff, buckets: int) -> DataFrame:
     and for a seen pair the gain over these two. ``value`` is the log10 of a word's weight or of
     a pair's gain.
     """
-    alone = rare.where("context = 0")
-    factor, weight = _factor_and_weight(F.sum("n"), F.sum("kept"), F.sum("chance"))
-    words = alone.groupBy("before").agg(F.sum("n").alias("n"), weight.alias("value")).select(F.lit(_RARE_WORD).alias("kind"), "before", F.lit(0).cast("long").alias("word"), F.lit(0).cast("long").alias("context"), "n", "value")
-    behind = Window.partitionBy("before")
-    factor, weight = _factor_and_weight(*(F.sum(c).over(behind) for c in ("n", "kept", "chance")))
-    gains = alone.withColumn("value", F.col("kept") / F.col("chance") * factor / weight).unionByName(rare.where("context > 0").withColumn("value", F.col("kept") / F.col("chance")))
+    context = Window.partitionBy("before")
+    factor, weight = _factor_and_weight(*(F.sum(c).over(context) for c in ("n", "kept", "chance")))
+    gain = F.col("kept") / F.col("chance")
+    alone = rare.where("context = 0").select("before", "word", "context", (gain * factor / weight).alias("gain"), weight.alias("weight"), F.sum("n").over(context).alias("times"), (F.row_number().over(context.orderBy("word")) == 1).alias("first"))
+    known = rare.where("context > 0").select("before", "word", "context", gain.alias("gain"), F.lit(1.0).alias("weight"), F.lit(0).cast("long").alias("times"), F.lit(False).alias("first"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factor, weight = backoff.value
+        """A row for each pair, and one for the context with its first pair."""
+        by_number = np.divide(*backoff.value)
         for batch in batches:
-            kind, before, word, context, n, value = (c.to_numpy() for c in batch.columns)
-            before, word = before.view(np.uint64), word.view(np.uint64)
-            keys = np.where(kind == _RARE_WORD, before, _pair_keys(before, word))
-            value = np.log10(value * factor[context] / weight[context])
-            columns = [(mix(keys) % np.uint64(buckets)).astype(np.int32), kind, keys.view(np.int64), n, value]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "kind", "key", "n", "value"])
+            before, word, context, gain, weight, times, first = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            before = before.view(np.uint64)
+            yield table(_RARE_PAIR, _pair_keys(before, word.view(np.uint64)), np.zeros(len(before), np.int64), gain * by_number[context])
+            yield table(_RARE_WORD, before[first], times[first], weight[first])
+
+    def table(kind: int, keys: np.ndarray, n: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
+        columns = [(mix(keys) % np.uint64(buckets)).astype(np.int32), np.full(len(keys), kind, np.int32), keys.view(np.int64), n, np.log10(value)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "kind", "key", "n", "value"])
 
-    both = words.unionByName(gains.select(F.lit(_RARE_PAIR).alias("kind"), "before", "word", "context", "n", "value"))
-    return both.mapInArrow(place, "bucket int, kind int, key long, n long, value double")
+    return alone.unionByName(known).mapInArrow(place, "bucket int, kind int, key long, n long, value double")
 
 
-def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = 1 << 20, bucket_bytes: int = 1 << 23) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = 1 << 20, bucket_bytes: int = 1 << 22) -> DataFrame:
     """Log10 probability of each whole text of ``docs (doc_id, text)``; one row per row of ``docs``.
 
     The model learns from the rows where ``training`` holds. Tokens are words in lower case
@@ -344,7 +360,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = 1 << 2
         model, (_, weight) = shared.value, backoff.value
         for i, batch in enumerate(text_slices(batches)):
             slice_id = (TaskContext.get().partitionId() << 32) + i
-            tokens, text, starts = _with_ends(Words(text_bytes(batch), lower=True))
+            tokens, text, starts = _tokens(batch)
             ids = model.number(tokens)
             both = _pairs(ids, starts)
             known = ids > 0
@@ -361,59 +377,75 @@ def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = 1 << 2
             for kind, keys, owner in ((_RARE_WORD, tokens[~known], text[~known]), (_RARE_PAIR, _pair_keys(_hashes_before(tokens, starts)[mixed], tokens[mixed]), text[mixed])):
                 rows += packed(kind, keys, owner, (mix(keys) % np.uint64(buckets)).astype(np.int64))
             columns = list(zip(*rows))
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array([slice_id] * len(rows), pa.int64()), pa.array([n] * len(rows), pa.int32()), pa.array(columns[1], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[2:])], names=["bucket", "slice", "texts", "kind", "keys", "owners"])
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array([slice_id] * len(rows), pa.int64()), pa.array(columns[1], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[2:])], names=["bucket", "slice", "kind", "keys", "owners"])
 
     def packed(kind: int, keys: np.ndarray, text: np.ndarray, bucket: np.ndarray) -> list[tuple]:
         order = np.argsort(keys, kind="stable")
         keys, text, bucket = keys[order], text[order].astype(np.uint32), bucket[order]
         where, parts = _parts(bucket, buckets)
-        return [(int(b), kind, _pack(keys[p]), text[p].tobytes()) for b, p in zip(where, parts)]
-
-    none = pd.DataFrame({"key": np.zeros(0, np.uint64), "n": np.zeros(0, np.int64), "value": np.zeros(0)})
+        return [(int(b), kind, _pack(keys[p]), _planes(text[p])) for b, p in zip(where, parts)]
 
-    def answer(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
         """Sums of log probabilities for the texts of each slice that asks this bucket."""
         model, (factor, weight) = shared.value, backoff.value
-        counted = stored[stored["pairs"].notna()]
-        pair = _unpack(counted["pairs"].iloc[0]) if len(counted) else np.zeros(0, np.uint64)
-        n_pair = np.frombuffer(counted["counts"].iloc[0], dtype=np.uint32) if len(counted) else np.zeros(0, np.uint32)
-        tables = {kind: group.assign(key=group["key"].to_numpy(dtype=np.int64).view(np.uint64)).sort_values("key") for kind, group in stored[stored["pairs"].isna()].groupby("kind")}
-        out = []
-        for row in asked.itertuples():
-            if row.kind == _ABOUT:
-                out.append((row.slice, row.keys, None))
+        counted = stored.filter(pc.is_valid(stored["pairs"])).to_pylist()
+        pair = _unpack(counted[0]["pairs"]) if counted else np.zeros(0, np.uint64)
+        n_pair = _from_planes(counted[0]["counts"], np.uint32) if counted else np.zeros(0, np.uint32)
+        kinds, hashes, times, values = (stored[c].to_numpy() for c in ("kind", "key", "n", "value"))
+        order = np.argsort(hashes.view(np.uint64))
+        rare = {kind: order[kinds[order] == kind] for kind in (_RARE_WORD, _RARE_PAIR)}
+        rare = {kind: (hashes[at].view(np.uint64), times[at], values[at]) for kind, at in rare.items()}
+        out, slices, owners, found = [], [], [], []
+        for row in (row for batch in asked.to_batches(max_chunksize=16) for row in batch.to_pylist()):
+            if row["kind"] == _ABOUT:
+                out.append((row["slice"], row["keys"], None, None))
                 continue
-            keys, owner = _unpack(row.keys), np.frombuffer(row.owners, dtype=np.uint32)
-            sums = np.zeros((3, row.texts))
-            if row.kind == _PAIR:
+            texts, owner = np.unique(_from_planes(row["owners"], np.uint32), return_inverse=True)
+            keys, sums = _unpack(row["keys"]), np.zeros((3, len(texts)))
+            if row["kind"] == _PAIR:
                 n = _look_up(keys, pair, n_pair).astype(np.int64)
                 before, after = (keys >> np.uint64(_ID_BITS)).astype(np.int64), (keys & np.uint64((1 << _ID_BITS) - 1)).astype(np.int64)
                 seen = n * discount[np.where(n <= _DISCOUNTED, n, 0)] * factor[before]
-                sums[2] = np.bincount(owner, np.log10(np.where(n > 0, seen, weight[before] * model.chance(after))), row.texts)
+                sums[2] = np.bincount(owner, np.log10(np.where(n > 0, seen, weight[before] * model.chance(after))), len(texts))
             else:
-                table = tables.get(row.kind, none)
-                chance = _look_up(keys, table["key"].to_numpy(), table["value"].to_numpy())
-                if row.kind == _RARE_WORD:
-                    n = _look_up(keys, table["key"].to_numpy(), table["n"].to_numpy()).astype(np.int64)
+                known, n_known, value = rare[row["kind"]]
+                chance = _look_up(keys, known, value)
+                if row["kind"] == _RARE_WORD:
+                    n = _look_up(keys, known, n_known).astype(np.int64)
                     chance = chance + np.log10(model.rare_probability(n))
-                    sums[:2] = [np.bincount(owner, x, row.texts) for x in (n > 0, np.log10((n + 1) / (model.total + model.types + 1)))]
-                sums[2] = np.bincount(owner, chance, row.texts)
-            out.append((row.slice, None, sums.tobytes()))
-        return pd.DataFrame(out, columns=["slice", "about", "sums"])
+                    sums[:2] = [np.bincount(owner, x, len(texts)) for x in (n > 0, np.log10((n + 1) / (model.total + model.types + 1)))]
+                sums[2] = np.bincount(owner, chance, len(texts))
+            slices.append(np.full(len(texts), row["slice"]))
+            owners.append(texts)
+            found.append(sums)
+        if found:
+            # One answer for each slice, with the texts that asked here only.
+            slice_id, owner, sums = np.concatenate(slices), np.concatenate(owners), np.concatenate(found, axis=1)
+            order = np.lexsort((owner, slice_id))
+            slice_id, owner, sums = slice_id[order], owner[order], sums[:, order]
+            new_slice = np.diff(slice_id, prepend=-1) != 0
+            at = np.flatnonzero(new_slice | (np.diff(owner.astype(np.int64), prepend=-1) != 0))
+            slice_id, owner, sums = slice_id[at], owner[at], np.add.reduceat(sums, at, axis=1)
+            first = np.flatnonzero(np.diff(slice_id, prepend=-1))
+            out += [(int(slice_id[a]), None, _planes(owner[a:b]), sums[:, a:b].tobytes()) for a, b in zip(first, [*first[1:], len(slice_id)])]
+        columns = zip(*out) if out else ((), (), (), ())
+        return pa.table([pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.binary(), pa.binary(), pa.binary()))], names=["slice", "about", "owners", "sums"])
 
     def finish(group: pd.DataFrame) -> pd.DataFrame:
         about = pa.ipc.open_stream(group["about"].dropna().iloc[0]).read_pandas()
-        known, base, score = sum((np.frombuffer(s).reshape(3, -1) for s in group["sums"].dropna()), np.zeros((3, len(about))))
+        total = np.zeros((3, len(about)))
+        for owners, sums in group[["owners", "sums"]].dropna().itertuples(index=False):
+            total[:, _from_planes(owners, np.uint32)] += np.frombuffer(sums).reshape(3, -1)
+        known, base, score = total
         about["n_known"] += known.astype(np.int64)
         about["base_score"], about["score"] = about["base"] + base, about["score"] + score
         about["train_tokens"] = shared.value.total
         return about[["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"]]
 
-    asked = docs.mapInArrow(send, "bucket int, slice long, texts int, kind int, keys binary, owners binary")
-    # A null among hashes would turn them into floats in pandas.
+    asked = docs.mapInArrow(send, "bucket int, slice long, kind int, keys binary, owners binary")
     filled = pairs.select("*", *(F.lit(0).cast(kind).alias(name) for name, kind in (("kind", "int"), ("key", "long"), ("n", "long"), ("value", "double"))))
     stored = filled.unionByName(_rare_table(rare, backoff, buckets), allowMissingColumns=True)
-    answers = asked.groupBy("bucket").cogroup(stored.groupBy("bucket")).applyInPandas(answer, "slice long, about binary, sums binary")
+    answers = asked.groupBy("bucket").cogroup(stored.groupBy("bucket")).applyInArrow(answer, "slice long, about binary, owners binary, sums binary")
     schema = docs.select("doc_id", "training").schema.add("n_tokens", "long").add("n_known", "long").add("train_tokens", "long").add("base_score", "double").add("score", "double")
     return answers.groupBy("slice").applyInPandas(finish, schema)
 
@@ -431,8 +463,8 @@ def _count_of_counts(pairs: DataFrame, rare: DataFrame) -> dict[int, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for counts in batch.column("counts").to_pylist():
-                times = np.bincount(np.minimum(np.frombuffer(counts, dtype=np.uint32), _DISCOUNTED + 2), minlength=_DISCOUNTED + 3)[: _DISCOUNTED + 2]
+            for counts in batch.column("counts"):
+                times = np.bincount(np.minimum(_from_planes(counts.as_py(), np.uint32), _DISCOUNTED + 2), minlength=_DISCOUNTED + 3)[: _DISCOUNTED + 2]
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(times))), pa.array(times)], names=["n", "types"])
 
     few = rare.where(F.col("n") <= _DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("types"))
