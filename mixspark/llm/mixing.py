@@ -32,13 +32,33 @@ def poisson_count(uniform: Column, mean: Column, max_mean: float) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda s: s["n"])
 
 
+def _bounded_scale(kept: DataFrame, wanted: float, max_rate: float) -> tuple[float, float]:
+    """Factor from weight to target bytes, and the largest repetition rate.
+
+    Sources that would pass ``max_rate`` stay at it, and the factor grows until all sources
+    together hold ``wanted`` bytes. Each round finds more such sources, or none and is the last.
+    """
+    scale = 0.0
+    full = lambda: F.col("weight") * scale > F.col("size") * max_rate
+    while True:
+        sums = kept.agg(F.sum(F.when(full(), F.col("size"))).alias("full"), F.sum(F.when(~full(), F.col("weight"))).alias("weights"), F.max(F.col("weight") / F.col("size")).alias("steepest")).first()
+        left = wanted - max_rate * (sums.full or 0)
+        if sums.weights is None and left > 1e-9 * wanted:
+            raise ValueError(f"the sources with a weight are too small: repeated {max_rate:g} times each, they hold less text than the mix")
+        if sums.weights is None or left / sums.weights <= scale * (1 + 1e-9):
+            return scale, min(max_rate, sums.steepest * scale)
+        scale = left / sums.weights
+
+
 def mix_sources(docs: DataFrame, targets: DataFrame, source: str = "source", epochs: float = 1.0, seed: int = 0, max_rate: float = 50.0) -> DataFrame:
     """Repeat or drop whole documents so that sources take their target share of the text.
 
     ``targets`` has ``source, weight``; a null source is a source of its own, and one without
     a weight is left out, as is one of weight 0. The result holds about ``epochs`` times the
-    text of ``docs``. A source's mean repetition rate is its target bytes over its own bytes;
-    a rate over ``max_rate`` raises an error, since that source is too small for its weight.
+    text of ``docs``. A source's mean repetition rate is its target bytes over its own bytes,
+    but no more than ``max_rate``: a source too small for its weight is repeated that often, and
+    the share it can't fill is spread over the others by weight. Only if all sources with a
+    weight are too small together is it an error.
 
     Each document's count is the Poisson quantile of a number hashed from ``seed`` and the
     document (its ``doc_id`` and text), so a retried task and a rerun give the same copies;
@@ -49,14 +69,10 @@ def mix_sources(docs: DataFrame, targets: DataFrame, source: str = "source", epo
     sizes = materialize(source_sizes(docs, source), "source-sizes")
     wanted = targets.where("weight > 0").select(F.col("source").alias("_source"), "weight")
     kept = materialize(sizes.join(wanted, F.col("source").eqNullSafe(F.col("_source"))), "source-rates")
-    sums = kept.agg(F.sum("weight").alias("weights"), F.max(F.col("weight") / F.col("size")).alias("steepest")).first()
-    if sums.weights is None:
+    if kept.isEmpty():
         return docs.drop("copy").withColumn("copy", F.lit(0)).where(F.lit(False))
-    scale = epochs * sizes.agg(F.sum("size")).first()[0] / sums.weights
-    steepest = sums.steepest * scale
-    if steepest > max_rate:
-        raise ValueError(f"a source would have to be repeated {steepest:.1f} times; the most allowed is {max_rate:g}")
-    rates = kept.select(F.col("source").alias("_source"), (F.col("weight") / F.col("size") * scale).alias("_rate"))
+    scale, steepest = _bounded_scale(kept, epochs * sizes.agg(F.sum("size")).first()[0], max_rate)
+    rates = kept.select(F.col("source").alias("_source"), F.least(F.col("weight") / F.col("size") * scale, F.lit(float(max_rate))).alias("_rate"))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))).alias("_uniform")
     counted = (
         docs.drop("copy")
