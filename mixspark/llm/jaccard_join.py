@@ -118,8 +118,9 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, region_
     """Group ``docs (doc_id, text)`` whose shingle sets overlap by at least ``percent`` of their union.
 
     Returns one row per row of ``docs``: ``doc_id``, ``text_key`` (hash of ``doc_id`` and
-    text), ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links,
-    itself included. Shingles are distinct runs of ``shingle`` words in lower case (A-Z),
+    text), ``n_shingles``, ``component_id``, the smallest ``doc_id`` reachable by links,
+    itself included, and ``component``, a key of the group that holds for null and repeated
+    ``doc_id`` too (one for all texts without shingles). Shingles are distinct runs of ``shingle`` words in lower case (A-Z),
     parted by blanks; a shorter text is one shingle, and a text without words or null has none
     and is linked with nothing.
 
@@ -169,17 +170,17 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, region_
     slim = sets.select("doc_id", "text_key", "n_shingles", "node")
     labelled = slim.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = labelled.groupBy("component").agg(F.min("doc_id").alias("lowest"))
-    return labelled.join(lowest, "component").select("doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id")).alias("component_id"))
+    return labelled.join(lowest, "component").select("doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id")).alias("component_id"), "component")
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each group: the one whose ``doc_id`` names the group.
 
-    Of rows with that ``doc_id`` and equal text one stays, as does one of each group without
+    Groups are told apart by their texts, so different texts with the same ``doc_id`` or none stay. Of rows with that ``doc_id`` and equal text one stays, as does one of each group without
     any ``doc_id``. Documents without words are kept.
     """
     linked = link_documents(docs, **options)
-    best = linked.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("best"))
+    best = linked.where("n_shingles > 0").groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("best"))
     keys = materialize(best.select("best.text_key"), "kept-texts")
     numbered = docs.withColumn("_text_key", F.xxhash64("doc_id", "text"))
     chosen = numbered.join(keys.withColumnRenamed("text_key", "_text_key"), "_text_key", "left_semi").dropDuplicates(["_text_key"]).select(*docs.columns)

@@ -51,6 +51,13 @@ def test_shingle_groups(docs, no_docs):
     assert link_documents(no_docs).count() == 0
 
 
+def test_different_texts_with_the_same_or_no_id_are_kept(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(12))
+    data = [(None, text("a")), (None, text("b")), (None, text("b")), (None, text("c")), (7, text("d")), (7, text("e")), (7, text("e").upper()), (8, text("c"))]
+    kept = keep_one_of_each(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.text.lower()) for r in kept) == [("7", text("d")), ("7", text("e")), ("8", text("c")), ("None", text("a")), ("None", text("b"))]
+
+
 def test_model_scores(docs, no_docs):
     got = score_texts(docs, F.col("doc_id") % 4 != 1, vocabulary_size=30, bucket_bytes=20_000).collect()
     data = [(r.doc_id, [*BLANK_WORDS.findall(lower(r.text)), "\n"]) for r in docs.collect()]
