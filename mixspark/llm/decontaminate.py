@@ -2,13 +2,37 @@
 
 from __future__ import annotations
 
+import math
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixspark.session import materialize
 
-#: Seed shapes: the positions that are compared. Those left out may hold any word.
-MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 7, 8))
+#: Seed shapes: the positions that are compared. Those left out may hold any word. An item takes
+#: the first group that finds it whatever words are changed; single words always do.
+MASKS = (
+    ((0, 1, 2, 4, 5), (0, 1, 3, 7, 8)),
+    ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4)),
+    ((0, 1, 2),),
+    ((0, 1),),
+    ((0,),),
+)
+
+
+def finds_all(masks: tuple[tuple[int, ...], ...], width: int, changed: int) -> bool:
+    """Whether some mask fits between any ``changed`` words of ``width``."""
+    while math.comb(width, changed) > 20_000:  # one half has at most half of the changes
+        width, changed = width // 2, changed // 2
+    placed = [{at + o for o in m} for m in masks for at in range(width - m[-1])]
+    return all(any(p.isdisjoint(gone) for p in placed) for gone in combinations(range(width), changed))
+
+
+def masks_for(width: int, min_share: float, masks=MASKS) -> tuple[tuple[int, ...], ...]:
+    """The masks for passages of ``width`` words of which ``min_share`` must agree."""
+    changed = width - next(n for n in range(1, width + 1) if n >= min_share * width)
+    return next(group for group in (*masks, ((0,),)) if finds_all(group, width, changed))
 
 
 def tokens(text: Column) -> Column:
@@ -16,15 +40,16 @@ def tokens(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"), "")
 
 
-def _seeds(df: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
-    """One row for each position of ``tokens`` and mask: ``at`` (from 0) and the ``seed`` hash."""
-    reach = max(m[-1] for m in masks)
+def _seeds(df: DataFrame, masks: dict[tuple[int, ...], Column]) -> DataFrame:
+    """One row for each position of ``tokens`` and mask that fits there: ``at`` (from 0) and the ``seed`` hash.
+
+    ``masks`` says for each mask which rows use it.
+    """
     used = sorted({o for m in masks for o in m})
-    length = F.greatest(F.size("tokens") - reach, F.lit(0))
-    shifted = F.arrays_zip(*[F.slice("tokens", o + 1, length).alias(f"t{o}") for o in used])
+    shifted = F.arrays_zip(*[F.slice("tokens", o + 1, F.size("tokens")).alias(f"t{o}") for o in used])
     placed = df.select("*", F.posexplode(shifted).alias("at", "w"))
-    hashes = [F.xxhash64(F.lit(i), *[F.col("w")[f"t{o}"] for o in m]) for i, m in enumerate(masks)]
-    return placed.select(*df.columns, "at", F.explode(F.array(*hashes)).alias("seed"))
+    hashes = [F.when(wanted & F.col("w")[f"t{m[-1]}"].isNotNull(), F.xxhash64(F.lit(",".join(map(str, m))), *[F.col("w")[f"t{o}"] for o in m])) for m, wanted in masks.items()]
+    return placed.select(*df.columns, "at", F.explode(F.array(*hashes)).alias("seed")).where("seed is not null")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, masks=MASKS, min_share: float = 0.8, span: int = 20, max_seeds: int = 200_000) -> DataFrame:
@@ -35,17 +60,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, masks=MASKS, min_share: fl
     ``n_same`` and ``n_item``. A passage counts if, word by word in place, at least
     ``min_share`` of some ``span`` consecutive item words agree (of the whole item if it is
     shorter), so replaced words don't hide it. ``row_key`` is a hash of ``doc_id`` and text;
-    rows equal in both give one row here. Null and empty texts, and items shorter than the
-    longest mask (9 words by default), have no seeds and are never reported.
+    rows equal in both give one row here. Texts and items without words are never reported.
 
-    Each mask hashes the words at its fixed positions and skips the others. The hashes of
+    Each mask hashes the words at its fixed positions and skips the others. Items are given
+    masks by their length (:func:`masks_for`), so that every passage that counts shares a hash
+    with its item; masks that no item needs are not hashed in ``docs``. The hashes of
     test items are joined to those of all training positions. They are broadcast, at most
     ``max_seeds`` rows at a time; a larger benchmark is joined in several such blocks.
     """
-    items = benchmark.select("item_id", tokens(F.col("text")).alias("tokens")).distinct()
-    seeds = materialize(_seeds(items, masks).select("seed", "item_id", F.col("at").alias("offset"), F.col("tokens").alias("item")).distinct(), "seeds")
+    items = benchmark.select("item_id", tokens(F.col("text")).alias("tokens")).where(F.size("tokens") > 0).distinct()
+    width = F.least(F.lit(span), F.size("tokens"))
+    users: dict[tuple[int, ...], list[int]] = {}
+    for row in items.select(width.alias("width")).distinct().collect():
+        for mask in masks_for(row.width, min_share, masks):
+            users.setdefault(mask, []).append(row.width)
+    users = users or {(0,): [1]}
+    seeds = materialize(_seeds(items, {m: width.isin(widths) for m, widths in users.items()}).select("seed", "item_id", F.col("at").alias("offset"), F.col("tokens").alias("item")).distinct(), "seeds")
     blocks = max(1, -(-seeds.count() // max_seeds))
-    placed = _seeds(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), tokens(F.col("text")).alias("tokens")), masks)
+    placed = _seeds(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), tokens(F.col("text")).alias("tokens")), dict.fromkeys(users, F.lit(True)))
 
     start = F.col("at") - F.col("offset")
     skipped = F.greatest(-start, F.lit(0))
