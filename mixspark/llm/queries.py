@@ -12,8 +12,11 @@ from mixspark.llm.katz import score_texts
 from mixspark.llm.language_id import label_languages, train_language_model, training_sample
 from mixspark.llm.license_scan import scan_licenses
 from mixspark.llm.mixing import flattened_weights, mix_sources, source_sizes
+from mixspark.llm.phrases import top_phrases
+from mixspark.llm.secret_scan import scan_versions
 from mixspark.llm.substring_dedup import remove_repeats
 from mixspark.llm.url_filter import judge_urls
+from mixspark.plans.workspace import new_workspace
 from mixspark.sources.tables import read_table
 
 #: Hosts and path starts to allow or block; the longest that fits a url decides.
@@ -95,3 +98,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document, how many lie in repeated passages, and a digest of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most closely."""
+    return top_phrases(read_table(spark, data_dir, "documents").select("text", "lang"), top=2000)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of secrets in every document, found with a new ledger."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = scan_versions(docs, f"{new_workspace(spark, 'secrets')}/ledger")
+    kinds = ("assign", "access", "hex")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *map(count, kinds), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
