@@ -2,9 +2,8 @@
 
 Every ratio is computed per posterior draw and then summarised over draws: the mean,
 and the 5th and 95th percentiles with linear interpolation (``percentile``, exact). Null
-ratios (zero divisors) are left out of the summaries. Means of sums over weeks are sums
-of per-draw totals divided by the draw count, so most reports aggregate the
-contribution rows once, with map-side partial aggregation.
+ratios (zero divisors) are left out of the summaries. Means of sums over weeks are sums of
+weekly means, so contribution reports start from one row for each run and week.
 """
 
 from __future__ import annotations
@@ -12,14 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixspark.columns import ModelSpec
-from mixspark.operators.model import (
-    ModelContext,
-    channel_effects,
-    contributions,
-    inc_name,
-    weekly_expected,
-)
+from mixspark.columns import CHANNELS, ModelSpec
+from mixspark.operators.curves import PARTS
+from mixspark.operators.model import ModelContext, contributions, inc_name
 
 
 def _safe_div(num: F.Column, den: F.Column) -> F.Column:
@@ -148,46 +142,27 @@ def roi_to_coefficient(effects: DataFrame) -> DataFrame:
     return effects.select("run_id", "chain", "draw", "channel", "beta")
 
 
-def incremental_outcome(ctx: ModelContext, draws: DataFrame, effects: DataFrame | None = None) -> DataFrame:
+def incremental_outcome(ctx: ModelContext, draws: DataFrame, effects: DataFrame) -> DataFrame:
     """KPI attributed to each channel and treatment per draw and training week."""
     c = contributions(ctx, draws, effects, "train")
     return c.select("run_id", "chain", "draw", "week_start", "name", "kind", "contribution")
 
 
-def _draw_counts(effects: DataFrame) -> DataFrame:
-    return effects.groupBy("run_id").agg(F.count_distinct("chain", "draw").alias("n_draws"))
+def contribution_totals(weekly: DataFrame) -> DataFrame:
+    """Per run and quarter of its training weeks: each name's mean contribution, ``baseline`` and ``expected``.
 
-
-def contribution_totals(ctx: ModelContext, draws: DataFrame, effects: DataFrame, by_quarter: bool) -> DataFrame:
-    """Mean over draws of each name's summed contribution, plus ``baseline`` and ``expected``.
-
-    Sums over draws and weeks divided by the run's draw count equal the mean over draws
-    of the per-draw sums, so no per-draw intermediate is kept.
+    ``weekly`` comes from ``weekly_effects``.
     """
-    keys = ["run_id"] + (["quarter"] if by_quarter else [])
-    q = F.trunc("week_start", "quarter").alias("quarter")
-    c = contributions(ctx, draws, effects, "train")
-    c = c.select("run_id", "week_start", "name", "contribution")
-    e = weekly_expected(ctx, draws, effects, "train").select(
-        "run_id",
-        "week_start",
-        F.col("expected"),
-        F.col("baseline"),
+    sums = weekly.where("is_train").groupBy("run_id", F.trunc("week_start", "quarter").alias("quarter")).agg(
+        F.sum("baseline_mean").alias("baseline"), F.sum("expected_mean").alias("expected"), *[F.sum(F.col("parts")[i]).alias(name) for i, name in enumerate(PARTS)]
     )
-    rows = c.select(*(["run_id", q] if by_quarter else ["run_id"]), "name", F.col("contribution").alias("v"))
-    base = e.select(*(["run_id", q] if by_quarter else ["run_id"]), F.lit("baseline").alias("name"), F.col("baseline").alias("v"))
-    exp = e.select(*(["run_id", q] if by_quarter else ["run_id"]), F.lit("expected").alias("name"), F.col("expected").alias("v"))
-    totals = rows.unionByName(base).unionByName(exp).groupBy(*keys, "name").agg(F.sum("v").alias("total"))
-    n = _draw_counts(effects)
-    return totals.join(n, "run_id").select(*keys, "name", (F.col("total") / F.col("n_draws")).alias("mean"))
+    names = ("baseline", "expected", *PARTS)
+    return sums.select("run_id", "quarter", F.inline(F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).alias("mean")) for n in names])))
 
 
-def contribution_over_time(ctx: ModelContext, draws: DataFrame, effects: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+def contribution_over_time(quarters: DataFrame) -> DataFrame:
     """Baseline, media and treatment contributions by calendar quarter."""
-    t = totals if totals is not None else contribution_totals(ctx, draws, effects, by_quarter=True)
-    return t.where(F.col("name") != "expected").select(
-        "run_id", "quarter", "name", F.col("mean").alias("contribution_mean")
-    )
+    return quarters.where(F.col("name") != "expected").select("run_id", "quarter", "name", F.col("mean").alias("contribution_mean"))
 
 
 def run_totals(quarter_totals: DataFrame) -> DataFrame:
@@ -210,9 +185,9 @@ def contribution_rank(over_time: DataFrame, channels: list[str]) -> DataFrame:
     )
 
 
-def contribution_waterfall(ctx: ModelContext, draws: DataFrame, effects: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+def contribution_waterfall(quarters: DataFrame) -> DataFrame:
     """Baseline first, then contributors by share descending, with running start and end."""
-    t = totals if totals is not None else contribution_totals(ctx, draws, effects, by_quarter=False)
+    t = run_totals(quarters)
     exp = t.where(F.col("name") == "expected").select("run_id", F.col("mean").alias("exp_mean"))
     parts = t.where(F.col("name") != "expected").join(exp, "run_id")
     parts = parts.withColumn("share", _safe_div(F.col("mean"), F.col("exp_mean")))
@@ -226,9 +201,9 @@ def contribution_waterfall(ctx: ModelContext, draws: DataFrame, effects: DataFra
     )
 
 
-def contribution_share(ctx: ModelContext, draws: DataFrame, effects: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+def contribution_share(quarters: DataFrame) -> DataFrame:
     """Baseline against all contributors together."""
-    t = totals if totals is not None else contribution_totals(ctx, draws, effects, by_quarter=False)
+    t = run_totals(quarters)
     per_run = t.groupBy("run_id").agg(
         F.sum(F.when(F.col("name") == "expected", F.col("mean"))).alias("exp_mean"),
         F.sum(F.when(F.col("name") == "baseline", F.col("mean"))).alias("base_mean"),
@@ -256,13 +231,16 @@ def adstock_decay(draws: DataFrame, spec: ModelSpec = ModelSpec()) -> DataFrame:
     ).withColumn("lag", F.col("lag").cast("int"))
 
 
-def portfolio_channel_roi(roi: DataFrame, draws: DataFrame, runs: DataFrame) -> DataFrame:
-    """Pool each channel over every series' newest fitted run."""
-    fitted = roi.select("run_id").distinct().join(draws.select("run_id", "series_id").distinct(), "run_id")
+def newest_fitted_runs(fitted: DataFrame, runs: DataFrame) -> DataFrame:
+    """``run_id`` of each series' newest run in ``fitted (run_id, series_id)``, the smallest id of equals."""
     started = fitted.join(runs.select("run_id", "start_time"), "run_id")
-    w = Window.partitionBy("series_id").orderBy(F.col("start_time").desc(), F.col("run_id").asc())
-    newest = started.withColumn("rn", F.row_number().over(w)).where("rn = 1").select("run_id")
-    pooled = roi.join(newest, "run_id").groupBy("channel").agg(
+    newest = F.min_by("run_id", F.struct(-F.unix_micros("start_time"), "run_id"))
+    return started.groupBy("series_id").agg(newest.alias("run_id")).select("run_id")
+
+
+def portfolio_channel_roi(roi: DataFrame) -> DataFrame:
+    """Pool each channel over the runs in ``roi``."""
+    pooled = roi.groupBy("channel").agg(
         F.count(F.lit(1)).alias("series"),
         F.sum("spend").alias("total_spend"),
         F.sum("incremental_mean").alias("total_incremental"),
@@ -274,10 +252,14 @@ def approx_channel_roi_quantiles(effects: DataFrame, accuracy: int = 10000) -> D
     """Approximate 5th, 50th and 95th percentiles of per-draw ROI pooled over runs.
 
     ``percentile_approx`` keeps a bounded sketch per channel and merges sketches across
-    tasks, so any number of runs and draws fits in memory.
+    tasks, so any number of runs and draws fits in memory. A channel without values has
+    ``n`` 0 and no quantiles.
     """
-    r = draw_ratios(effects).where(F.col("roi_d").isNotNull())
-    return r.groupBy("channel").agg(
+    pooled = draw_ratios(effects).where(F.col("roi_d").isNotNull()).groupBy("channel").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("roi_d", [0.05, 0.5, 0.95], accuracy).alias("q"),
-    ).select("channel", "n", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95"))
+    )
+    channels = effects.sparkSession.createDataFrame([(c,) for c in CHANNELS], "channel string")
+    return channels.join(pooled, "channel", "left").select(
+        "channel", F.coalesce("n", F.lit(0)).alias("n"), F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95")
+    )

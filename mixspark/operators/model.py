@@ -11,11 +11,8 @@ Within one series, ``t`` is the week, ``x`` a channel's exposure and ``y`` the K
   prior can be stated on ROI;
 * incremental KPI ``I(k) = sd_y * beta * sum_train H(k * A)``.
 
-Plan shape: the nine lagged scaled exposures are computed once per series, channel
-and week (a window over one series' frame, bounded by its calendar), and only then
-joined to draws. Each join feeds straight into a partial aggregate, so the
-draws x weeks x channels product is never cached or shuffled whole. Adstock is linear,
-so every spend multiplier reuses the same ``A``.
+The scalers and lagged exposures are computed once per series, channel and week (a window
+over one series' frame, bounded by its calendar). ``curves`` applies posterior draws to them.
 """
 
 from __future__ import annotations
@@ -111,12 +108,13 @@ def model_context(model_input: DataFrame, weights: DataFrame | None = None, spec
         .join(
             F.broadcast(
                 weights.where(F.col("channel").isin(list(CHANNELS))).select(
-                    "channel", F.col("normalized_weight").alias("weight")
+                    "channel", F.col("normalized_weight").alias("known_weight")
                 )
             ),
             "channel",
             "left",
         )
+        .withColumn("weight", F.coalesce("known_weight", F.raise_error(F.concat(F.lit("no weight for channel "), F.col("channel"))).cast("double")))
         .join(series.select("series_id", "budget_train"), "series_id")
         .select(
             *keys,
@@ -172,18 +170,6 @@ def model_context(model_input: DataFrame, weights: DataFrame | None = None, spec
 # ---------------------------------------------------------------------------- draws
 
 
-def channel_params(model_draws: DataFrame, distribution: str = "posterior") -> DataFrame:
-    """Per run, chain, draw and channel: ``roi``, ``alpha`` and ``ec`` side by side."""
-    d = model_draws.where(
-        (F.col("distribution") == distribution) & F.col("parameter").isin("roi", "alpha", "ec") & F.col("name").isNotNull()
-    )
-    return d.groupBy("run_id", "series_id", "chain", "draw", F.col("name").alias("channel")).agg(
-        F.max(F.when(F.col("parameter") == "roi", F.col("value"))).alias("roi"),
-        F.max(F.when(F.col("parameter") == "alpha", F.col("value"))).alias("alpha"),
-        F.max(F.when(F.col("parameter") == "ec", F.col("value"))).alias("ec"),
-    )
-
-
 def scalar_params(model_draws: DataFrame, distribution: str = "posterior") -> DataFrame:
     """Per run, chain and draw: ``mu`` and ``sigma``."""
     d = model_draws.where((F.col("distribution") == distribution) & F.col("parameter").isin("mu", "sigma"))
@@ -221,62 +207,11 @@ def hill_expr(a: F.Column, ec: F.Column, slope: float = 1.0) -> F.Column:
     return F.when(num + half == 0, F.lit(0.0)).otherwise(num / (num + half))
 
 
-def _k_name(k: float) -> str:
-    return "h_" + f"{k:.4f}".replace(".", "_")
-
-
 def effect_multipliers(spec: ModelSpec) -> list[float]:
     ks = {1.0, round(1.0 + spec.mroi_step, 10)} | {float(k) for k in spec.multipliers}
     return sorted(ks)
 
 
-def channel_effects(ctx: ModelContext, draws: DataFrame, distribution: str = "posterior") -> DataFrame:
-    """Per run, chain, draw and channel: spend, coefficient and incremental KPI.
-
-    Columns: ``run_id, series_id, chain, draw, channel, roi, alpha, ec, spend, sd_y,
-    exposure, sum_h, beta`` and ``inc_<k>`` (``I(k)``) for every multiplier of the spec
-    plus ``1 + mroi_step``.
-    """
-    spec = ctx.spec
-    params = channel_params(draws, distribution)
-    lags = [F.col(c) for c in _lags(spec)]
-    m = ctx.media.select("series_id", "channel", "is_train", "exposure", "spend", *_lags(spec)).where("is_train")
-    joined = params.join(m, ["series_id", "channel"])
-    a = adstock_expr(F.col("alpha"), lags)
-    joined = joined.select("run_id", "series_id", "chain", "draw", "channel", "ec", "exposure", "spend", a.alias("A"))
-    ks = effect_multipliers(spec)
-    sums = joined.groupBy("run_id", "series_id", "chain", "draw", "channel").agg(
-        F.sum("exposure").alias("exposure"),
-        F.first("spend").alias("spend"),
-        *[F.sum(hill_expr(F.lit(k) * F.col("A"), F.col("ec"), spec.slope)).alias(_k_name(k)) for k in ks],
-    )
-    out = params.join(sums, ["run_id", "series_id", "chain", "draw", "channel"]).join(
-        ctx.series.select("series_id", "sd_y"), "series_id"
-    )
-    denom = F.col("sd_y") * F.col(_k_name(1.0))
-    beta = F.when(F.coalesce(denom, F.lit(0.0)) == 0, F.lit(0.0)).otherwise(
-        F.col("roi") * F.col("spend") / denom
-    )
-    out = out.withColumn("beta", beta).withColumn("sum_h", F.col(_k_name(1.0)))
-    out = out.select(
-        "run_id",
-        "series_id",
-        "chain",
-        "draw",
-        "channel",
-        "roi",
-        "alpha",
-        "ec",
-        "spend",
-        "sd_y",
-        "exposure",
-        "sum_h",
-        "beta",
-        *[(F.coalesce(F.col("sd_y"), F.lit(0.0)) * F.col("beta") * F.col(_k_name(k))).alias(inc_name(k)) for k in ks],
-    )
-    return out
-
-
 def inc_name(k: float) -> str:
     return "inc_" + f"{k:.4f}".replace(".", "_")
 
@@ -337,10 +272,8 @@ def covariate_terms(ctx: ModelContext, draws: DataFrame, weeks: str = "train", d
     )
 
 
-def contributions(ctx: ModelContext, draws: DataFrame, effects: DataFrame | None = None, weeks: str = "train") -> DataFrame:
+def contributions(ctx: ModelContext, draws: DataFrame, effects: DataFrame, weeks: str = "train") -> DataFrame:
     """Media and treatment contributions per run, chain, draw, week and name, with ``kind``."""
-    if effects is None:
-        effects = channel_effects(ctx, draws)
     media = media_contributions(ctx, effects, weeks)
     treat = (
         covariate_terms(ctx, draws, weeks)
@@ -361,65 +294,6 @@ def contributions(ctx: ModelContext, draws: DataFrame, effects: DataFrame | None
     return media.unionByName(treat)
 
 
-def weekly_expected(ctx: ModelContext, draws: DataFrame, effects: DataFrame | None = None, weeks: str = "train") -> DataFrame:
-    """Per run, chain, draw and week: expected KPI and its parts.
-
-    ``expected = mean_y + sd_y * (mu + sum_m beta_m H_m + sum_j gamma_j v'_j)``;
-    ``baseline = expected - media - treatments`` (controls stay in the baseline).
-    Columns: ``run_id, series_id, chain, draw, week_start, t, is_train, media,
-    treatment, expected, baseline``.
-    """
-    if effects is None:
-        effects = channel_effects(ctx, draws)
-    draw = ["run_id", "series_id", "chain", "draw"]
-    lags = _lags(ctx.spec)
-    sd = F.coalesce(F.col("sd_y"), F.lit(0.0))
-
-    def in_order(*fields: str) -> F.Column:
-        """One struct for each channel, in the order of ``CHANNELS``."""
-        return F.array(*[F.max(F.when(F.col("channel") == c, F.struct(*fields))) for c in CHANNELS])
-
-    def of(name: str, column: str) -> F.Column:
-        return F.max(F.when(F.col("name") == name, F.col(column)))
-
-    # One row per draw and one per week, so that their join is already the result's rows and
-    # no product of draws, weeks and channels is shuffled.
-    post = draws.where((F.col("distribution") == "posterior") & F.col("parameter").isin("mu", "gamma"))
-    linear_draws = post.groupBy(*draw).agg(
-        F.max(F.when(F.col("parameter") == "mu", F.col("value"))).alias("mu"),
-        *[F.max(F.when((F.col("parameter") == "gamma") & (F.col("name") == c), F.col("value"))).alias(f"gamma_{c}") for c in COVARIATES],
-    ).where("mu is not null")
-    media_draws = effects.groupBy(*draw).agg(in_order("alpha", "ec", "beta").alias("curves"))
-    week = ["series_id", "week_start", "t", "is_train"]
-    media_weeks = ctx.media.where(week_filter(weeks)).groupBy(*week).agg(in_order(*lags).alias("exposures"))
-    linear_weeks = ctx.covariates.where(week_filter(weeks)).groupBy(*week).agg(
-        *[of(c, "standardized").alias(f"v_{c}") for c in COVARIATES], *[of(c, "treatment_term").alias(f"term_{c}") for c in TREATMENTS]
-    )
-    rows = (
-        linear_draws.join(media_draws, draw, "left")
-        .join(media_weeks.join(linear_weeks, week), "series_id")
-        .join(ctx.series.select("series_id", "mean_y", "sd_y"), "series_id")
-    )
-
-    def effect(curve: F.Column, exposure: F.Column) -> F.Column:
-        carried = adstock_expr(curve["alpha"], [exposure[lag] for lag in lags])
-        return curve["beta"] * hill_expr(carried, curve["ec"], ctx.spec.slope)
-
-    def total(terms: list[F.Column]) -> F.Column:
-        return sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(0.0))
-
-    media = F.aggregate(F.zip_with("curves", "exposures", effect), F.lit(0.0), lambda x, y: x + F.coalesce(y, F.lit(0.0)))
-    out = rows.select(
-        "run_id", "series_id", "chain", "draw", "week_start", "t", "is_train", "mean_y", "sd_y", "mu",
-        (sd * F.coalesce(media, F.lit(0.0))).alias("media"),
-        (sd * total([F.col(f"gamma_{c}") * F.col(f"term_{c}") for c in TREATMENTS])).alias("treatment"),
-        total([F.col(f"gamma_{c}") * F.col(f"v_{c}") for c in COVARIATES]).alias("linear"),
-    )
-    expected = F.col("mean_y") + sd * (F.col("mu") + F.col("linear")) + F.col("media")
-    out = out.withColumn("expected", expected).drop("mean_y", "sd_y", "mu", "linear")
-    return out.withColumn("baseline", F.col("expected") - F.col("media") - F.col("treatment"))
-
-
 def fitted_runs(ctx: ModelContext, draws: DataFrame) -> DataFrame:
     """Runs of ``draws`` whose series has a usable frame, with their posterior draw count."""
     post = draws.where(F.col("distribution") == "posterior")
@@ -432,16 +306,13 @@ def fitted_runs(ctx: ModelContext, draws: DataFrame) -> DataFrame:
 __all__ = [
     "ModelContext",
     "model_context",
-    "channel_params",
     "scalar_params",
     "gamma_params",
     "adstock_expr",
     "hill_expr",
-    "channel_effects",
     "media_contributions",
     "covariate_terms",
     "contributions",
-    "weekly_expected",
     "fitted_runs",
     "inc_name",
     "BUDGET",

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mixspark.columns import ModelSpec
-from mixspark.operators.model import ModelContext, channel_effects, model_context
+from mixspark.operators.curves import channel_effects, weekly_effects
+from mixspark.operators.model import ModelContext, model_context
 from mixspark.operators.prepare import config_weights
 from mixspark.sources.tables import read_table
 
@@ -25,3 +26,9 @@ def context_and_effects(spark: SparkSession, data_dir: str, config_id: str = "de
     ctx = context(spark, data_dir, config_id, spec)
     (draws,) = tables(spark, data_dir, "model_draws")
     return ctx, draws, channel_effects(ctx, draws)
+
+
+def context_and_weeks(spark: SparkSession, data_dir: str) -> tuple[ModelContext, DataFrame]:
+    """Model context and the weekly effects of every fitted run."""
+    ctx = context(spark, data_dir)
+    return ctx, weekly_effects(ctx, *tables(spark, data_dir, "model_draws"))

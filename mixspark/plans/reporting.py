@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mixspark.columns import CHANNELS
 from mixspark.operators import attribution as A
-from mixspark.plans.common import context_and_effects, tables
+from mixspark.operators.curves import channel_effects
+from mixspark.operators.model import fitted_runs
+from mixspark.plans.common import context, context_and_effects, context_and_weeks, tables
 
 
 def channel_roi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,28 +65,28 @@ def incremental_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.incremental_outcome(ctx, draws, eff)
 
 
+def _quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.contribution_totals(context_and_weeks(spark, data_dir)[1])
+
+
 def contribution_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline, media and treatment contributions by calendar quarter."""
-    ctx, draws, eff = context_and_effects(spark, data_dir)
-    return A.contribution_over_time(ctx, draws, eff)
+    return A.contribution_over_time(_quarters(spark, data_dir))
 
 
 def contribution_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel ranks by contribution within each quarter."""
-    ctx, draws, eff = context_and_effects(spark, data_dir)
-    return A.contribution_rank(A.contribution_over_time(ctx, draws, eff), list(CHANNELS))
+    return A.contribution_rank(A.contribution_over_time(_quarters(spark, data_dir)), list(CHANNELS))
 
 
 def contribution_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waterfall of expected orders: baseline, then contributors by size."""
-    ctx, draws, eff = context_and_effects(spark, data_dir)
-    return A.contribution_waterfall(ctx, draws, eff)
+    return A.contribution_waterfall(_quarters(spark, data_dir))
 
 
 def contribution_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline against all contributors together."""
-    ctx, draws, eff = context_and_effects(spark, data_dir)
-    return A.contribution_share(ctx, draws, eff)
+    return A.contribution_share(_quarters(spark, data_dir))
 
 
 def adstock_decay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +97,10 @@ def adstock_decay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_channel_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's pooled return over every series' newest fitted run."""
-    _, draws, eff = context_and_effects(spark, data_dir)
-    (runs,) = tables(spark, data_dir, "runs")
-    return A.portfolio_channel_roi(A.channel_roi(eff), draws, runs)
+    ctx = context(spark, data_dir)
+    draws, runs = tables(spark, data_dir, "model_draws", "runs")
+    newest = A.newest_fitted_runs(fitted_runs(ctx, draws), runs)
+    return A.portfolio_channel_roi(A.channel_roi(channel_effects(ctx, draws.join(newest, "run_id", "left_semi"))))
 
 
 def approx_channel_roi_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

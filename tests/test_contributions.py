@@ -1,5 +1,5 @@
-"""Expected orders per draw and week, and the waterfall built on them, against a long-form
-computation done in pandas from the per-channel and per-covariate terms."""
+"""Weekly effects, and the waterfall built on them, against a long-form computation done in
+pandas from the per-channel and per-covariate terms of every draw."""
 
 import os
 
@@ -7,14 +7,8 @@ import numpy as np
 import pandas as pd
 
 from mixspark.operators import attribution as A
-from mixspark.operators.model import (
-    channel_effects,
-    covariate_terms,
-    media_contributions,
-    model_context,
-    scalar_params,
-    weekly_expected,
-)
+from mixspark.operators.curves import PARTS, channel_effects, weekly_effects
+from mixspark.operators.model import covariate_terms, media_contributions, model_context, scalar_params
 from mixspark.operators.prepare import config_weights
 
 
@@ -43,26 +37,25 @@ def _long_form_expected(ctx, draws, eff):
     return out[keys + ["media", "treatment", "expected", "baseline"]]
 
 
-def _sorted(df, keys):
-    return df.sort_values(keys).reset_index(drop=True)
-
-
-def test_weekly_expected_matches_long_form(spark, small_dir):
+def test_weekly_effects_match_long_form(spark, small_dir):
     ctx, draws, eff = _context(spark, small_dir)
-    keys = ["run_id", "series_id", "chain", "draw", "week_start"]
-    got = weekly_expected(ctx, draws, eff, "train").select(*keys, "media", "treatment", "expected", "baseline").toPandas()
-    want = _long_form_expected(ctx, draws, eff)
-    assert len(got) == len(want) > 0
-    got, want = _sorted(got, keys), _sorted(want, keys)
-    for c in keys:
-        assert (got[c].astype(str) == want[c].astype(str)).all(), c
-    for c in ["media", "treatment", "expected", "baseline"]:
-        assert np.allclose(got[c], want[c], rtol=1e-9, atol=1e-9, equal_nan=True), c
+    got = weekly_effects(ctx, draws).where("is_train").toPandas().set_index(["run_id", "week_start"]).sort_index()
+    weeks = _long_form_expected(ctx, draws, eff).groupby(["run_id", "week_start"])
+    assert len(got) == len(weeks) > 0
+    want = {
+        "expected_mean": weeks["expected"].mean(), "expected_p05": weeks["expected"].quantile(0.05), "expected_p95": weeks["expected"].quantile(0.95),
+        "baseline_mean": weeks["baseline"].mean(), "media_mean": weeks["media"].mean(),
+    }
+    for column, values in want.items():
+        assert np.allclose(got[column], values.sort_index(), rtol=1e-9, atol=1e-9), column
+    media = media_contributions(ctx, eff, "train").toPandas().groupby(["run_id", "week_start", "name"])["contribution"].mean().unstack()
+    parts = pd.DataFrame(got["parts"].tolist(), index=got.index, columns=PARTS)
+    assert np.allclose(parts[media.columns], media.sort_index(), rtol=1e-9, atol=1e-9)
 
 
 def test_waterfall_shares_add_up_to_expected(spark, small_dir):
     ctx, draws, eff = _context(spark, small_dir)
-    w = A.contribution_waterfall(ctx, draws, eff).toPandas()
+    w = A.contribution_waterfall(A.contribution_totals(weekly_effects(ctx, draws))).toPandas()
     assert len(w) > 0
     want = _long_form_expected(ctx, draws, eff)
     n_draws = want.groupby("run_id")[["chain", "draw"]].apply(lambda g: len(g.drop_duplicates()))
