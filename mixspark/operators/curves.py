@@ -193,3 +193,27 @@ def weekly_effects(ctx: ModelContext, draws: DataFrame) -> DataFrame:
         mean.alias("expected_mean"), quantile(ctx.spec.lower_q).alias("expected_p05"), quantile(ctx.spec.upper_q).alias("expected_p95"),
         (mean - total(F.col("parts"))).alias("baseline_mean"), total(F.slice("parts", 1, len(CHANNELS))).alias("media_mean"), "parts",
     )
+
+
+def mean_responses(ctx: ModelContext, draws: DataFrame, multipliers: list[float], scales: DataFrame | None = None) -> DataFrame:
+    """Per run and channel: incremental KPI at multiples of the channel's spend, as means over posterior draws.
+
+    ``scales (run_id, scale)`` may hold a further factor for each channel, in order. Returns
+    ``run_id, channel, spend, scale`` and ``responses``, one value for each multiplier.
+    """
+
+    scaled = scales is not None
+
+    def work(block: _Block) -> dict:
+        scale = _matrix(block.draws, "scale")[0] if scaled else np.ones(len(CHANNELS))
+        sums = np.stack([np.nan_to_num(block.incremental(k * scale[:, None, None])).sum(axis=1) for k in multipliers], axis=1)
+        first = pa.array(np.zeros(len(CHANNELS), dtype=np.int64))
+        return {
+            "run_id": block.draws.column("run_id").take(first), "channel": pa.array(CHANNELS), "spend": _rows(block.spend), "scale": _rows(scale),
+            "draws": pa.array(np.full(len(CHANNELS), block.draws.num_rows)), "sums": pa.array(list(sums)),
+        }
+
+    schema = "run_id string, channel string, spend double, scale double, draws long, sums array<double>"
+    blocks = _per_block(ctx, draws, work, schema, extra=scales)
+    means = F.array(*[F.sum(F.col("sums")[i]) / F.sum("draws") for i in range(len(multipliers))])
+    return blocks.groupBy("run_id", "channel").agg(F.first("spend").alias("spend"), F.first("scale").alias("scale"), means.alias("responses"))

@@ -38,7 +38,7 @@ def _any_negative(cols) -> F.Column:
     return F.coalesce(out, F.lit(False))
 
 
-def _series_status(rows: DataFrame) -> DataFrame:
+def series_status(rows: DataFrame) -> DataFrame:
     """Per series with frame rows: file, week span and the first failed rule (or 'ok').
 
     Two partial aggregations (per series and week, then per series) keep every group
@@ -75,7 +75,7 @@ def frame_check(model_input: DataFrame) -> DataFrame:
     """One row per series: its latest file, week span and the first reason it cannot be
     modelled ('no_file' when every file name is null)."""
     series = model_input.select("SERIES_ID").distinct()
-    j = series.join(_series_status(frame_rows(model_input)), "SERIES_ID", "left")
+    j = series.join(series_status(frame_rows(model_input)), "SERIES_ID", "left")
     return j.select(
         F.col("SERIES_ID").alias("series_id"),
         "source_file",
@@ -95,7 +95,7 @@ def clean_frame(model_input: DataFrame, train_fraction: float = 0.8, materialize
     plans then read it instead of re-deriving latest files from the whole input.
     """
     rows = frame_rows(model_input)
-    ok = _series_status(rows).where(F.col("status") == "ok").select(
+    ok = series_status(rows).where(F.col("status") == "ok").select(
         "SERIES_ID", F.col("weeks").alias("n_weeks"), "first_week"
     )
     frame = rows.join(ok, "SERIES_ID").select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mixspark.columns import CHANNELS
 from mixspark.operators import attribution as A
+from mixspark.operators.budget import optimize_budget
 from mixspark.operators.curves import channel_effects
 from mixspark.operators.model import fitted_runs
 from mixspark.plans.common import context, context_and_effects, context_and_weeks, tables
@@ -107,3 +108,8 @@ def approx_channel_roi_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     """Approximate per-draw ROI quantiles per channel pooled over all fitted runs."""
     _, _, eff = context_and_effects(spark, data_dir)
     return A.approx_channel_roi_quantiles(eff)
+
+
+def optimize_channel_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The division of each fitted run's budget that brings the most incremental orders."""
+    return optimize_budget(context(spark, data_dir), *tables(spark, data_dir, "model_draws"))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mixspark.columns import INPUT_COLUMNS, INPUT_SCHEMA, ColumnRoles
+from mixspark.columns import INPUT_COLUMNS, INPUT_SCHEMA, MEDIA_COLUMNS, ColumnRoles
 from mixspark.operators import frame as FR
+from mixspark.operators import history as H
 from mixspark.operators import prepare as P
 from mixspark.operators import quality as Q
 from mixspark.operators import snapshot as S
@@ -217,3 +218,23 @@ def latest_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per drop feed, the newest dated folder and the CSV to load from it."""
     (listing,) = tables(spark, data_dir, "drop_listing")
     return files.latest_drop_folders(listing)
+
+
+def merge_histories(model_input: DataFrame, workspace: str) -> DataFrame:
+    """Write each series' best known history as ``<workspace>/history``, and beside it ``unusable``,
+    the series that still can't be modelled with the first reason."""
+    spark = model_input.sparkSession
+    H.merge_history(model_input).write.mode("overwrite").parquet(f"{workspace}/history")
+    merged = spark.read.parquet(f"{workspace}/history")
+    FR.series_status(merged).where("status <> 'ok'").select("SERIES_ID", "status").write.mode("overwrite").parquet(f"{workspace}/unusable")
+    return merged
+
+
+def merge_series_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' best known weekly history, mended from all its delivered files."""
+    return merge_histories(*tables(spark, data_dir, "model_input"), new_workspace(spark, "history"))
+
+
+def find_scale_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered values in the wrong unit or with extra digits, which other checks let pass."""
+    return H.find_scale_errors(*tables(spark, data_dir, "model_input"), [*MEDIA_COLUMNS, "ORDERS", "EMAILS_TOTAL"])

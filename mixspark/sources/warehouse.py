@@ -117,8 +117,17 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, target: str, key: list
             return old
         kept = old.join(changed.select(*key), key, "left_anti")
         merged = kept.unionByName(changed)
+    return publish_version(merged, target)
+
+
+def publish_version(df: DataFrame, target: str) -> DataFrame:
+    """Replace the contents of a versioned path-based table at once; readers see the old or the new rows.
+
+    ``current_version`` names the folder to read.
+    """
+    spark = df.sparkSession
     version = f"{target.rstrip('/')}/v-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(version)
+    df.write.mode("overwrite").parquet(version)
     log = spark.createDataFrame([(version,)], "version string").withColumn("committed_at", F.current_timestamp())
     log.write.mode("append").parquet(f"{target.rstrip('/')}/_commits")
     return spark.read.parquet(version)

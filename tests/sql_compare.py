@@ -17,6 +17,7 @@ TABLES = (
     "run_artifacts",
     "model_draws",
     "drop_listing",
+    "sampler_steps",
 )
 
 
@@ -39,7 +40,7 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
             df[c] = df[c].map(
                 lambda v: None
                 if v is None or (isinstance(v, float) and math.isnan(v))
-                else (float(v) if hasattr(v, "as_tuple") else str(v))
+                else (float(v) if hasattr(v, "as_tuple") else str(list(map(str, v))) if isinstance(v, list | np.ndarray) else str(v))
             )
     return df
 
