@@ -1,7 +1,7 @@
 """Attribution reports: each chart of the reporting step as the table it plots.
 
 Every ratio is computed per posterior draw and then summarised over draws: the mean,
-and the 5th and 95th percentiles with linear interpolation (``percentile``, exact). Null
+and the exact 5th and 95th percentiles with linear interpolation. Null
 ratios (zero divisors) are left out of the summaries. Means of sums over weeks are sums of
 weekly means, so contribution reports start from one row for each run and week.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixspark.columns import CHANNELS, ModelSpec
+from mixspark.functions.quantiles import quantile, sorted_values
 from mixspark.operators.curves import PARTS
 from mixspark.operators.model import ModelContext, contributions, inc_name
 
@@ -21,7 +22,7 @@ def _safe_div(num: F.Column, den: F.Column) -> F.Column:
 
 
 def _pct(col: str, q: float) -> F.Column:
-    return F.percentile(F.col(col), F.lit(q))
+    return quantile(sorted_values(col), q)
 
 
 def draw_ratios(effects: DataFrame, spec: ModelSpec = ModelSpec()) -> DataFrame:
@@ -66,7 +67,7 @@ def media_summary(effects: DataFrame, spec: ModelSpec = ModelSpec()) -> DataFram
         F.avg("roi_d").alias("roi_mean"),
         _pct("roi_d", spec.lower_q).alias("roi_p05"),
         _pct("roi_d", spec.upper_q).alias("roi_p95"),
-        F.median("cpik_d").alias("cpik_median"),
+        _pct("cpik_d", 0.5).alias("cpik_median"),
         F.avg("eff_d").alias("effectiveness_mean"),
         F.avg("mroi_d").alias("mroi_mean"),
     )
@@ -77,7 +78,7 @@ def channel_cpik(effects: DataFrame, spec: ModelSpec = ModelSpec()) -> DataFrame
     r = draw_ratios(effects, spec)
     return r.groupBy("run_id", "channel").agg(
         F.first("spend").alias("spend"),
-        F.median("cpik_d").alias("cpik_median"),
+        _pct("cpik_d", 0.5).alias("cpik_median"),
         _pct("cpik_d", spec.lower_q).alias("cpik_p05"),
         _pct("cpik_d", spec.upper_q).alias("cpik_p95"),
     )
@@ -217,18 +218,23 @@ def contribution_share(quarters: DataFrame) -> DataFrame:
 
 
 def adstock_decay(draws: DataFrame, spec: ModelSpec = ModelSpec()) -> DataFrame:
-    """Remaining effect ``alpha^l`` by lag under the prior and the posterior."""
-    a = draws.where(F.col("parameter") == "alpha").select(
-        "run_id", "distribution", "chain", "draw", F.col("name").alias("channel"), "value"
-    ).dropDuplicates(["run_id", "distribution", "chain", "draw", "channel"])
-    a = a.select("*", F.explode(F.sequence(F.lit(0), F.lit(spec.max_lag))).alias("lag"))
-    eff = F.when(F.col("lag") == 0, F.lit(1.0)).otherwise(F.pow(F.col("value"), F.col("lag").cast("double")))
-    a = a.withColumn("effect", eff)
-    return a.groupBy("run_id", "distribution", "channel", "lag").agg(
-        F.avg("effect").alias("mean"),
-        _pct("effect", spec.lower_q).alias("p05"),
-        _pct("effect", spec.upper_q).alias("p95"),
-    ).withColumn("lag", F.col("lag").cast("int"))
+    """Remaining effect ``alpha^l`` by lag under the prior and the posterior.
+
+    Powers keep the order of the decay rates, so one sort serves the quantiles of all lags.
+    """
+    keys = ["run_id", "distribution", F.col("name").alias("channel")]
+    alpha = draws.where(F.col("parameter") == "alpha").select(*keys, "chain", "draw", "value").dropDuplicates(["run_id", "distribution", "chain", "draw", "channel"])
+    lags = range(spec.max_lag + 1)
+    means = [F.avg(F.pow("value", F.lit(float(lag)))).alias(f"mean_{lag}") for lag in lags]
+    rates = alpha.groupBy("run_id", "distribution", "channel").agg(sorted_values("value").alias("rates"), *means)
+
+    def left(q: float, lag: int) -> F.Column:
+        place = (F.size("rates") - 1) * F.lit(q)
+        low, high = (F.pow(F.get("rates", side(place).cast("int")), F.lit(float(lag))) for side in (F.floor, F.ceil))
+        return low + (high - low) * (place - F.floor(place))
+
+    rows = [F.struct(F.lit(lag).alias("lag"), F.col(f"mean_{lag}").alias("mean"), left(spec.lower_q, lag).alias("p05"), left(spec.upper_q, lag).alias("p95")) for lag in lags]
+    return rates.select("run_id", "distribution", "channel", F.inline(F.array(*rows)))
 
 
 def newest_fitted_runs(fitted: DataFrame, runs: DataFrame) -> DataFrame:

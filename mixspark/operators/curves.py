@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixspark.columns import CHANNELS, COVARIATES, TREATMENTS, ModelSpec
+from mixspark.functions.quantiles import quantile
 from mixspark.operators.model import ModelContext, effect_multipliers, inc_name
 
 #: Draws of each chain that are worked on together.
@@ -182,15 +183,10 @@ def weekly_effects(ctx: ModelContext, draws: DataFrame) -> DataFrame:
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
-    def quantile(q: float) -> Column:
-        place = (F.size("expected") - 1) * F.lit(q)
-        low, high = (F.get("expected", f(place).cast("int")) for f in (F.floor, F.ceil))
-        return low + (high - low) * (place - F.floor(place))
-
     mean = total(F.col("expected")) / F.size("expected")
     return weeks.select(
         "run_id", "series_id", "week_start", "is_train",
-        mean.alias("expected_mean"), quantile(ctx.spec.lower_q).alias("expected_p05"), quantile(ctx.spec.upper_q).alias("expected_p95"),
+        mean.alias("expected_mean"), quantile(F.col("expected"), ctx.spec.lower_q).alias("expected_p05"), quantile(F.col("expected"), ctx.spec.upper_q).alias("expected_p95"),
         (mean - total(F.col("parts"))).alias("baseline_mean"), total(F.slice("parts", 1, len(CHANNELS))).alias("media_mean"), "parts",
     )
 
