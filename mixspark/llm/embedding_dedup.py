@@ -15,6 +15,7 @@ from mixspark.llm.components import connected_components
 from mixspark.session import materialize
 
 _CODES = 16
+_LINKS = "node long, links long, low long"
 
 
 @dataclass
@@ -68,11 +69,11 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float = 0.95, list_size:
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly) and
     ``component_id`` (smallest ``vec_id`` reachable by links, itself included). Vectors that
-    are null, zero, hold null or non-finite parts or differ from the usual length link with
-    nothing. Rows with the same vector are linked to each other and handled as one vector.
+    are null, zero or hold null or non-finite parts link with nothing, and vectors of different
+    lengths don't link. Rows with the same vector are linked to each other and handled as one.
 
-    Lists and codes are fitted on about ``sample_size`` vectors; all are indexed. A vector is
-    stored in the list of its nearest centroid and looked up in every list whose border is
+    For each length, lists and codes are fitted on about ``sample_size`` vectors; all are
+    indexed. A vector is stored in the list of its nearest centroid and looked up in every list whose border is
     nearer than ``margin`` standard deviations of a linked vector's offset in that direction,
     so that practically no link is missed. In a list, table-lookup distances, widened by the
     stored coding error, drop the rest; the cosine of those left is computed in double
@@ -83,29 +84,40 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float = 0.95, list_size:
     parts = F.col("embedding")
     sound = F.forall(parts, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(parts, lambda x: x != 0)
     keyed = materialize(embeddings.select("vec_id", F.when(F.coalesce(sound, F.lit(False)), F.transform(parts, lambda x: x.cast("double"))).alias("v")).withColumn("node", F.when(F.col("v").isNotNull(), F.xxhash64("v"))), "vectors")
-    width = keyed.where("v is not null").groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if width is None:
-        return keyed.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    usual = F.size("v") == width["width"]
-    classes = materialize(keyed.where(usual).groupBy("node").agg(F.first("v").alias("v"), F.count("*").alias("n"), F.min("vec_id").alias("lowest")), "vector-classes")
-    count = classes.count()
+    classes = materialize(keyed.where("size(v) > 0").groupBy("node").agg(F.first("v").alias("v"), F.count("*").alias("n"), F.min("vec_id").alias("lowest")), "vector-classes")
+    found = spark.createDataFrame([], _LINKS)
+    for width, count in classes.groupBy(F.size("v").alias("width")).count().orderBy("width").collect():
+        if count > 1:
+            found = found.union(_search_width(classes.where(F.size("v") == width), width, count, min_cosine, list_size, sample_size, margin, block))
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    components = connected_components(found.select(F.col("node").alias("a"), F.col("low").alias("b")))
+    labelled = classes.select("node", "n", "lowest").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    lowest = labelled.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    result = labelled.join(lowest, "component").join(links, "node", "left").select("node", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), "component_id")
+    return keyed.select("vec_id", "node").join(result, "node", "left").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+
+
+def _search_width(classes: DataFrame, width: int, count: int, min_cosine: float, list_size: int, sample_size: int, margin: float, block: int) -> DataFrame:
+    """Links among ``count`` different vectors of one length, as ``search_list`` returns them."""
+    spark = classes.sparkSession
     drawn = classes.where(F.pmod("node", F.lit(1 << 30)) < min(1 << 30, (sample_size << 30) // count)).select("v").toArrow()["v"]
     sample = _unit(np.stack(drawn.to_numpy() if len(drawn) else [classes.first()["v"]]))
     shared = spark.sparkContext.broadcast(fit_quantiser(sample, max(1, count // list_size)))
     reach = np.sqrt(2 - 2 * min_cosine)
-    border = margin * reach / np.sqrt(width["width"])
+    border = margin * reach / np.sqrt(width)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for the list that stores a vector and one for each list where it is looked up."""
         centroids = shared.value.centroids
-        apart = np.sqrt(np.maximum(((centroids[:, None] - centroids[None]) ** 2).sum(axis=2), 1e-12))
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        norms = (centroids**2).sum(axis=1)
+        # A few rows at a time, as each is compared with all lists.
+        step = max(1, (1 << 21) // len(centroids))
+        for batch in (whole.slice(lo, step) for whole in batches for lo in range(0, whole.num_rows, step)):
             vectors = np.stack(batch.column("v").to_numpy(zero_copy_only=False))
-            far = (centroids**2).sum(axis=1) - 2 * _unit(vectors) @ centroids.T
+            far = norms - 2 * _unit(vectors) @ centroids.T
             home = far.argmin(axis=1)
-            row, where = np.nonzero((far - far[np.arange(len(home)), home][:, None]) / (2 * apart[home]) <= border)
+            apart = np.sqrt(np.maximum(norms[home][:, None] + norms - 2 * centroids[home] @ centroids.T, 1e-12))
+            row, where = np.nonzero((far - far[np.arange(len(home)), home][:, None]) / (2 * apart) <= border)
             rows, lists = np.concatenate([np.arange(len(home)), row]), np.concatenate([home, where])
             stored = np.arange(len(rows)) < len(home)
             taken = batch.take(pa.array(rows))
@@ -120,13 +132,7 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float = 0.95, list_size:
     def search(group: pd.DataFrame) -> pd.DataFrame:
         return search_list(shared.value, group, min_cosine)
 
-    found = materialize(blocks.groupBy("list", "a", "b").applyInPandas(search, "node long, links long, low long"), "vector-links")
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(found.select(F.col("node").alias("a"), F.col("low").alias("b")))
-    labelled = classes.select("node", "n", "lowest").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    lowest = labelled.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    result = labelled.join(lowest, "component").join(links, "node", "left").select("node", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), "component_id")
-    return keyed.select("vec_id", F.when(usual, F.col("node")).alias("node")).join(result, "node", "left").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    return materialize(blocks.groupBy("list", "a", "b").applyInPandas(search, _LINKS), "vector-links")
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

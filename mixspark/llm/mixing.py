@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from mixspark.session import materialize
 
+#: Largest mean that is drawn at once.
+_MEAN = 8.0
+
 
 def source_sizes(docs: DataFrame, source: str = "source") -> DataFrame:
     """Bytes of text in each source, the null source included; an empty text counts as one byte."""
@@ -20,9 +23,9 @@ def flattened_weights(sizes: DataFrame, power: float = 0.7) -> DataFrame:
     return sizes.select("source", F.pow("size", F.lit(power)).alias("weight"))
 
 
-def poisson_count(uniform: Column, mean: Column, max_mean: float) -> Column:
-    """The Poisson quantile of ``uniform`` (0 to 1): how many values of the running distribution it reaches."""
-    steps = math.ceil(max_mean + 12 * math.sqrt(max_mean) + 20)
+def poisson_count(uniform: Column, mean: Column) -> Column:
+    """The Poisson quantile of ``uniform`` (0 to 1), how many values of the running distribution it reaches, for a mean of up to ``_MEAN``."""
+    steps = math.ceil(_MEAN + 12 * math.sqrt(_MEAN) + 20)
     start = F.struct(F.exp(-mean).alias("p"), F.exp(-mean).alias("sum"), F.lit(0).alias("n"))
 
     def step(s: Column, k: Column) -> Column:
@@ -32,37 +35,18 @@ def poisson_count(uniform: Column, mean: Column, max_mean: float) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda s: s["n"])
 
 
-def _bounded_scale(kept: DataFrame, wanted: float, max_rate: float) -> tuple[float, float]:
-    """Factor from weight to target bytes, and the largest repetition rate.
-
-    Sources that would pass ``max_rate`` stay at it, and the factor grows until all sources
-    together hold ``wanted`` bytes. Each round finds more such sources, or none and is the last.
-    """
-    scale = 0.0
-    full = lambda: F.col("weight") * scale > F.col("size") * max_rate
-    while True:
-        sums = kept.agg(F.sum(F.when(full(), F.col("size"))).alias("full"), F.sum(F.when(~full(), F.col("weight"))).alias("weights"), F.max(F.col("weight") / F.col("size")).alias("steepest")).first()
-        left = wanted - max_rate * (sums.full or 0)
-        if sums.weights is None and left > 1e-9 * wanted:
-            raise ValueError(f"the sources with a weight are too small: repeated {max_rate:g} times each, they hold less text than the mix")
-        if sums.weights is None or left / sums.weights <= scale * (1 + 1e-9):
-            return scale, min(max_rate, sums.steepest * scale)
-        scale = left / sums.weights
-
-
-def mix_sources(docs: DataFrame, targets: DataFrame, source: str = "source", epochs: float = 1.0, seed: int = 0, max_rate: float = 50.0) -> DataFrame:
+def mix_sources(docs: DataFrame, targets: DataFrame, source: str = "source", epochs: float = 1.0, seed: int = 0) -> DataFrame:
     """Repeat or drop whole documents so that sources take their target share of the text.
 
     ``targets`` has ``source, weight``; a null source is a source of its own, and one without
     a weight is left out, as is one of weight 0. The result holds about ``epochs`` times the
     text of ``docs``. A source's mean repetition rate is its target bytes over its own bytes,
-    but no more than ``max_rate``: a source too small for its weight is repeated that often, and
-    the share it can't fill is spread over the others by weight. Only if all sources with a
-    weight are too small together is it an error.
+    however small the source is.
 
     Each document's count is the Poisson quantile of a number hashed from ``seed`` and the
     document (its ``doc_id`` and text), so a retried task and a rerun give the same copies;
-    rows equal in both get the same count. Copies are numbered in ``copy`` and lie in random
+    rows equal in both get the same count. A large mean is drawn as the sum of several counts
+    with smaller means, which has the same distribution. Copies are numbered in ``copy`` and lie in random
     order over all partitions, which also spreads a source that holds most rows. Other columns
     stay as they are; columns named ``copy`` are replaced.
     """
@@ -71,15 +55,18 @@ def mix_sources(docs: DataFrame, targets: DataFrame, source: str = "source", epo
     kept = materialize(sizes.join(wanted, F.col("source").eqNullSafe(F.col("_source"))), "source-rates")
     if kept.isEmpty():
         return docs.drop("copy").withColumn("copy", F.lit(0)).where(F.lit(False))
-    scale, steepest = _bounded_scale(kept, epochs * sizes.agg(F.sum("size")).first()[0], max_rate)
-    rates = kept.select(F.col("source").alias("_source"), F.least(F.col("weight") / F.col("size") * scale, F.lit(float(max_rate))).alias("_rate"))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))).alias("_uniform")
-    counted = (
-        docs.drop("copy")
-        .select("*", uniform)
-        .join(rates, F.col(source).eqNullSafe(F.col("_source")))
-        .withColumn("_count", poisson_count(F.col("_uniform"), F.col("_rate"), max(1.0, steepest)))
-        .where("_count > 0")
-    )
-    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_count")))).withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy"))
-    return copies.repartition(F.col("_order")).sortWithinPartitions("_order").drop("_source", "_rate", "_uniform", "_count", "_order")
+    scale = epochs * sizes.agg(F.sum("size")).first()[0] / kept.agg(F.sum("weight")).first()[0]
+    rates = kept.select("_source", (F.col("weight") / F.col("size") * scale).alias("mean"))
+    # The document's own columns stay together in ``row``, whatever their names are.
+    rows = docs.drop("copy").select(F.struct("*").alias("row"), F.col(source).alias("of"), "doc_id", "text")
+    draws = F.greatest(F.lit(1), F.ceil(F.col("mean") / _MEAN)).cast("int")
+
+    def count(draw: Column) -> Column:
+        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), draw, "doc_id", "text"), 11) / F.lit(float(1 << 53))
+        return poisson_count(uniform, F.col("mean") / draws)
+
+    total = F.aggregate(F.sequence(F.lit(1), draws), F.lit(0), lambda sum_, draw: sum_ + count(draw))
+    counted = rows.join(rates, F.col("of").eqNullSafe(F.col("_source"))).withColumn("count", total).where("count > 0")
+    copies = counted.select("row", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"), "doc_id", "text")
+    placed = copies.select("row", "copy", F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy").alias("place"))
+    return placed.repartition("place").sortWithinPartitions("place").select("row.*", "copy")
