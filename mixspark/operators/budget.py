@@ -23,10 +23,9 @@ def optimize_budget(ctx: ModelContext, draws: DataFrame, most: float = 2.0, step
     """
     grid = [most * (i / steps) ** 2 for i in range(steps + 1)]
     curves = materialize(mean_responses(ctx, draws, grid), "response-curves")
-    points = F.array(*[F.lit(k) for k in grid])
     stretch = F.transform(
         F.sequence(F.lit(0), F.lit(steps - 1)),
-        lambda i: F.struct((F.get(points, i + 1) - F.get(points, i)).alias("width"), (F.get("responses", i + 1) - F.get("responses", i)).alias("gain")),
+        lambda i: F.struct(((2 * i + 1) * F.lit(most / steps**2)).alias("width"), (F.get("responses", i + 1) - F.get("responses", i)).alias("gain")),
     )
     budget = curves.groupBy("run_id").agg(F.sum("spend").alias("budget"))
     stretches = curves.select("run_id", "channel", "spend", F.inline(stretch)).where("gain > 0 and spend > 0").withColumn("cost", F.col("width") * F.col("spend"))

@@ -211,5 +211,9 @@ def mean_responses(ctx: ModelContext, draws: DataFrame, multipliers: list[float]
 
     schema = "run_id string, channel string, spend double, scale double, draws long, sums array<double>"
     blocks = _per_block(ctx, draws, work, schema, extra=scales)
-    means = F.array(*[F.sum(F.col("sums")[i]) / F.sum("draws") for i in range(len(multipliers))])
-    return blocks.groupBy("run_id", "channel").agg(F.first("spend").alias("spend"), F.first("scale").alias("scale"), means.alias("responses"))
+    key = ["run_id", "channel"]
+    points = blocks.select(*key, "spend", "scale", "draws", F.posexplode("sums").alias("i", "sum")).groupBy(*key, "i").agg(
+        F.first("spend").alias("spend"), F.first("scale").alias("scale"), (F.sum("sum") / F.sum("draws")).alias("mean")
+    )
+    means = F.transform(F.sort_array(F.collect_list(F.struct("i", "mean"))), lambda point: point["mean"])
+    return points.groupBy(*key).agg(F.first("spend").alias("spend"), F.first("scale").alias("scale"), means.alias("responses"))
