@@ -98,7 +98,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, masks=MASKS, min_share: fl
     return found.distinct()
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents that repeat a benchmark passage (see :func:`find_leaks`)."""
-    leaked = materialize(find_leaks(docs, benchmark, **options).select(F.col("row_key").alias("_row_key")).distinct(), "leaked")
-    return docs.join(leaked, F.xxhash64("doc_id", "text") == F.col("_row_key"), "left_anti")
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, min_words: int = 8, **options) -> DataFrame:
+    """``docs`` without the documents that repeat a benchmark passage (see :func:`find_leaks`).
+
+    Only passages in which at least ``min_words`` words agree count, since a shorter item, such
+    as one common word, stands in many texts that have nothing to do with the benchmark.
+    """
+    found = find_leaks(docs, benchmark, **options).where(F.col("n_same") >= min_words)
+    leaked = materialize(found.select("row_key").distinct(), "leaked")
+    return docs.join(leaked, F.xxhash64(docs["doc_id"], docs["text"]) == leaked["row_key"], "left_anti")

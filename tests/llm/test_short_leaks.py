@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from mixspark.llm.decontaminate import find_leaks, finds_all, masks_for
+from mixspark.llm.decontaminate import drop_leaked, find_leaks, finds_all, masks_for
 
 
 def test_every_accepted_change_is_found(spark):
@@ -23,3 +23,12 @@ def test_masks_leave_no_gap():
         assert finds_all(masks_for(width, 0.8), width, width // 5)
     assert not finds_all(((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 7, 8)), 20, 4)
     assert masks_for(40, 0.5)
+
+
+def test_common_words_drop_nothing(spark):
+    passage = "one two three four five six seven eight nine"
+    docs = spark.createDataFrame([(1, "The river runs", 5), (2, f"The {passage} end", 5), (3, "one two three", 5)], "doc_id long, text string, row_key long")
+    benchmark = spark.createDataFrame([(1, "The"), (2, "one two three"), (3, passage)], "item_id long, text string")
+    assert {r.doc_id for r in find_leaks(docs, benchmark).collect()} == {1, 2, 3}
+    assert sorted(r.doc_id for r in drop_leaked(docs, benchmark).collect()) == [1, 3]
+    assert drop_leaked(docs, benchmark, min_words=1).count() == 0
