@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixspark.llm.words import NOT_ALPHANUMERIC, Words, mix, text_bytes, text_slices
@@ -85,14 +85,22 @@ def forward_backward(scores: np.ndarray, first: np.ndarray, transitions: np.ndar
     return both / both.sum(axis=1, keepdims=True), expected
 
 
-def training_sample(labelled: DataFrame, docs_per_language: int) -> list[tuple[str, str]]:
-    """About ``docs_per_language`` whole texts of each language, chosen by hash, with their label."""
-    labelled = labelled.where("lang is not null and length(text) > 0").select("text", "lang", F.pmod(F.xxhash64("text"), F.lit(1 << 30)).alias("draw"))
-    shares = [(r.lang, min(1 << 30, (docs_per_language << 30) // r["count"])) for r in labelled.groupBy("lang").count().collect()]
+def training_sample(labelled: DataFrame, docs_per_language: int, bytes_per_language: int = 4 << 20) -> list[tuple[str, str]]:
+    """About ``docs_per_language`` different whole texts of each language, chosen by hash, with their label.
+
+    Copies of a text count once. Every language gives at least one text, and further ones only
+    up to ``bytes_per_language`` together, as the sample goes to the driver.
+    """
+    labelled = labelled.where("lang is not null and length(text) > 0").select("text", "lang", F.pmod(F.xxhash64("text"), F.lit(1 << 62)).alias("draw"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"), F.min("draw").alias("first")).collect()
+    shares = [(r.lang, max(r.first + 1, min(1 << 62, (docs_per_language << 62) // r.texts))) for r in sizes]
     if not shares:
         return []
     limit = F.create_map(*[F.lit(x) for pair in shares for x in pair])
-    rows = labelled.where(F.col("draw") < limit[F.col("lang")]).select("text", "lang").toArrow()
+    drawn = labelled.where(F.col("draw") < limit[F.col("lang")]).dropDuplicates(["lang", "draw"])
+    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = drawn.withColumns({"bytes": so_far, "place": F.row_number().over(Window.partitionBy("lang").orderBy("draw"))})
+    rows = drawn.where((F.col("bytes") <= bytes_per_language) | (F.col("place") == 1)).select("text", "lang").toArrow()
     return sorted(zip(rows["text"].to_pylist(), rows["lang"].to_pylist()))
 
 

@@ -88,6 +88,14 @@ def repeated_cells(docs: DataFrame, window: int, bits: int) -> np.ndarray:
     return collect_slices(slices, 2 << bits)
 
 
+def _free_name(name: str, docs: DataFrame) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in (*docs.columns, "window", "at", "times", "places")}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def remove_repeats(docs: DataFrame, window: int = 35, max_sketch_bits: int = 28) -> DataFrame:
     """Remove each word of ``docs.text`` that lies in a repeated window of ``window`` words.
 
@@ -105,6 +113,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, max_sketch_bits: int = 28)
     that is broadcast; beyond that more windows reach the second pass, and none is lost.
     """
     docs = docs.drop("n_words", "n_removed", "kept_text")
+    text_key, repeated_at = (_free_name(name, docs) for name in ("text_key", "repeated_at"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = int(np.clip(int(size // 10).bit_length(), SLICE_BITS, max_sketch_bits))
     shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window, bits))
@@ -119,19 +128,19 @@ def remove_repeats(docs: DataFrame, window: int = 35, max_sketch_bits: int = 28)
             text = words.text_of[at[hit]]
             _, one, times = np.unique(mix(hashes[hit] + text.astype(np.uint64)), return_index=True, return_counts=True)
             hit, text = hit[one], text[one]
-            keys = batch.column("_text_key").to_numpy()[text]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[hit].view(np.int64)), pa.array(keys), pa.array((at[hit] - words.first[text]).astype(np.int32)), pa.array(np.minimum(times, 2).astype(np.int32))], names=["window", "_text_key", "at", "times"])
+            keys = batch.column(text_key).to_numpy()[text]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[hit].view(np.int64)), pa.array(keys), pa.array((at[hit] - words.first[text]).astype(np.int32)), pa.array(np.minimum(times, 2).astype(np.int32))], names=["window", text_key, "at", "times"])
 
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    found = keyed.select("text", "_text_key").mapInArrow(suspects, "window long, _text_key long, at int, times int")
+    keyed = docs.withColumn(text_key, F.xxhash64("text"))
+    found = keyed.select("text", text_key).mapInArrow(suspects, f"window long, {text_key} long, at int, times int")
     repeated = found.withColumn("places", F.sum("times").over(Window.partitionBy("window"))).where("places > 1")
-    marks = repeated.groupBy("_text_key").agg(F.collect_set("at").alias("_repeated_at"))
-    marked = keyed.join(marks, "_text_key", "left").drop("_text_key")
+    marks = repeated.groupBy(text_key).agg(F.collect_set("at").alias(repeated_at))
+    marked = keyed.join(marks, text_key, "left").drop(text_key)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Words(text_bytes(batch))
-            marks = batch.column("_repeated_at")
+            marks = batch.column(repeated_at)
             texts = np.repeat(np.arange(batch.num_rows), np.nan_to_num(marks.value_lengths().to_numpy(zero_copy_only=False)).astype(int))
             places = marks.flatten().to_numpy(zero_copy_only=False).astype(np.int64) + words.first[texts]
             hashes, at = words.ngrams(window)
@@ -144,7 +153,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, max_sketch_bits: int = 28)
             kept = np.cumsum(change)[:-1] == 0
             n_kept = np.bincount(words.text_of[kept], minlength=batch.num_rows)
             new = [pa.array(words.counts), pa.array(words.counts - n_kept), join_words(words, np.flatnonzero(kept), n_kept)]
-            columns = [c for c in batch.schema.names if c != "_repeated_at"]
+            columns = [c for c in batch.schema.names if c != repeated_at]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), *new], names=[*columns, "n_words", "n_removed", "kept_text"])
 
     return marked.mapInArrow(remove, docs.schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string"))

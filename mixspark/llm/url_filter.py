@@ -74,16 +74,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_r
         folder = os.path.join(SparkFiles.getRootDirectory(), token)
         os.makedirs(folder)
         arrays = _save_array([(r.rule, r.action) for r in rows])
-        lengths = sorted({len(r.rule.partition("/")[1] + r.rule.partition("/")[2]) for r in rows})
+        lengths = sorted({len(r.rule) - len(r.rule.partition("/")[0]) for r in rows})
+        longest_host = max((len(r.rule.partition("/")[0]) for r in rows), default=0)
         for name, array in arrays.items():
             np.save(os.path.join(folder, f"{token}-{name}.npy"), array)
             spark.sparkContext.addFile(os.path.join(folder, f"{token}-{name}.npy"))
-        judged = judged.mapInArrow(_prober(token, lengths), schema)
+        judged = judged.mapInArrow(_prober(token, lengths, longest_host), schema)
     return judged
 
 
-def _prober(token: str, lengths: list[int]):
-    """Task code: look up each url's hosts and path starts of the lengths that rules have."""
+def _prober(token: str, lengths: list[int], longest_host: int):
+    """Task code: look up each url's hosts, up to the longest that rules have, and path starts of their lengths."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests, offsets, strings, actions = (np.load(SparkFiles.get(f"{token}-{n}.npy"), mmap_mode="r") for n in ("digests", "offsets", "strings", "actions"))
@@ -93,6 +94,8 @@ def _prober(token: str, lengths: list[int]):
             owner: list[int] = []
             for i, (host, path) in enumerate(found):
                 starts = [path[:n] for n in lengths if n <= len(path)]
+                if len(host) > longest_host:
+                    host = host[-longest_host - 1 :].partition(".")[2]
                 while host:
                     keys += [(host + s).encode() for s in starts]
                     owner += [i] * len(starts)

@@ -18,14 +18,22 @@ def canonical_url(url: Column) -> Column:
 
 
 def _lower_keys(headers: Column) -> Column:
-    entries = F.transform(F.map_entries(headers), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
-    return F.coalesce(F.map_from_entries(F.array_distinct(entries)), F.create_map().cast("map<string,string>"))
+    """Headers by name in lower case; of several spellings of a name the greatest value stays."""
+    names = F.array_distinct(F.transform(F.map_keys(headers), F.lower))
+    value = lambda name: F.array_max(F.map_values(F.map_filter(headers, lambda k, _: F.lower(k) == name)))
+    return F.coalesce(F.map_from_arrays(names, F.transform(names, value)), F.create_map().cast("map<string,string>"))
+
+
+def _once(records: DataFrame) -> DataFrame:
+    """One record of each type and ``record_id``: of several the latest captured, then the greatest url and headers."""
+    order = [F.desc_nulls_last("at"), F.desc_nulls_last("url"), F.desc(F.array_sort(F.map_entries("h")))]
+    return records.withColumn("place", F.row_number().over(Window.partitionBy("record_id", "full").orderBy(*order))).where("place = 1").drop("place")
 
 
 def resolve_revisits(records: DataFrame, bucket: str = "hour") -> DataFrame:
     """One row for each revisit record, with the response it stands for.
 
-    ``records`` has ``record_id`` (unique), ``type`` (``response`` or ``revisit``; others are
+    ``records`` has ``record_id`` (repeated ones of a type count once, the latest captured), ``type`` (``response`` or ``revisit``; others are
     ignored), ``url``, ``captured_at``, ``headers`` (map) and ``body``. A revisit belongs to
     the latest response of its canonical url captured strictly before it (of equal times the
     largest ``record_id``). ``status`` is then ``resolved`` if no validator contradicts it:
@@ -38,13 +46,9 @@ def resolve_revisits(records: DataFrame, bucket: str = "hour") -> DataFrame:
     for each earlier bucket, so a url that holds much of the archive is spread over its
     buckets. Bodies are fetched last, by ``record_id``; the windows carry validators only.
     """
-    slim = records.where("type in ('response', 'revisit')").select(
-        "record_id",
-        F.col("type").eqNullSafe("response").alias("full"),
-        canonical_url(F.col("url")).alias("key"),
-        F.col("captured_at").alias("at"),
-        _lower_keys(F.col("headers")).alias("h"),
-    )
+    full, at, h = F.col("type").eqNullSafe("response").alias("full"), F.col("captured_at").alias("at"), _lower_keys(F.col("headers")).alias("h")
+    slim = _once(records.where("type in ('response', 'revisit')").select("record_id", full, "url", at, h))
+    slim = slim.withColumn("key", canonical_url(F.col("url"))).drop("url")
     slim = slim.withColumn("bucket", F.date_trunc(bucket, "at")).withColumn(
         "candidate", F.when(F.col("full"), F.struct("at", "record_id", F.col("h")["etag"].alias("etag"), F.col("h")["last-modified"].alias("modified")))
     )
@@ -63,7 +67,8 @@ def resolve_revisits(records: DataFrame, bucket: str = "hour") -> DataFrame:
     status = F.when(F.col("match").isNull(), "no_response").when(same, "resolved").otherwise("validator_mismatch")
     found = found.withColumn("status", status).withColumn("response_id", F.when(F.col("status") == "resolved", F.col("match.record_id")))
 
-    responses = records.where("type = 'response'").select(F.col("record_id").alias("response_id"), _lower_keys(F.col("headers")).alias("stored"), "body")
+    responses = _once(records.where("type = 'response'").select("record_id", full, "url", at, h, "body"))
+    responses = responses.select(F.col("record_id").alias("response_id"), F.col("h").alias("stored"), "body")
     update = F.map_filter("h", lambda k, _: k.isin(*UPDATED_HEADERS))
     merged = F.map_concat(F.map_filter("stored", lambda k, _: ~F.array_contains(F.map_keys(update), k)), update)
     return found.join(responses, "response_id", "left").select("record_id", "status", "response_id", F.when(F.col("status") == "resolved", merged).alias("headers"), "body")
