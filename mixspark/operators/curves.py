@@ -26,18 +26,22 @@ BLOCK_DRAWS = 64
 PARTS = (*CHANNELS, *TREATMENTS)
 
 
-def _draw_rows(draws: DataFrame, distribution: str) -> DataFrame:
-    """One row for each run, chain and draw, with its parameters in the order of the channels and covariates."""
+def _draw_rows(draws: DataFrame, distribution: str, noise: bool = False) -> DataFrame:
+    """One row for each run, chain and draw, with its parameters in the order of the channels and covariates.
+
+    ``noise`` adds ``sigma``, the deviation of single weeks.
+    """
 
     def value(parameter: str, name: str | None = None) -> Column:
         wanted = F.col("parameter") == parameter
         return F.max(F.when(wanted if name is None else wanted & (F.col("name") == name), F.col("value")))
 
-    rows = draws.where((F.col("distribution") == distribution) & F.col("parameter").isin("roi", "alpha", "ec", "mu", "gamma"))
+    rows = draws.where((F.col("distribution") == distribution) & F.col("parameter").isin("roi", "alpha", "ec", "mu", "gamma", *["sigma"] * noise))
     return rows.groupBy("run_id", "series_id", "chain", "draw").agg(
         *[F.array(*[value(p, c) for c in CHANNELS]).alias(p) for p in ("roi", "alpha", "ec")],
         F.array(*[value("gamma", c) for c in COVARIATES]).alias("gamma"),
         value("mu").alias("mu"),
+        *[value("sigma").alias("sigma")] * noise,
     )
 
 
@@ -96,12 +100,21 @@ class _Block:
         """KPI that each channel brings over the training weeks, for each draw."""
         return self.sd * self.beta * self.saturated(multiplier, self.train).sum(axis=2)
 
+    def media(self) -> np.ndarray:
+        """KPI that each channel brings in every draw and week."""
+        return np.nan_to_num(self.sd * self.beta[:, :, None] * self.saturated(1.0))
+
+    def expected(self, media: np.ndarray) -> np.ndarray:
+        """Expected KPI of every draw and week, given the contributions of ``media``."""
+        linear = np.nan_to_num(_matrix(self.draws, "gamma")) @ np.nan_to_num(_matrix(self.weeks, "linear")).T
+        return self.mean + self.sd * (_vector(self.draws, "mu")[:, None] + linear) + media.sum(axis=0)
 
-def _per_block(ctx: ModelContext, draws: DataFrame, work: Callable[[_Block], dict], schema: str, distribution: str = "posterior", extra: DataFrame | None = None) -> DataFrame:
-    """Apply ``work`` to all draws in blocks; ``extra`` adds columns by ``run_id`` to the draws."""
+
+def _per_block(ctx: ModelContext, draws: DataFrame, work: Callable[[_Block], dict], schema: str, distribution: str = "posterior", extra: DataFrame | None = None, noise: bool = False) -> DataFrame:
+    """Apply ``work`` to all draws in blocks; ``extra`` adds columns by ``run_id`` to the draws, ``noise`` their ``sigma``."""
     spec = ctx.spec
     key = ["run_id", "block"]
-    left = _draw_rows(draws, distribution).withColumn("block", F.floor(F.col("draw") / BLOCK_DRAWS))
+    left = _draw_rows(draws, distribution, noise).withColumn("block", F.floor(F.col("draw") / BLOCK_DRAWS))
     if extra is not None:
         left = left.join(extra, "run_id")
     right = left.select("series_id", *key).distinct().join(_week_rows(ctx), "series_id")
@@ -123,6 +136,17 @@ def _rows(values: np.ndarray) -> pa.Array:
     return pa.array(values.ravel(), from_pandas=True)
 
 
+def _lists(matrix: np.ndarray) -> pa.Array:
+    """A list for each row of a matrix."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)), pa.array(np.ascontiguousarray(matrix).ravel()))
+
+
+def _with_mean(draws: DataFrame) -> DataFrame:
+    """Rows of the posterior draws that have ``mu``, without which no KPI can be expected."""
+    with_mean = draws.where((F.col("distribution") == "posterior") & (F.col("parameter") == "mu")).select("run_id", "chain", "draw").distinct()
+    return draws.join(with_mean, ["run_id", "chain", "draw"], "left_semi")
+
+
 def channel_effects(ctx: ModelContext, draws: DataFrame, distribution: str = "posterior") -> DataFrame:
     """Per run, chain, draw and channel: spend, coefficient and incremental KPI.
 
@@ -159,22 +183,18 @@ def weekly_effects(ctx: ModelContext, draws: DataFrame) -> DataFrame:
     """
 
     def work(block: _Block) -> dict:
-        media = np.nan_to_num(block.sd * block.beta[:, :, None] * block.saturated(1.0))
+        media = block.media()
         gamma = np.nan_to_num(_matrix(block.draws, "gamma"))
         places = [COVARIATES.index(name) for name in TREATMENTS]
         treatment = block.sd * gamma[:, places].T[:, :, None] * np.nan_to_num(_matrix(block.weeks, "treatment")).T[:, None, :]
-        linear = gamma @ np.nan_to_num(_matrix(block.weeks, "linear")).T
-        expected = block.mean + block.sd * (_vector(block.draws, "mu")[:, None] + linear) + media.sum(axis=0)
+        expected = block.expected(media)
         parts = np.concatenate([media.sum(axis=1), treatment.sum(axis=1)]).T
         weeks, count = parts.shape[0], block.draws.num_rows
-        lists = lambda matrix: pa.ListArray.from_arrays(pa.array(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)), pa.array(np.ascontiguousarray(matrix).ravel()))
         first = pa.array(np.zeros(weeks, dtype=np.int64))
         columns = {name: block.draws.column(name).take(first) for name in ("run_id", "series_id")} | {name: block.weeks.column(name) for name in ("week_start", "is_train")}
-        return columns | {"draws": pa.array(np.full(weeks, count)), "expected": lists(expected.T), "parts": lists(parts)}
+        return columns | {"draws": pa.array(np.full(weeks, count)), "expected": _lists(expected.T), "parts": _lists(parts)}
 
-    with_mean = draws.where((F.col("distribution") == "posterior") & (F.col("parameter") == "mu")).select("run_id", "chain", "draw").distinct()
-    usable = draws.join(with_mean, ["run_id", "chain", "draw"], "left_semi")
-    blocks = _per_block(ctx, usable, work, "run_id string, series_id string, week_start date, is_train boolean, draws long, expected array<double>, parts array<double>")
+    blocks = _per_block(ctx, _with_mean(draws), work, "run_id string, series_id string, week_start date, is_train boolean, draws long, expected array<double>, parts array<double>")
     n_draws = F.sum("draws")
     weeks = blocks.groupBy("run_id", "series_id", "week_start", "is_train").agg(
         F.sort_array(F.flatten(F.collect_list("expected"))).alias("expected"), F.array(*[F.sum(F.col("parts")[i]) / n_draws for i in range(len(PARTS))]).alias("parts")
@@ -191,6 +211,28 @@ def weekly_effects(ctx: ModelContext, draws: DataFrame) -> DataFrame:
     )
 
 
+def expected_draws(ctx: ModelContext, draws: DataFrame) -> DataFrame:
+    """Per run and week outside training: what every posterior draw expects, and its deviation.
+
+    Columns: ``run_id, series_id, week_start`` and the arrays ``expected`` and ``deviation``
+    (``sd_y * sigma``), which hold the draws in the same order.
+    """
+
+    def work(block: _Block) -> dict:
+        later = np.flatnonzero(~block.train)
+        first = pa.array(np.zeros(len(later), dtype=np.int64))
+        deviation = block.sd * np.nan_to_num(_vector(block.draws, "sigma"))
+        return {name: block.draws.column(name).take(first) for name in ("run_id", "series_id")} | {
+            "week_start": block.weeks.column("week_start").take(pa.array(later)),
+            "expected": _lists(block.expected(block.media())[:, later].T),
+            "deviation": _lists(np.tile(deviation, (len(later), 1))),
+        }
+
+    blocks = _per_block(ctx, _with_mean(draws), work, "run_id string, series_id string, week_start date, expected array<double>, deviation array<double>", noise=True)
+    both = F.flatten(F.collect_list(F.arrays_zip("expected", "deviation")))
+    return blocks.groupBy("run_id", "series_id", "week_start").agg(both.alias("d")).select("run_id", "series_id", "week_start", "d.expected", "d.deviation")
+
+
 def mean_responses(ctx: ModelContext, draws: DataFrame, multipliers: list[float], scales: DataFrame | None = None) -> DataFrame:
     """Per run and channel: incremental KPI at multiples of the channel's spend, as means over posterior draws.
 

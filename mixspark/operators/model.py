@@ -58,7 +58,11 @@ def model_context(model_input: DataFrame, weights: DataFrame | None = None, spec
     ``weights`` has columns ``channel`` and ``normalized_weight`` (one config); when
     omitted every channel gets ``1 / number of channels``.
     """
-    frame = clean_frame(model_input, spec.train_fraction)
+    return frame_context(clean_frame(model_input, spec.train_fraction), weights, spec)
+
+
+def frame_context(frame: DataFrame, weights: DataFrame | None = None, spec: ModelSpec = ModelSpec()) -> ModelContext:
+    """``model_context`` of frames that are already clean; later weeks may have been added to them."""
     wide = frame.select(
         F.col("SERIES_ID").alias("series_id"),
         F.col("WEEK_START").alias("week_start"),
@@ -306,6 +310,7 @@ def fitted_runs(ctx: ModelContext, draws: DataFrame) -> DataFrame:
 __all__ = [
     "ModelContext",
     "model_context",
+    "frame_context",
     "scalar_params",
     "gamma_params",
     "adstock_expr",

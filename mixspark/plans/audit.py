@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mixspark.operators import audit as A
 from mixspark.operators.frame import frame_check
 from mixspark.operators.runs import metric_history_latest
+from mixspark.operators.revisions import revised_runs
 from mixspark.plans.common import tables
 
 
@@ -30,3 +31,8 @@ def series_refresh_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def roi_change_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each channel's ROI moved from a series' previous fitted run to the next, and how sure that is."""
     return A.roi_changes(*tables(spark, data_dir, "model_draws", "runs"))
+
+
+def runs_on_revised_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: how far its training weeks have been revised since, to decide which models to fit again."""
+    return revised_runs(*tables(spark, data_dir, "model_input", "run_inputs"))

@@ -8,7 +8,11 @@ from mixspark.columns import CHANNELS
 from mixspark.operators import attribution as A
 from mixspark.operators.budget import optimize_budget
 from mixspark.operators.curves import channel_effects
+from mixspark.operators.forecast import forecast_orders as forecast
+from mixspark.operators.frame import clean_frame
 from mixspark.operators.model import fitted_runs
+from mixspark.operators.prepare import config_weights
+from mixspark.operators.priors import learn_roi_priors as learn_priors
 from mixspark.plans.common import context, context_and_effects, context_and_weeks, tables
 
 
@@ -113,3 +117,15 @@ def approx_channel_roi_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def optimize_channel_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """The division of each fitted run's budget that brings the most incremental orders."""
     return optimize_budget(context(spark, data_dir), *tables(spark, data_dir, "model_draws"))
+
+
+def forecast_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of each fitted run's coming quarter if marketing repeats last year's plan."""
+    model_input, weights, draws = tables(spark, data_dir, "model_input", "channel_weights", "model_draws")
+    return forecast(clean_frame(model_input), config_weights(weights, "default"), draws)
+
+
+def learn_roi_priors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's ROI prior, learned from the newest run of every series."""
+    model_input, draws, runs, settings = tables(spark, data_dir, "model_input", "model_draws", "runs", "sampler_settings")
+    return learn_priors(clean_frame(model_input), draws, runs, settings.where("config_id = 'default'"))

@@ -18,6 +18,7 @@ from mixspark.operators import snapshot as S
 from mixspark.plans.common import tables
 from mixspark.plans.workspace import new_workspace
 from mixspark.sources import files, warehouse
+from mixspark.sources.archive import ArchivedInput
 from mixspark.sources.run_store import RunStore
 
 
@@ -238,3 +239,11 @@ def merge_series_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_scale_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered values in the wrong unit or with extra digits, which other checks let pass."""
     return H.find_scale_errors(*tables(spark, data_dir, "model_input"), [*MEDIA_COLUMNS, "ORDERS", "EMAILS_TOTAL"])
+
+
+def archive_superseded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move deliveries that no series, run or report rests on from the input table to its archive."""
+    model_input, run_inputs, runs = tables(spark, data_dir, "model_input", "run_inputs", "runs")
+    table = ArchivedInput(spark, new_workspace(spark, "archived-input"))
+    table.store(model_input.withColumn("archived", F.lit(False)))
+    return table.archive_superseded(run_inputs, runs)

@@ -18,6 +18,7 @@ TABLES = (
     "model_draws",
     "drop_listing",
     "sampler_steps",
+    "run_inputs",
 )
 
 
