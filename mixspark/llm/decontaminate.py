@@ -20,6 +20,9 @@ MASKS = (
     ((0,),),
 )
 
+#: Words between the starts of two pieces of a long text.
+_PIECE = 400
+
 
 def finds_all(masks: tuple[tuple[int, ...], ...], width: int, changed: int) -> bool:
     """Whether some mask fits between any ``changed`` words of ``width``."""
@@ -40,6 +43,17 @@ def tokens(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"), "")
 
 
+def _pieces(df: DataFrame, span: int) -> DataFrame:
+    """Cut ``tokens`` into pieces, as rows: ``tokens``, ``start`` (the piece's first word) and ``n_tokens`` of the whole text.
+
+    Pieces overlap, so that all words up to ``span`` away from any word stand in one of them.
+    Each hit holds its piece, so long texts would otherwise need memory by the square of their length.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size("tokens") - 1, F.lit(0)), F.lit(_PIECE))
+    pieces = F.transform(starts, lambda at: F.struct(at.alias("start"), F.slice("tokens", at + 1, _PIECE + 2 * span).alias("tokens")))
+    return df.select(*[c for c in df.columns if c != "tokens"], F.size("tokens").alias("n_tokens"), F.inline(pieces))
+
+
 def _seeds(df: DataFrame, masks: dict[tuple[int, ...], Column]) -> DataFrame:
     """One row for each position of ``tokens`` and mask that fits there: ``at`` (from 0) and the ``seed`` hash.
 
@@ -57,7 +71,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, masks=MASKS, min_share: fl
 
     Returns one row for each document row, item and alignment: ``doc_id, row_key, item_id,
     first_token`` (where the item's first word falls in the text, negative if it is cut off),
-    ``n_same`` and ``n_item``. A passage counts if, word by word in place, at least
+    ``n_same``, the most words that agree in any ``span`` consecutive item words, and ``n_item``,
+    the item's length. A passage counts if, word by word in place, at least
     ``min_share`` of some ``span`` consecutive item words agree (of the whole item if it is
     shorter), so replaced words don't hide it. ``row_key`` is a hash of ``doc_id`` and text;
     rows equal in both give one row here. Texts and items without words are never reported.
@@ -66,7 +81,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, masks=MASKS, min_share: fl
     masks by their length (:func:`masks_for`), so that every passage that counts shares a hash
     with its item; masks that no item needs are not hashed in ``docs``. The hashes of
     test items are joined to those of all training positions. They are broadcast, at most
-    ``max_seeds`` rows at a time; a larger benchmark is joined in several such blocks.
+    ``max_seeds`` rows at a time; a larger benchmark is joined in several such blocks. A
+    row holds 64-bit hashes of the item words up to ``span`` away, all that a passage around it
+    can reach, so its size doesn't grow with the item. These words are compared after a hit.
     """
     items = benchmark.select("item_id", tokens(F.col("text")).alias("tokens")).where(F.size("tokens") > 0).distinct()
     width = F.least(F.lit(span), F.size("tokens"))
@@ -75,34 +92,44 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, masks=MASKS, min_share: fl
         for mask in masks_for(row.width, min_share, masks):
             users.setdefault(mask, []).append(row.width)
     users = users or {(0,): [1]}
-    seeds = materialize(_seeds(items, {m: width.isin(widths) for m, widths in users.items()}).select("seed", "item_id", F.col("at").alias("offset"), F.col("tokens").alias("item")).distinct(), "seeds")
+    # ``near``: the item's words around the seed, of which ``lead`` stand before it.
+    hashed = lambda words: F.transform(words, lambda word: F.xxhash64(word))
+    lead = F.least(F.col("at"), F.lit(span - 1))
+    near = hashed(F.slice("tokens", F.col("at") - lead + 1, lead + span))
+    width = F.least(F.lit(span), F.col("n_tokens"))
+    seeds = _seeds(_pieces(items, span), {m: width.isin(widths) for m, widths in users.items()})
+    seeds = materialize(seeds.select("seed", "item_id", (F.col("start") + F.col("at")).alias("offset"), lead.alias("lead"), near.alias("near"), F.col("n_tokens").alias("n_item")).distinct(), "seeds")
     blocks = max(1, -(-seeds.count() // max_seeds))
-    placed = _seeds(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), tokens(F.col("text")).alias("tokens")), dict.fromkeys(users, F.lit(True)))
-
-    start = F.col("at") - F.col("offset")
-    skipped = F.greatest(-start, F.lit(0))
-    passage = F.slice("tokens", F.greatest(start, F.lit(0)) + 1, F.greatest(F.size("item") - skipped, F.lit(0)))
-    same = F.zip_with(passage, F.slice("item", skipped + 1, F.size("item")), lambda a, b: F.when(a == b, 1).otherwise(0))
-    width = F.least(F.lit(span), F.size("item"))
-    total = lambda xs: F.aggregate(xs, F.lit(0), lambda s, x: s + x)
-    stretches = F.sequence(F.lit(1), F.greatest(F.size("item") - width + 1, F.lit(1)))
-    dense = lambda s: F.exists(stretches, lambda i: total(F.slice(s, i, width)) >= F.lit(min_share) * width)
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), tokens(F.col("text")).alias("tokens"))
+    placed = _seeds(_pieces(texts, span), dict.fromkeys(users, F.lit(True)))
+
+    place = F.col("at") - F.col("lead")
+    skipped = F.greatest(-place, F.lit(0))
+    passage = F.slice("tokens", F.greatest(place, F.lit(0)) + 1, F.greatest(F.size("near") - skipped, F.lit(0)))
+    same = F.zip_with(hashed(passage), F.slice("near", skipped + 1, F.size("near")), lambda a, b: F.when(a == b, 1).otherwise(0))
+    width = F.least(F.lit(span), F.col("n_item"))
+    stretches = F.sequence(F.lit(1), F.greatest(F.size("near") - width + 1, F.lit(1)))
+    most = lambda s: F.array_max(F.transform(stretches, lambda i: F.aggregate(F.slice(s, i, width), F.lit(0), lambda total, x: total + x)))
+    # Words are compared once, however often their number is asked for.
+    counts = F.transform(F.array(same), most)
     found = None
     for block in range(blocks):
         part = seeds.where(F.pmod("seed", F.lit(blocks)) == block) if blocks > 1 else seeds
         # The check is a generator, not a filter, so that Spark leaves it above the join: inside
         # it, every position would be copied with its whole text before the hashes are compared.
-        hits = placed.join(F.broadcast(part), "seed").select("doc_id", "row_key", "item_id", start.alias("first_token"), F.size("item").alias("n_item"), F.explode(F.filter(F.array(same), dense)).alias("same"))
-        hits = hits.select("doc_id", "row_key", "item_id", "first_token", total(F.col("same")).alias("n_same"), "n_item")
+        enough = F.explode(F.filter(counts, lambda n: n >= F.lit(min_share) * width))
+        hits = placed.join(F.broadcast(part), "seed").select("doc_id", "row_key", "item_id", (F.col("start") + F.col("at") - F.col("offset")).alias("first_token"), "n_item", enough.alias("n_same"))
         found = hits if found is None else found.union(hits)
-    return found.distinct()
+    alignment = ["doc_id", "row_key", "item_id", "first_token"]
+    return found.groupBy(*alignment, "n_item").agg(F.max("n_same").alias("n_same")).select(*alignment, "n_same", "n_item")
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, min_words: int = 8, **options) -> DataFrame:
     """``docs`` without the documents that repeat a benchmark passage (see :func:`find_leaks`).
 
     Only passages in which at least ``min_words`` words agree count, since a shorter item, such
-    as one common word, stands in many texts that have nothing to do with the benchmark.
+    as one common word, stands in many texts that have nothing to do with the benchmark. They
+    are counted within ``span`` words, so ``min_words`` must not be larger than that.
     """
     found = find_leaks(docs, benchmark, **options).where(F.col("n_same") >= min_words)
     leaked = materialize(found.select("row_key").distinct(), "leaked")
