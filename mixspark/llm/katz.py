@@ -1,30 +1,22 @@
-"""Score texts with a Katz backoff model of word pairs, counted and looked up in partitions."""
+"""Score texts with a Katz backoff model of word n-grams, counted, normalised and looked up by joins."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixspark.llm.words import Words, mix, text_bytes, text_slices
+from mixspark.llm.words import Words, text_bytes, text_slices
 from mixspark.session import materialize
 
 #: Counts up to this one are discounted.
 _DISCOUNTED = 5
-#: Hashes and word numbers of the end and the start of a text. Number 0 stands for all rare words.
-_END_HASH, _START_HASH, _END, _START = np.uint64(1), np.uint64(2), 1, 2
-#: What a message asks for or tells: facts on the texts themselves, pairs of vocabulary words, rare words, pairs with a rare word.
-_ABOUT, _PAIR, _RARE_WORD, _RARE_PAIR = range(4)
-_ID_BITS = 24
-#: Pairs that begin with one of the most frequent words are spread over all buckets.
-_FREQUENT = 1024
+#: Keys of the end of a text and of the place before its first word.
+_END, _START = np.uint64(1), np.uint64(2)
 
 
 def discounts(times: dict[int, int]) -> np.ndarray:
@@ -42,438 +34,172 @@ def discounts(times: dict[int, int]) -> np.ndarray:
     return out
 
 
-@dataclass
-class Vocabulary:
-    """Frequent words: sorted hashes, their numbers, and by number the count and probability."""
+def _rotate(x: np.ndarray, bits: int) -> np.ndarray:
+    return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
 
-    hashes: np.ndarray
-    ids: np.ndarray
-    counts: np.ndarray
-    probability: np.ndarray
-    discount: np.ndarray
-    total: int
-    types: int
-    unseen: float
 
-    def rare_probability(self, counts: np.ndarray) -> np.ndarray:
-        """Unigram probability of words with these counts."""
-        kept = counts * self.discount[np.where(counts <= _DISCOUNTED, counts, 0)] / max(1, self.total)
-        return np.where(counts > 0, kept, self.unseen)
-
-    def chance(self, ids: np.ndarray) -> np.ndarray:
-        """Unigram probability of vocabulary words."""
-        return np.where(self.counts[ids] > 0, self.probability[ids], self.unseen)
-
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        """Word numbers; 0 for words outside the vocabulary."""
-        distinct, back = np.unique(hashes, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.hashes, distinct), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == distinct, self.ids[at], 0)[back]
-
-
-def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token hashes with one end per text, each token's text, and where texts start."""
-    tokens, counts = [], []
-    # Word hashes take many times the memory of their text, so few texts are hashed at once.
-    for part in text_slices([batch], max_bytes=1 << 18):
-        words = Words(text_bytes(part), lower=True)
-        tokens.append(np.insert(words.hashes, words.first[1:], _END_HASH))
-        counts.append(words.counts + 1)
-    each = np.concatenate(counts)
-    return np.concatenate(tokens), np.repeat(np.arange(len(each)), each), np.cumsum(each) - each
-
-
-def _pairs(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each token's number behind the number of the word before it."""
-    before = np.concatenate([[0], ids[:-1]])
-    before[starts] = _START
-    return (before.astype(np.uint64) << np.uint64(_ID_BITS)) | ids.astype(np.uint64)
-
-
-def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One hash for two neighbouring words, from theirs."""
-    return mix(before + mix(words))
-
-
-def _hashes_before(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    before = np.concatenate([[_START_HASH], tokens[:-1]])
-    before[starts] = _START_HASH
-    return before
-
-
-def _bucket(pairs: np.ndarray, buckets: int) -> np.ndarray:
-    before = pairs >> np.uint64(_ID_BITS)
-    return (mix(np.where(before < _FREQUENT, pairs, before)) % np.uint64(buckets)).astype(np.int64)
-
-
-def _known(pairs: np.ndarray) -> np.ndarray:
-    """Whether both words are in the vocabulary."""
-    return (pairs >> np.uint64(_ID_BITS) > 0) & (pairs & np.uint64((1 << _ID_BITS) - 1) > 0)
-
-
-def _planes(values: np.ndarray) -> bytes:
-    """First bytes of all values, then all second bytes and so on: small values compress well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-
-
-def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Sorted values as differences."""
-    return _planes(np.diff(values, prepend=np.uint64(0)))
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    return np.cumsum(_from_planes(data, np.uint64), dtype=np.uint64)
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` (hash), ``n``: how often each word, and the end of a text, occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in text_slices(batches):
-            held.append(np.unique(_tokens(batch)[0], return_counts=True))
-            size += len(held[-1][0])
-            if size > 1 << 20:
-                yield table(*_add_up(held))
-                held, size = [], 0
-        if held:
-            yield table(*_add_up(held))
-
-    def table(words: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
-
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _add_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    values, back = np.unique(np.concatenate([v for v, _ in counted]), return_inverse=True)
-    return values, np.bincount(back, np.concatenate([n for _, n in counted]), len(values)).astype(np.int64)
-
-
-def build_vocabulary(words: DataFrame, size: int) -> Vocabulary:
-    """The most frequent words, ``size`` at most and all of equal count or none, with the discounted unigram model over all words."""
-    sums = words.agg(F.sum("n").alias("total"), F.count("*").alias("types")).first()
-    total, types = sums.total or 0, sums.types
-    discount = discounts({r["n"]: r["count"] for r in words.where(f"n <= {_DISCOUNTED + 1}").groupBy("n").count().collect()})
-    above, least = 0, 1
-    for row in words.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
-        above += row["count"]
-        if above > size:
-            least = row["n"] + 1
-            break
-    top = words.where((F.col("word") != int(_END_HASH)) & (F.col("n") >= least)).toArrow()
-    end = words.where(F.col("word") == int(_END_HASH)).first()
-    hashes, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    order = np.lexsort((hashes, -counts))
-    hashes = np.concatenate([[_END_HASH], hashes[order]])
-    counts = np.concatenate([[0, end["n"] if end else 0, 0], counts[order]])
-    ids = np.concatenate([[_END], np.arange(3, len(counts))])
-    order = np.argsort(hashes)
-    vocabulary = Vocabulary(hashes[order], ids[order], counts, np.zeros(len(counts)), discount, total, types, 1.0)
-    taken = sum((1 - discount[r["n"]]) * r["mass"] for r in words.where(f"n <= {_DISCOUNTED}").groupBy("n").agg(F.sum("n").alias("mass")).collect())
-    # As many words are taken to be unseen as were seen; they share what discounting freed.
-    vocabulary.unseen = max(taken, 0.5) / max(1, total) / max(1, types)
-    vocabulary.probability = np.where(counts > 0, vocabulary.rare_probability(counts), 0.0)
-    return vocabulary
+def gram_key(context: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """The same value as Spark's ``xxhash64(context, lower)``, for arrays of 64-bit keys."""
+    p1, p2, p3, p4, p5 = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    out = np.full(len(lower), 42, np.uint64)
+    for part in (context, lower):
+        out = (out + p5 + np.uint64(8)) ^ (_rotate(part * p2, 31) * p1)
+        out = _rotate(out, 27) * p1 + p4
+        out = (out ^ (out >> np.uint64(33))) * p2
+        out = (out ^ (out >> np.uint64(29))) * p3
+        out ^= out >> np.uint64(32)
+    return out
 
 
-def count_pairs(docs: DataFrame, vocabulary, buckets: int) -> DataFrame:
-    """Counts of neighbouring vocabulary words: a row ``bucket, pairs, counts`` for each bucket.
+def _grams(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]], list[np.uint64]]:
+    """N-grams that end at each token: the tokens of each text, ``(key, context, lower)`` by length, and the start's keys.
 
-    Pairs are sorted and packed; tasks add up their own pairs before the shuffle.
+    An n-gram's context is the (n-1)-gram without its last word, its lower one that without
+    its first word, so its key is made of theirs.
     """
+    words = Words(text_bytes(batch), lower=True)
+    tokens = np.insert(words.hashes, words.first[1:], _END)
+    sizes = words.counts + 1
+    first = np.cumsum(sizes) - sizes
+    levels, starts = [(tokens, np.zeros(len(tokens), np.uint64), tokens)], [_START]
+    for _ in range(1, order):
+        lower = levels[-1][0]
+        context = np.concatenate([lower[:1], lower[:-1]])
+        context[first] = starts[-1]
+        levels.append((gram_key(context, lower), context, lower))
+        starts.append(gram_key(np.array([starts[-1]]), np.array([starts[-1]]))[0])
+    return sizes, levels, starts[: order - 1]
+
+
+def count_grams(docs: DataFrame, order: int) -> DataFrame:
+    """``level`` (number of words), ``context``, ``lower``, ``n``: how often each n-gram occurs in the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in text_slices(batches):
-            tokens, _, starts = _tokens(batch)
-            pairs = _pairs(vocabulary.value.number(tokens), starts)
-            held.append(np.unique(pairs[_known(pairs)], return_counts=True))
-            size += len(held[-1][0])
-            if size > 1 << 20:
-                yield table(*_add_up(held))
-                held, size = [], 0
-        if held:
-            yield table(*_add_up(held))
-
-    def table(pairs: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        where, parts = _parts(_bucket(pairs, buckets), buckets)
-        return pa.RecordBatch.from_arrays([pa.array(where, pa.int32()), pa.array([_pack(pairs[p]) for p in parts], pa.binary()), pa.array([_planes(n[p].astype(np.uint32)) for p in parts], pa.binary())], names=["bucket", "pairs", "counts"])
-
-    def add_up(group: pd.DataFrame) -> pd.DataFrame:
-        pairs, n = _add_up([(_unpack(p), _from_planes(c, np.uint32)) for p, c in zip(group["pairs"], group["counts"])])
-        return pd.DataFrame({"bucket": group["bucket"].iloc[:1], "pairs": [_pack(pairs)], "counts": [_planes(n.astype(np.uint32))]})
-
-    schema = "bucket int, pairs binary, counts binary"
-    return docs.select("text").mapInArrow(count, schema).groupBy("bucket").applyInPandas(add_up, schema)
-
-
-def _parts(bucket: np.ndarray, buckets: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Indexes of the values in each bucket that has some, in their order."""
-    order = np.argsort(bucket, kind="stable")
-    sizes = np.bincount(bucket, minlength=buckets)
-    where = np.flatnonzero(sizes)
-    return where, np.split(order, np.cumsum(sizes[where])[:-1])
-
-
-def count_rare_pairs(docs: DataFrame, vocabulary) -> DataFrame:
-    """``before, word`` (hashes), ``n``: counts of neighbouring words, at least one of them rare.
-
-    ``context`` is the number of the first word and ``chance`` the unigram probability of the
-    second; each is 0 where that word is rare.
-    """
+        for batch in text_slices(batches, max_bytes=1 << 20):
+            for level, (keys, context, lower) in enumerate(_grams(batch, order)[1], 1):
+                _, at, n = np.unique(keys, return_index=True, return_counts=True)
+                columns = [np.full(len(at), level, np.int32), context[at].view(np.int64), lower[at].view(np.int64), n]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["level", "context", "lower", "n"])
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = vocabulary.value
-        for batch in text_slices(batches):
-            tokens, _, starts = _tokens(batch)
-            ids = model.number(tokens)
-            pairs = _pairs(ids, starts)
-            rare = np.flatnonzero(~_known(pairs))
-            before = _hashes_before(tokens, starts)[rare]
-            columns = [before.view(np.int64), tokens[rare].view(np.int64), (pairs[rare] >> np.uint64(_ID_BITS)).astype(np.int64), np.where(ids[rare] > 0, model.chance(ids[rare]), 0.0)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "word", "context", "chance"])
+    schema = "level int, context long, lower long, n long"
+    return docs.select("text").mapInArrow(count, schema).groupBy("level", "context", "lower").agg(F.sum("n").alias("n"))
 
-    picked = docs.select("text").mapInArrow(pick, "before long, word long, context long, chance double")
-    return picked.groupBy("before", "word", "context", "chance").agg(F.count("*").alias("n"))
 
-
-def _discounted(n: Column, discount: np.ndarray) -> Column:
+def _discounted(discount: np.ndarray) -> Column:
+    n = F.col("n")
     return n * F.element_at(F.array(*map(F.lit, discount.tolist())), F.when(n <= _DISCOUNTED, n + 1).otherwise(1).cast("int"))
 
 
-def _with_chances(rare: DataFrame, vocabulary: Vocabulary, discount: np.ndarray) -> DataFrame:
-    """Pairs with the unigram probability of every second word, and the discounted count ``kept``.
+def backoff_values(counts: DataFrame, order: int, total: int, types: int) -> tuple[DataFrame, float]:
+    """What each n-gram adds to a text's log10 probability: ``key, value, times, n``; and an unseen word's log10 probability.
 
-    All pairs that a rare word ends are here, so their counts add up to the word's own.
-    """
-    times = F.sum("n").over(Window.partitionBy("word"))
-    chance = _discounted(times, vocabulary.discount) / max(1, vocabulary.total)
-    both = rare.where("chance > 0").unionByName(rare.where("chance = 0").withColumn("chance", chance))
-    return both.withColumn("kept", _discounted(F.col("n"), discount))
+    The probability of a seen n-gram is its discounted share of its context's count. Any other
+    has the context's backoff weight times the probability of the lower n-gram, and so on down
+    to single words. Followed down, this recursion is a sum over the n-grams that end at a
+    token: each seen one adds what it gains over backing off, and each context its weight. A key
+    may have a row of both kinds. ``times`` is its count, ``n`` the count of a single word.
 
-
-def _factor_and_weight(times: Column, kept: Column, lower: Column) -> tuple[Column, Column]:
-    """For a context: the factor of its pairs, and the weight of the unigram model behind it.
-
-    The weight gives the mass that discounting left over to the words not seen behind the
+    A weight gives the mass that discounting left over to the words not seen behind the
     context, so that all probabilities behind it add up to one. A context without discounted
-    pairs gives up one count of its own for them.
-    """
-    factor = 1 / F.when(times - kept < 1e-6 * times, times + 1).otherwise(times)
-    return factor, (1 - kept * factor) / F.greatest(1 - lower, F.lit(1e-12))
-
-
-def backoff_weights(pairs: DataFrame, rare: DataFrame, vocabulary, discount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Factor and weight of each vocabulary word as context, by word number."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = vocabulary.value
-        for batch in batches:
-            for packed, counts in zip(batch.column("pairs"), batch.column("counts")):
-                both, n = _unpack(packed.as_py()), _from_planes(counts.as_py(), np.uint32)
-                before, back = np.unique(both >> np.uint64(_ID_BITS), return_inverse=True)
-                word = both & np.uint64((1 << _ID_BITS) - 1)
-                kept = n * discount[np.where(n <= _DISCOUNTED, n, 0)]
-                sums = [np.bincount(back, x, len(before)) for x in (n, kept, model.probability[word])]
-                yield pa.RecordBatch.from_arrays([pa.array(before.astype(np.int64)), *map(pa.array, sums)], names=["context", "n", "kept", "chance"])
-
-    sums = pairs.mapInArrow(add_up, "context long, n double, kept double, chance double")
-    sums = sums.unionByName(rare.where("context > 0").select("context", F.col("n").cast("double").alias("n"), "kept", "chance"))
-    factor, weight = _factor_and_weight(F.sum("n"), F.sum("kept"), F.sum("chance"))
-    rows = sums.groupBy("context").agg(factor.alias("factor"), weight.alias("weight")).toArrow()
-    out = np.ones((2, len(vocabulary.value.counts)))
-    out[:, rows["context"].to_numpy()] = rows["factor"].to_numpy(), rows["weight"].to_numpy()
-    return out[0], out[1]
-
-
-def _rare_table(rare: DataFrame, backoff, buckets: int) -> DataFrame:
-    """What is stored about rare words and pairs with them: ``bucket, kind, key, n, value``.
-
-    A text's score is a plain sum: each word's unigram probability and its weight as context,
-    and for a seen pair the gain over these two. ``value`` is the log10 of a word's weight or of
-    a pair's gain.
+    n-grams gives up one count of its own for them.
     """
-    context = Window.partitionBy("before")
-    factor, weight = _factor_and_weight(*(F.sum(c).over(context) for c in ("n", "kept", "chance")))
-    gain = F.col("kept") / F.col("chance")
-    alone = rare.where("context = 0").select("before", "word", "context", (gain * factor / weight).alias("gain"), weight.alias("weight"), F.sum("n").over(context).alias("times"), (F.row_number().over(context.orderBy("word")) == 1).alias("first"))
-    known = rare.where("context > 0").select("before", "word", "context", gain.alias("gain"), F.lit(1.0).alias("weight"), F.lit(0).cast("long").alias("times"), F.lit(False).alias("first"))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each pair, and one for the context with its first pair."""
-        by_number = np.divide(*backoff.value)
-        for batch in batches:
-            before, word, context, gain, weight, times, first = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            before = before.view(np.uint64)
-            yield table(_RARE_PAIR, _pair_keys(before, word.view(np.uint64)), np.zeros(len(before), np.int64), gain * by_number[context])
-            yield table(_RARE_WORD, before[first], times[first], weight[first])
-
-    def table(kind: int, keys: np.ndarray, n: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
-        columns = [(mix(keys) % np.uint64(buckets)).astype(np.int32), np.full(len(keys), kind, np.int32), keys.view(np.int64), n, np.log10(value)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "kind", "key", "n", "value"])
-
-    return alone.unionByName(known).mapInArrow(place, "bucket int, kind int, key long, n long, value double")
+    few = counts.where(F.col("n") <= _DISCOUNTED + 1).groupBy("level", "n").agg(F.count("*").alias("types")).collect()
+    discount = [discounts({r["n"]: r["types"] for r in few if r["level"] == level}) for level in range(1, order + 1)]
+    taken = sum((1 - discount[0][r["n"]]) * r["n"] * r["types"] for r in few if r["level"] == 1 and r["n"] <= _DISCOUNTED)
+    # As many words are taken to be unseen as were seen; they share what discounting freed.
+    unseen = max(taken, 0.5) / max(1, total) / max(1, types)
+    words = counts.where("level = 1").select(F.col("lower").alias("key"), "n", (_discounted(discount[0]) / max(1, total)).alias("chance"))
+    values = [words.select("key", F.log10(F.col("chance") / unseen).alias("value"), F.col("n").alias("times"), "n")]
+    shorter = words.select(F.col("key").alias("lower"), "chance")
+    for level in range(2, order + 1):
+        grams = counts.where(F.col("level") == level).join(shorter, "lower").withColumn("kept", _discounted(discount[level - 1]))
+        sums = grams.groupBy("context").agg(F.sum("n").alias("times"), F.sum("kept").alias("kept"), F.sum("chance").alias("chance"))
+        factor = 1 / F.when(F.col("times") - F.col("kept") < 1e-6 * F.col("times"), F.col("times") + 1).otherwise(F.col("times"))
+        weight = (1 - F.col("kept") * F.col("factor")) / F.greatest(1 - F.col("chance"), F.lit(1e-12))
+        contexts = materialize(sums.withColumn("factor", factor).select("context", "times", "factor", weight.alias("weight")), f"contexts-{level}")
+        chance = F.col("kept") * F.col("factor")
+        seen = grams.join(contexts.drop("times"), "context").select(
+            F.xxhash64("context", "lower").alias("key"), "n", chance.alias("chance"), F.log10(chance / F.col("weight") / F.col("chance")).alias("value")
+        )
+        seen = materialize(seen, f"grams-{level}")
+        none = F.lit(0).cast("long").alias("n")
+        values += [contexts.select(F.col("context").alias("key"), F.log10("weight").alias("value"), "times", none), seen.select("key", "value", F.col("n").alias("times"), none)]
+        shorter = seen.select(F.col("key").alias("lower"), "chance")
+    return reduce(DataFrame.unionByName, values), float(np.log10(unseen))
+
+
+def frequent_values(values: DataFrame, counts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted keys, values and word counts of the most frequent n-grams: ``size`` at most, and all of equal count or none."""
+    above, least = 0, 1
+    for row in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        above += row["count"]
+        if above > size:
+            least = row["n"] + 1
+            break
+    top = values.where(F.col("times") >= least).groupBy("key").agg(F.sum("value").alias("value"), F.max("n").alias("n")).toArrow()
+    keys = top["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], top["value"].to_numpy()[order], top["n"].to_numpy()[order]
 
 
-def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = 1 << 20, bucket_bytes: int = 1 << 22) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, order: int = 3, frequent: int = 1 << 20) -> DataFrame:
     """Log10 probability of each whole text of ``docs (doc_id, text)``; one row per row of ``docs``.
 
-    The model learns from the rows where ``training`` holds. Tokens are words in lower case
-    (A-Z), parted by blanks, and one end for each text; a null text is empty. Returns
-    ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``train_tokens``, ``base_score`` (unigrams with one added to each count) and ``score``.
-
-    ``score`` uses pairs of words: a seen pair has its Good-Turing discounted share of its
-    first word's count, any other the first word's backoff weight times the second word's
-    unigram probability. All pairs count. The ``vocabulary_size`` most frequent words are
-    broadcast, and pairs of them are packed by word number; rarer words and pairs with them are
-    kept by hash. The size changes the speed, not the scores.
-
-    Pair counts lie in one table, parted into buckets by first word (by both words for the
-    most frequent ones). Texts send their pairs to those buckets, once for each text, packed
-    with about ``bucket_bytes`` of text per bucket, and get back sums. Rare words and their
-    pairs are looked up in the same way, in buckets by hash.
-    """
-    context = docs.sparkSession.sparkContext
-    docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
-    learned = docs.where("training")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, size // bucket_bytes)
-    words = materialize(count_words(learned), "word-counts")
-    vocabulary = build_vocabulary(words, vocabulary_size)
-    shared = context.broadcast(vocabulary)
-    pairs = materialize(count_pairs(learned, shared, buckets), "pair-counts")
-    rare = materialize(count_rare_pairs(learned, shared), "rare-pair-counts")
-    discount = discounts(_count_of_counts(pairs, rare))
-    rare = materialize(_with_chances(rare, vocabulary, discount), "rare-pair-chances")
-    factor, weight = backoff_weights(pairs, rare, shared, discount)
-    backoff = context.broadcast((factor, weight))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each slice of texts: a row about the texts (bucket of its own) and one for each bucket asked."""
-        model, (_, weight) = shared.value, backoff.value
-        for i, batch in enumerate(text_slices(batches)):
-            slice_id = (TaskContext.get().partitionId() << 32) + i
-            tokens, text, starts = _tokens(batch)
-            ids = model.number(tokens)
-            both = _pairs(ids, starts)
-            known = ids > 0
-            n = batch.num_rows
-            base = np.bincount(text[known], np.log10((model.counts[ids[known]] + 1) / (model.total + model.types + 1)), n)
-            asked = _known(both)
-            # Of a pair with a rare word, the part that the other word brings is known here.
-            mixed = np.flatnonzero(~asked)
-            part = weight[both[mixed] >> np.uint64(_ID_BITS)] * np.where(known[mixed], model.chance(ids[mixed]), 1.0)
-            score = np.bincount(text[mixed], np.log10(part), n)
-            about = pa.table({"doc_id": batch.column("doc_id"), "training": batch.column("training"), "n_tokens": np.bincount(text, minlength=n), "n_known": np.bincount(text[model.counts[ids] > 0], minlength=n), "base": base, "score": score})
-            rows = [(int(mix(np.array([slice_id], np.uint64))[0] % np.uint64(buckets)), _ABOUT, _to_bytes(about), b"")]
-            rows += packed(_PAIR, both[asked], text[asked], _bucket(both[asked], buckets))
-            for kind, keys, owner in ((_RARE_WORD, tokens[~known], text[~known]), (_RARE_PAIR, _pair_keys(_hashes_before(tokens, starts)[mixed], tokens[mixed]), text[mixed])):
-                rows += packed(kind, keys, owner, (mix(keys) % np.uint64(buckets)).astype(np.int64))
-            columns = list(zip(*rows))
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array([slice_id] * len(rows), pa.int64()), pa.array(columns[1], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[2:])], names=["bucket", "slice", "kind", "keys", "owners"])
-
-    def packed(kind: int, keys: np.ndarray, text: np.ndarray, bucket: np.ndarray) -> list[tuple]:
-        order = np.argsort(keys, kind="stable")
-        keys, text, bucket = keys[order], text[order].astype(np.uint32), bucket[order]
-        where, parts = _parts(bucket, buckets)
-        return [(int(b), kind, _pack(keys[p]), _planes(text[p])) for b, p in zip(where, parts)]
-
-    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        """Sums of log probabilities for the texts of each slice that asks this bucket."""
-        model, (factor, weight) = shared.value, backoff.value
-        counted = stored.filter(pc.is_valid(stored["pairs"])).to_pylist()
-        pair = _unpack(counted[0]["pairs"]) if counted else np.zeros(0, np.uint64)
-        n_pair = _from_planes(counted[0]["counts"], np.uint32) if counted else np.zeros(0, np.uint32)
-        kinds, hashes, times, values = (stored[c].to_numpy() for c in ("kind", "key", "n", "value"))
-        order = np.argsort(hashes.view(np.uint64))
-        rare = {kind: order[kinds[order] == kind] for kind in (_RARE_WORD, _RARE_PAIR)}
-        rare = {kind: (hashes[at].view(np.uint64), times[at], values[at]) for kind, at in rare.items()}
-        out, slices, owners, found = [], [], [], []
-        for row in (row for batch in asked.to_batches(max_chunksize=16) for row in batch.to_pylist()):
-            if row["kind"] == _ABOUT:
-                out.append((row["slice"], row["keys"], None, None))
-                continue
-            texts, owner = np.unique(_from_planes(row["owners"], np.uint32), return_inverse=True)
-            keys, sums = _unpack(row["keys"]), np.zeros((3, len(texts)))
-            if row["kind"] == _PAIR:
-                n = _look_up(keys, pair, n_pair).astype(np.int64)
-                before, after = (keys >> np.uint64(_ID_BITS)).astype(np.int64), (keys & np.uint64((1 << _ID_BITS) - 1)).astype(np.int64)
-                seen = n * discount[np.where(n <= _DISCOUNTED, n, 0)] * factor[before]
-                sums[2] = np.bincount(owner, np.log10(np.where(n > 0, seen, weight[before] * model.chance(after))), len(texts))
-            else:
-                known, n_known, value = rare[row["kind"]]
-                chance = _look_up(keys, known, value)
-                if row["kind"] == _RARE_WORD:
-                    n = _look_up(keys, known, n_known).astype(np.int64)
-                    chance = chance + np.log10(model.rare_probability(n))
-                    sums[:2] = [np.bincount(owner, x, len(texts)) for x in (n > 0, np.log10((n + 1) / (model.total + model.types + 1)))]
-                sums[2] = np.bincount(owner, chance, len(texts))
-            slices.append(np.full(len(texts), row["slice"]))
-            owners.append(texts)
-            found.append(sums)
-        if found:
-            # One answer for each slice, with the texts that asked here only.
-            slice_id, owner, sums = np.concatenate(slices), np.concatenate(owners), np.concatenate(found, axis=1)
-            order = np.lexsort((owner, slice_id))
-            slice_id, owner, sums = slice_id[order], owner[order], sums[:, order]
-            new_slice = np.diff(slice_id, prepend=-1) != 0
-            at = np.flatnonzero(new_slice | (np.diff(owner.astype(np.int64), prepend=-1) != 0))
-            slice_id, owner, sums = slice_id[at], owner[at], np.add.reduceat(sums, at, axis=1)
-            first = np.flatnonzero(np.diff(slice_id, prepend=-1))
-            out += [(int(slice_id[a]), None, _planes(owner[a:b]), sums[:, a:b].tobytes()) for a, b in zip(first, [*first[1:], len(slice_id)])]
-        columns = zip(*out) if out else ((), (), (), ())
-        return pa.table([pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.binary(), pa.binary(), pa.binary()))], names=["slice", "about", "owners", "sums"])
-
-    def finish(group: pd.DataFrame) -> pd.DataFrame:
-        about = pa.ipc.open_stream(group["about"].dropna().iloc[0]).read_pandas()
-        total = np.zeros((3, len(about)))
-        for owners, sums in group[["owners", "sums"]].dropna().itertuples(index=False):
-            total[:, _from_planes(owners, np.uint32)] += np.frombuffer(sums).reshape(3, -1)
-        known, base, score = total
-        about["n_known"] += known.astype(np.int64)
-        about["base_score"], about["score"] = about["base"] + base, about["score"] + score
-        about["train_tokens"] = shared.value.total
-        return about[["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"]]
-
-    asked = docs.mapInArrow(send, "bucket int, slice long, kind int, keys binary, owners binary")
-    filled = pairs.select("*", *(F.lit(0).cast(kind).alias(name) for name, kind in (("kind", "int"), ("key", "long"), ("n", "long"), ("value", "double"))))
-    stored = filled.unionByName(_rare_table(rare, backoff, buckets), allowMissingColumns=True)
-    answers = asked.groupBy("bucket").cogroup(stored.groupBy("bucket")).applyInArrow(answer, "slice long, about binary, owners binary, sums binary")
-    schema = docs.select("doc_id", "training").schema.add("n_tokens", "long").add("n_known", "long").add("train_tokens", "long").add("base_score", "double").add("score", "double")
-    return answers.groupBy("slice").applyInPandas(finish, schema)
-
-
-def _look_up(keys: np.ndarray, stored: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Stored counts or values of the keys, 0 where there is none."""
-    if not len(stored):
-        return np.zeros(len(keys))
-    at = np.minimum(np.searchsorted(stored, keys), len(stored) - 1)
-    return np.where(stored[at] == keys, values[at], 0)
-
-
-def _count_of_counts(pairs: DataFrame, rare: DataFrame) -> dict[int, int]:
-    """How many pairs have each of the smallest counts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for counts in batch.column("counts"):
-                times = np.bincount(np.minimum(_from_planes(counts.as_py(), np.uint32), _DISCOUNTED + 2), minlength=_DISCOUNTED + 3)[: _DISCOUNTED + 2]
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(times))), pa.array(times)], names=["n", "types"])
+    The model learns from the rows where ``training`` holds (null: does not). Tokens are words
+    in lower case (A-Z), parted by blanks, and one end for each text; a null text is empty.
+    Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in training),
+    ``train_tokens``, ``base_score`` (single words with one added to each count) and ``score``,
+    by n-grams of up to ``order`` words (:func:`backoff_values`). All n-grams count.
 
-    few = rare.where(F.col("n") <= _DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("types"))
-    rows = pairs.select("counts").mapInArrow(count, "n long, types long").unionByName(few).groupBy("n").agg(F.sum("types").alias("types"))
-    return {r["n"]: r["types"] for r in rows.collect()}
-
-
-def _to_bytes(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+    Texts look up their n-grams by a join. The ``frequent`` most frequent ones are broadcast
+    (24 bytes each) and never shuffled, so no key of the join is a hot one; the number changes
+    the speed, not the scores. Rows of equal text are summed together and share the result.
+    """
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    docs = docs.withColumn("owner", F.xxhash64("text"))
+    counts = materialize(count_grams(docs.where("training"), order), "gram-counts")
+    sums = counts.where("level = 1").agg(F.sum("n").alias("total"), F.count("*").alias("types")).first()
+    total, types = sums["total"] or 0, sums["types"]
+    values, unseen = backoff_values(counts, order, total, types)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_values(values, counts, frequent))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each n-gram to be looked up, and one for each text with the sums over the frequent ones."""
+        stored, value, n = shared.value
+        for batch in text_slices(batches, max_bytes=1 << 20):
+            sizes, levels, starts = _grams(batch, order)
+            owners = batch.column("owner").to_numpy()
+            texts = np.arange(len(sizes))
+            asked = [(keys, np.repeat(texts, sizes)) for keys, _, _ in levels] + [(np.full(len(sizes), start), texts) for start in starts]
+            found = np.zeros((3, len(sizes)))
+            for keys, text in asked:
+                at = np.minimum(np.searchsorted(stored, keys), max(0, len(stored) - 1))
+                known = stored[at] == keys if len(stored) else np.zeros(len(keys), bool)
+                at, text_known = at[known], text[known]
+                found += [np.bincount(text_known, x, len(sizes)) for x in (value[at], n[at] > 0, np.log10(n[at] + 1))]
+                yield table(keys[~known].view(np.int64), owners[text[~known]], np.zeros((3, (~known).sum())), 0)
+            # A text's own key is no n-gram's, so these rows are spread evenly and find nothing more.
+            yield table(owners, owners, found, sizes)
+
+    def table(keys: np.ndarray, owners: np.ndarray, sums: np.ndarray, sizes: np.ndarray | int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, owners, *sums, np.zeros(len(keys), np.int64) + sizes)], names=["key", "owner", "sum", "known", "base", "tokens"])
+
+    asked = docs.select("text", "owner").mapInArrow(ask, "key long, owner long, sum double, known double, base double, tokens long")
+    rare = values.select("key", "value", "n")
+    found = asked.join(rare, "key", "left").groupBy("owner").agg(
+        F.sum(F.col("sum") + F.coalesce("value", F.lit(0.0))).alias("score"),
+        F.sum(F.col("known") + F.when(F.col("n") > 0, 1).otherwise(0)).alias("known"),
+        F.sum(F.col("base") + F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("base"),
+        F.sum("tokens").alias("tokens"),
+        F.count_if(F.col("tokens") > 0).alias("copies"),
+    )
+    n_tokens = F.col("tokens") / F.col("copies")
+    return docs.drop("text").join(found, "owner").select(
+        "doc_id",
+        "training",
+        n_tokens.cast("long").alias("n_tokens"),
+        F.round(F.col("known") / F.col("copies")).cast("long").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") / F.col("copies") - n_tokens * float(np.log10(total + types + 1))).alias("base_score"),
+        (F.col("score") / F.col("copies") + n_tokens * unseen).alias("score"),
+    )

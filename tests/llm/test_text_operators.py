@@ -3,12 +3,13 @@
 import math
 from collections import Counter
 
+import numpy as np
 from llm_plain import BLANK_WORDS, components, lower
 from pyspark.sql import functions as F
 
 from mixspark.llm.decontaminate import drop_leaked, find_leaks
 from mixspark.llm.jaccard_join import keep_one_of_each, link_documents
-from mixspark.llm.katz import discounts, score_texts
+from mixspark.llm.katz import discounts, gram_key, score_texts
 from mixspark.llm.language_id import label_languages, train_language_model, training_sample
 from mixspark.llm.license_scan import scan_licenses
 from mixspark.llm.mixing import flattened_weights, mix_sources, source_sizes
@@ -59,7 +60,7 @@ def test_different_texts_with_the_same_or_no_id_are_kept(spark):
 
 
 def test_model_scores(docs, no_docs):
-    got = score_texts(docs, F.col("doc_id") % 4 != 1, vocabulary_size=30, bucket_bytes=20_000).collect()
+    got = score_texts(docs, F.col("doc_id") % 4 != 1, frequent=30).collect()
     data = [(r.doc_id, [*BLANK_WORDS.findall(lower(r.text)), "\n"]) for r in docs.collect()]
     counts = Counter(w for doc_id, t in data if doc_id is not None and doc_id % 4 != 1 for w in t)
     total, types = sum(counts.values()), len(counts)
@@ -67,31 +68,51 @@ def test_model_scores(docs, no_docs):
     assert sorted((repr(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 4)) for r in got) == want
     assert {r.train_tokens for r in got} == {total}
     assert all(math.isfinite(r.score) and r.score < 0 for r in got)
-    # Rare words are kept apart from frequent ones, which must not change any score.
+    # Frequent n-grams are looked up in another way than rare ones, which must not change any score.
     whole = score_texts(docs, F.col("doc_id") % 4 != 1).collect()
-    plain = _katz_scores([t for doc_id, t in data if doc_id is not None and doc_id % 4 != 1], [t for _, t in data])
-    for scored in (got, whole):
+    learned = [t for doc_id, t in data if doc_id is not None and doc_id % 4 != 1]
+    pairs = score_texts(docs, F.col("doc_id") % 4 != 1, order=2).collect()
+    for order, scored in ((3, got), (3, whole), (2, pairs)):
+        plain = _katz_scores(learned, [t for _, t in data], order)
         assert sorted((repr(r.doc_id), round(r.score, 4)) for r in scored) == sorted((repr(d), round(x, 4)) for (d, _), x in zip(data, plain))
     assert score_texts(no_docs, F.lit(True)).count() == 0
     assert score_texts(docs, F.lit(False)).count() == len(data)
 
 
-def _katz_scores(train, ask):
-    """The pair model word by word, straight from its definition."""
-    words, pairs = Counter(w for t in train for w in t), Counter(p for t in train for p in zip([None, *t], t))
-    kept = [{k: n * (d[n] if n <= 5 else 1) for k, n in c.items()} for c in (words, pairs) for d in [discounts(Counter(c.values()))]]
-    total, before = sum(words.values()), Counter()
-    for (a, _), n in pairs.items():
-        before[a] += n
-    unseen = max(total - sum(kept[0].values()), 0.5) / total / len(words)
-    one = lambda w: kept[0][w] / total if w in words else unseen
-    held, lower = Counter(), Counter()
-    for (a, b), n in kept[1].items():
-        held[a] += n
-        lower[a] += one(b)
-    size = {a: n + (n - held[a] < 1e-6 * n) for a, n in before.items()}
-    chance = lambda a, b: kept[1][a, b] / size[a] if (a, b) in pairs else one(b) * ((1 - held[a] / size[a]) / max(1 - lower[a], 1e-12) if a in size else 1)
-    return [sum(math.log10(chance(a, b)) for a, b in zip([None, *t], t)) for t in ask]
+def _katz_scores(train, ask, order):
+    """The model word by word and recursively, straight from its definition."""
+    grams = lambda t, k: zip(*([None] * (k - 1 - i) + t for i in range(k)))
+    counts = [Counter(g for t in train for g in grams(t, k)) for k in range(1, order + 1)]
+    kept = [{g: n * (d[n] if n <= 5 else 1) for g, n in c.items()} for c in counts for d in [discounts(Counter(c.values()))]]
+    total = sum(counts[0].values())
+    unseen = max(total - sum(kept[0].values()), 0.5) / total / len(counts[0])
+    size, held, lower = Counter(), Counter(), Counter()
+
+    def chance(g):
+        k = len(g)
+        if k == 1:
+            return kept[0][g] / total if g in counts[0] else unseen
+        context = g[:-1]
+        if context not in size:
+            return chance(g[1:])
+        n = size[context] + (size[context] - held[context] < 1e-6 * size[context])
+        return kept[k - 1][g] / n if g in counts[k - 1] else chance(g[1:]) * (1 - held[context] / n) / max(1 - lower[context], 1e-12)
+
+    for k in range(2, order + 1):
+        sums = Counter()
+        for g in counts[k - 1]:
+            sums[g[:-1]] += chance(g[1:])
+        for g, n in counts[k - 1].items():
+            size[g[:-1]] += n
+            held[g[:-1]] += kept[k - 1][g]
+        lower.update(sums)
+    return [sum(math.log10(chance(g)) for g in grams(t, order)) for t in ask]
+
+
+def test_gram_keys_equal_those_of_spark(spark):
+    left, right = np.array([0, 1, -5, 2**62], np.int64), np.array([7, -1, 0, 3], np.int64)
+    df = spark.createDataFrame(list(zip(left.tolist(), right.tolist())), "a long, b long").select(F.xxhash64("a", "b").alias("k"))
+    assert [r.k for r in df.collect()] == gram_key(left.view(np.uint64), right.view(np.uint64)).view(np.int64).tolist()
 
 
 def test_model_probabilities_add_up(spark):
