@@ -121,10 +121,12 @@ def backoff_values(counts: DataFrame, order: int, total: int, types: int) -> tup
         seen = grams.join(contexts.drop("times"), "context").select(
             F.xxhash64("context", "lower").alias("key"), "n", chance.alias("chance"), F.log10(chance / F.col("weight") / F.col("chance")).alias("value")
         )
-        seen = materialize(seen, f"grams-{level}")
+        # Only the next level asks for probabilities.
+        seen = materialize(seen if level < order else seen.drop("chance"), f"grams-{level}")
         none = F.lit(0).cast("long").alias("n")
         values += [contexts.select(F.col("context").alias("key"), F.log10("weight").alias("value"), "times", none), seen.select("key", "value", F.col("n").alias("times"), none)]
-        shorter = seen.select(F.col("key").alias("lower"), "chance")
+        if level < order:
+            shorter = seen.select(F.col("key").alias("lower"), "chance")
     return reduce(DataFrame.unionByName, values), float(np.log10(unseen))
 
 
