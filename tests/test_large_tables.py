@@ -40,3 +40,12 @@ def test_latest_files_hash_the_rows_before_any_sort(spark):
     latest = latest_files(_weeks(spark))
     assert re.findall(r"\w+Aggregate", _plan(latest))[-1] == "HashAggregate"
     assert {tuple(r) for r in latest.collect()} == {("a", "file_1.csv"), ("b", "file_1.csv")}
+
+
+
+def test_saved_models_have_one_file_for_each_run(spark, tmp_path):
+    draws = spark.range(400).selectExpr(
+        "if(id % 2 = 0, 'a', 'b') run_id", "'s' series_id", "'posterior' distribution", "0 chain", "int(id) draw", "'mu' parameter", "string(null) name", "double(id) value"
+    ).repartition(8)
+    save_models(draws, str(tmp_path), ColumnRoles(), spark.createDataFrame([("a", "k", "v")], "run_id string, key string, value string"))
+    assert [len([f for f in os.listdir(tmp_path / "draws" / f"run_id={r}") if f.endswith(".parquet")]) for r in "ab"] == [1, 1]
