@@ -49,3 +49,13 @@ def test_saved_models_have_one_file_for_each_run(spark, tmp_path):
     ).repartition(8)
     save_models(draws, str(tmp_path), ColumnRoles(), spark.createDataFrame([("a", "k", "v")], "run_id string, key string, value string"))
     assert [len([f for f in os.listdir(tmp_path / "draws" / f"run_id={r}") if f.endswith(".parquet")]) for r in "ab"] == [1, 1]
+
+
+
+def test_prepared_sets_are_written_once(spark, tmp_path):
+    _weeks(spark).write.parquet(str(tmp_path / "model_input.parquet"))
+    weights = [("default", c.lower(), 1.0) for c in INPUT_COLUMNS[1:21]]
+    spark.createDataFrame(weights, "config_id string, channel string, weight double").write.parquet(str(tmp_path / "channel_weights.parquet"))
+    back = split_csv_roundtrip(spark, str(tmp_path))
+    assert back.count() == 120
+    assert all("/processed_data/" in f for f in back.inputFiles())
