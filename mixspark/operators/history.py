@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixspark.columns import INPUT_SCHEMA, VALUE_COLUMNS
+from mixspark.operators.snapshot import latest_files
 
 
 def merge_history(model_input: DataFrame) -> DataFrame:
@@ -34,12 +35,14 @@ def find_scale_errors(model_input: DataFrame, columns: list[str], most: float =
     typical value and whether the file is the one that the next fit reads (``in_latest``).
     """
     rows = model_input.dropDuplicates()
-    values = F.array(*[F.struct(F.lit(c.lower()).alias("column_name"), F.col(c).cast("decimal(38,2)").alias("value")) for c in columns])
-    long = rows.select(F.col("SERIES_ID").alias("series_id"), F.col("SOURCE_FILE").alias("source_file"), F.col("WEEK_START").alias("week_start"), F.inline(values)).where("value > 0")
-    typical = long.groupBy("series_id", "column_name").agg(F.median(F.col("value").cast("double")).alias("typical"))
-    latest = model_input.groupBy(F.col("SERIES_ID").alias("series_id")).agg(F.max("SOURCE_FILE").alias("latest_file"))
-    ratio = F.col("value").cast("double") / F.col("typical")
-    judged = long.join(typical, ["series_id", "column_name"]).withColumn("ratio", ratio)
-    far = judged.where((F.col("value").cast("double") > most * F.col("typical")) | (F.col("value").cast("double") * most < F.col("typical"))).distinct()
+    exact = {c: F.col(c).cast("decimal(38,2)") for c in columns}
+    # Rows meet the typical values of their series whole; only values far from them get rows of their own.
+    typical = rows.groupBy("SERIES_ID").agg(F.array(*[F.median(F.when(v > 0, v).cast("double")) for v in exact.values()]).alias("typical"))
+    cells = F.array(*[F.struct(F.lit(c.lower()).alias("column_name"), v.alias("value"), F.col("typical")[i].alias("typical")) for i, (c, v) in enumerate(exact.items())])
+    value = lambda cell: cell["value"].cast("double")
+    far = F.filter(cells, lambda cell: (cell["value"] > 0) & ((value(cell) > most * cell["typical"]) | (value(cell) * most < cell["typical"])))
+    found = rows.join(typical, "SERIES_ID").select(F.col("SERIES_ID").alias("series_id"), F.col("SOURCE_FILE").alias("source_file"), F.col("WEEK_START").alias("week_start"), F.inline(far)).distinct()
+    latest = latest_files(model_input).select(F.col("SERIES_ID").alias("series_id"), F.col("SOURCE_FILE").alias("latest_file"))
     in_latest = F.coalesce(F.col("source_file") == F.col("latest_file"), F.lit(False))
-    return far.join(latest, "series_id").select("series_id", "source_file", "week_start", "column_name", "value", "typical", "ratio", in_latest.alias("in_latest"))
+    ratio = F.col("value").cast("double") / F.col("typical")
+    return found.join(latest, "series_id", "left").select("series_id", "source_file", "week_start", "column_name", "value", "typical", ratio.alias("ratio"), in_latest.alias("in_latest"))

@@ -59,3 +59,10 @@ def test_prepared_sets_are_written_once(spark, tmp_path):
     back = split_csv_roundtrip(spark, str(tmp_path))
     assert back.count() == 120
     assert all("/processed_data/" in f for f in back.inputFiles())
+
+
+
+def test_scale_errors_unpivot_only_values_that_are_far_off(spark):
+    found = find_scale_errors(_weeks(spark), ["ASA_APP", "ORDERS"], most=2.0)
+    assert not re.search(r"hashpartitioning\(series_id#\d+, column_name#\d+, ", _plan(found))
+    assert {(r.column_name, int(r.value)) for r in found.collect()} == {("asa_app", 1), ("orders", 1)}
