@@ -66,3 +66,11 @@ def test_scale_errors_unpivot_only_values_that_are_far_off(spark):
     found = find_scale_errors(_weeks(spark), ["ASA_APP", "ORDERS"], most=2.0)
     assert not re.search(r"hashpartitioning\(series_id#\d+, column_name#\d+, ", _plan(found))
     assert {(r.column_name, int(r.value)) for r in found.collect()} == {("asa_app", 1), ("orders", 1)}
+
+
+
+def test_only_failed_rows_are_looked_up_among_all_rows(spark):
+    rows = _weeks(spark)
+    judged = quarantine_bad_rows(rows.union(rows.where("SERIES_ID = 'a'")))
+    assert re.search(r"isnotnull\(CASE WHEN isnull\(_judged", _plan(judged))
+    assert {(r.reason, r["count"]) for r in judged.groupBy("reason").count().collect()} == {(None, 120), ("duplicate_row", 60)}
