@@ -35,14 +35,12 @@ def test_model_weeks_are_never_unpivoted(spark):
     assert first.exposure[0] == 2.0 and abs(first.scaled[0] - 2 / 3) < 1e-12
 
 
-
 def test_latest_files_hash_the_rows_before_any_sort(spark):
     latest = latest_files(_weeks(spark))
     assert re.findall(r"\w+Aggregate", _plan(latest))[-1] == "HashAggregate"
     assert {tuple(r) for r in latest.collect()} == {("a", "file_1.csv"), ("b", "file_1.csv")}
 
 
-
 def test_saved_models_have_one_file_for_each_run(spark, tmp_path):
     draws = spark.range(400).selectExpr(
         "if(id % 2 = 0, 'a', 'b') run_id", "'s' series_id", "'posterior' distribution", "0 chain", "int(id) draw", "'mu' parameter", "string(null) name", "double(id) value"
@@ -51,7 +49,6 @@ def test_saved_models_have_one_file_for_each_run(spark, tmp_path):
     assert [len([f for f in os.listdir(tmp_path / "draws" / f"run_id={r}") if f.endswith(".parquet")]) for r in "ab"] == [1, 1]
 
 
-
 def test_prepared_sets_are_written_once(spark, tmp_path):
     _weeks(spark).write.parquet(str(tmp_path / "model_input.parquet"))
     weights = [("default", c.lower(), 1.0) for c in INPUT_COLUMNS[1:21]]
@@ -61,16 +58,14 @@ def test_prepared_sets_are_written_once(spark, tmp_path):
     assert all("/processed_data/" in f for f in back.inputFiles())
 
 
-
 def test_scale_errors_unpivot_only_values_that_are_far_off(spark):
     found = find_scale_errors(_weeks(spark), ["ASA_APP", "ORDERS"], most=2.0)
     assert not re.search(r"hashpartitioning\(series_id#\d+, column_name#\d+, ", _plan(found))
     assert {(r.column_name, int(r.value)) for r in found.collect()} == {("asa_app", 1), ("orders", 1)}
 
 
-
 def test_only_failed_rows_are_looked_up_among_all_rows(spark):
     rows = _weeks(spark)
     judged = quarantine_bad_rows(rows.union(rows.where("SERIES_ID = 'a'")))
-    assert re.search(r"isnotnull\(CASE WHEN isnull\(_judged", _plan(judged))
+    assert re.search(r"Filter CASE WHEN isnull\(_judged#\d+\) THEN true ELSE isnotnull\(late_reason", _plan(judged))
     assert {(r.reason, r["count"]) for r in judged.groupBy("reason").count().collect()} == {(None, 120), ("duplicate_row", 60)}
