@@ -6,10 +6,11 @@ import re
 from decimal import Decimal
 
 from mixspark.columns import INPUT_COLUMNS, INPUT_SCHEMA, ColumnRoles
+from mixspark.operators import frame
 from mixspark.operators.history import find_scale_errors
 from mixspark.operators.model import model_context
 from mixspark.operators.quality import quarantine_bad_rows
-from mixspark.operators.snapshot import latest_files
+from mixspark.operators.snapshot import latest_files, latest_snapshot
 from mixspark.plans.io_jobs import split_csv_roundtrip
 from mixspark.sources.files import save_models
 
@@ -41,6 +42,20 @@ def test_latest_files_hash_the_rows_before_any_sort(spark):
     assert {tuple(r) for r in latest.collect()} == {("a", "file_1.csv"), ("b", "file_1.csv")}
 
 
+def test_rows_of_latest_files_are_not_sorted(spark):
+    latest = latest_snapshot(_weeks(spark))
+    assert "ShuffledHashJoin" in _plan(latest) and "SortMergeJoin" not in _plan(latest)
+    assert latest.count() == 120
+
+
+def test_more_rows_take_more_tasks_to_drop_repeated_ones(spark, monkeypatch):
+    rows = _weeks(spark)
+    monkeypatch.setattr(frame, "TASK_ROWS", 5)
+    once = frame.frame_rows(rows.union(rows))
+    assert once.rdd.getNumPartitions() == 48
+    assert once.count() == 120
+
+
 def test_saved_models_have_one_file_for_each_run(spark, tmp_path):
     draws = spark.range(400).selectExpr(
         "if(id % 2 = 0, 'a', 'b') run_id", "'s' series_id", "'posterior' distribution", "0 chain", "int(id) draw", "'mu' parameter", "string(null) name", "double(id) value"
