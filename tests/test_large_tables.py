@@ -6,7 +6,7 @@ import re
 from decimal import Decimal
 
 from mixspark.columns import INPUT_COLUMNS, INPUT_SCHEMA, ColumnRoles
-from mixspark.operators import frame
+from mixspark.operators import frame, snapshot
 from mixspark.operators.history import find_scale_errors
 from mixspark.operators.model import model_context
 from mixspark.operators.quality import quarantine_bad_rows
@@ -42,12 +42,20 @@ def test_latest_files_hash_the_rows_before_any_sort(spark):
     assert {tuple(r) for r in latest.collect()} == {("a", "file_1.csv"), ("b", "file_1.csv")}
 
 
-def test_rows_of_latest_files_are_not_sorted(spark):
+def test_rows_of_latest_files_are_not_sorted(spark, monkeypatch):
+    monkeypatch.setattr(snapshot, "BROADCAST_SERIES", 1)
     latest = latest_snapshot(_weeks(spark))
     assert "ShuffledHashJoin" in _plan(latest) and "SortMergeJoin" not in _plan(latest)
     assert latest.count() == 120
 
 
+def test_superseded_rows_are_dropped_before_any_shuffle(spark, tmp_path):
+    _weeks(spark).write.parquet(str(tmp_path / "weeks"))
+    latest = latest_snapshot(spark.read.parquet(str(tmp_path / "weeks")))
+    assert "Exchange hashpartitioning" not in _plan(latest)
+    assert latest.count() == 120
+
+
 def test_more_rows_take_more_tasks_to_drop_repeated_ones(spark, monkeypatch):
     rows = _weeks(spark)
     monkeypatch.setattr(frame, "TASK_ROWS", 5)
