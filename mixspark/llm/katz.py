@@ -1,22 +1,30 @@
-"""Score texts with a Katz backoff model of word n-grams, counted, normalised and looked up by joins."""
+"""Score texts with a Katz backoff model of word n-grams, without any table of n-grams.
+
+Each token is dealt out by the word before it and takes along the words that lead up to it. All
+n-grams that share a context then meet in one task, which counts them, works out their
+probabilities and sums these by text. The tokens are dealt out twice, as discounts depend on all counts.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixspark.llm.words import Words, text_bytes, text_slices
+from mixspark.llm.words import Words, mix, text_bytes, text_slices
 from mixspark.session import materialize
 
 #: Counts up to this one are discounted.
 _DISCOUNTED = 5
 #: Keys of the end of a text and of the place before its first word.
 _END, _START = np.uint64(1), np.uint64(2)
+#: Tokens that one task works on, about.
+_TASK_TOKENS = 1 << 21
 
 
 def discounts(times: dict[int, int]) -> np.ndarray:
@@ -34,6 +42,15 @@ def discounts(times: dict[int, int]) -> np.ndarray:
     return out
 
 
+def _discounted(n: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    return n * discount[np.where(n <= _DISCOUNTED, n, 0).astype(np.int64)]
+
+
+def _discounted_column(discount: np.ndarray) -> Column:
+    n = F.col("n")
+    return n * F.element_at(F.array(*map(F.lit, discount.tolist())), F.when(n <= _DISCOUNTED, n + 1).otherwise(1).cast("int"))
+
+
 def _rotate(x: np.ndarray, bits: int) -> np.ndarray:
     return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
 
@@ -51,97 +68,205 @@ def gram_key(context: np.ndarray, lower: np.ndarray) -> np.ndarray:
     return out
 
 
-def _grams(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]], list[np.uint64]]:
-    """N-grams that end at each token: the tokens of each text, ``(key, context, lower)`` by length, and the start's keys.
-
-    An n-gram's context is the (n-1)-gram without its last word, its lower one that without
-    its first word, so its key is made of theirs.
-    """
+def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all tokens of the texts, and how many each text has."""
     words = Words(text_bytes(batch), lower=True)
-    tokens = np.insert(words.hashes, words.first[1:], _END)
-    sizes = words.counts + 1
-    first = np.cumsum(sizes) - sizes
-    levels, starts = [(tokens, np.zeros(len(tokens), np.uint64), tokens)], [_START]
-    for _ in range(1, order):
-        lower = levels[-1][0]
-        context = np.concatenate([lower[:1], lower[:-1]])
-        context[first] = starts[-1]
-        levels.append((gram_key(context, lower), context, lower))
-        starts.append(gram_key(np.array([starts[-1]]), np.array([starts[-1]]))[0])
-    return sizes, levels, starts[: order - 1]
-
-
-def count_grams(docs: DataFrame, order: int) -> DataFrame:
-    """``level`` (number of words), ``context``, ``lower``, ``n``: how often each n-gram occurs in the texts."""
+    return np.insert(words.hashes, words.first[1:], _END), words.counts + 1
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=1 << 20):
-            for level, (keys, context, lower) in enumerate(_grams(batch, order)[1], 1):
-                _, at, n = np.unique(keys, return_index=True, return_counts=True)
-                columns = [np.full(len(at), level, np.int32), context[at].view(np.int64), lower[at].view(np.int64), n]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["level", "context", "lower", "n"])
 
-    schema = "level int, context long, lower long, n long"
-    return docs.select("text").mapInArrow(count, schema).groupBy("level", "context", "lower").agg(F.sum("n").alias("n"))
+def count_words(docs: DataFrame) -> DataFrame:
+    """``key, n``: how often each token occurs in the texts."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            keys, n = np.unique(_tokens(batch)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
-def _discounted(discount: np.ndarray) -> Column:
-    n = F.col("n")
-    return n * F.element_at(F.array(*map(F.lit, discount.tolist())), F.when(n <= _DISCOUNTED, n + 1).otherwise(1).cast("int"))
+    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def backoff_values(counts: DataFrame, order: int, total: int, types: int) -> tuple[DataFrame, float]:
-    """What each n-gram adds to a text's log10 probability: ``key, value, times, n``; and an unseen word's log10 probability.
+@dataclass(frozen=True)
+class _Frequent:
+    """The most frequent words, the commonest first, then the start of a text and a place for all other words.
 
-    The probability of a seen n-gram is its discounted share of its context's count. Any other
-    has the context's backoff weight times the probability of the lower n-gram, and so on down
-    to single words. Followed down, this recursion is a sum over the n-grams that end at a
-    token: each seen one adds what it gains over backing off, and each context its weight. A key
-    may have a row of both kinds. ``times`` is its count, ``n`` the count of a single word.
-
-    A weight gives the mass that discounting left over to the words not seen behind the
-    context, so that all probabilities behind it add up to one. A context without discounted
-    n-grams gives up one count of its own for them.
+    ``parts`` says over how many tasks the tokens behind a word are spread; ``order`` sorts the keys to ``ascending``.
     """
-    few = counts.where(F.col("n") <= _DISCOUNTED + 1).groupBy("level", "n").agg(F.count("*").alias("types")).collect()
-    discount = [discounts({r["n"]: r["types"] for r in few if r["level"] == level}) for level in range(1, order + 1)]
-    taken = sum((1 - discount[0][r["n"]]) * r["n"] * r["types"] for r in few if r["level"] == 1 and r["n"] <= _DISCOUNTED)
-    # As many words are taken to be unseen as were seen; they share what discounting freed.
-    unseen = max(taken, 0.5) / max(1, total) / max(1, types)
-    words = counts.where("level = 1").select(F.col("lower").alias("key"), "n", (_discounted(discount[0]) / max(1, total)).alias("chance"))
-    values = [words.select("key", F.log10(F.col("chance") / unseen).alias("value"), F.col("n").alias("times"), "n")]
-    shorter = words.select(F.col("key").alias("lower"), "chance")
-    for level in range(2, order + 1):
-        grams = counts.where(F.col("level") == level).join(shorter, "lower").withColumn("kept", _discounted(discount[level - 1]))
-        sums = grams.groupBy("context").agg(F.sum("n").alias("times"), F.sum("kept").alias("kept"), F.sum("chance").alias("chance"))
-        factor = 1 / F.when(F.col("times") - F.col("kept") < 1e-6 * F.col("times"), F.col("times") + 1).otherwise(F.col("times"))
-        weight = (1 - F.col("kept") * F.col("factor")) / F.greatest(1 - F.col("chance"), F.lit(1e-12))
-        contexts = materialize(sums.withColumn("factor", factor).select("context", "times", "factor", weight.alias("weight")), f"contexts-{level}")
-        chance = F.col("kept") * F.col("factor")
-        seen = grams.join(contexts.drop("times"), "context").select(
-            F.xxhash64("context", "lower").alias("key"), "n", chance.alias("chance"), F.log10(chance / F.col("weight") / F.col("chance")).alias("value")
-        )
-        # Only the next level asks for probabilities.
-        seen = materialize(seen if level < order else seen.drop("chance"), f"grams-{level}")
-        none = F.lit(0).cast("long").alias("n")
-        values += [contexts.select(F.col("context").alias("key"), F.log10("weight").alias("value"), "times", none), seen.select("key", "value", F.col("n").alias("times"), none)]
-        if level < order:
-            shorter = seen.select(F.col("key").alias("lower"), "chance")
-    return reduce(DataFrame.unionByName, values), float(np.log10(unseen))
-
-
-def frequent_values(values: DataFrame, counts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted keys, values and word counts of the most frequent n-grams: ``size`` at most, and all of equal count or none."""
+
+    keys: np.ndarray
+    n: np.ndarray
+    parts: np.ndarray
+    order: np.ndarray
+    ascending: np.ndarray
+
+    @property
+    def other(self) -> int:
+        return len(self.keys) - 1
+
+    def codes(self, keys: np.ndarray) -> np.ndarray:
+        """Where each word stands in ``keys``."""
+        words, of = np.unique(keys, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.ascending, words), self.other)
+        return np.where(self.ascending[at] == words, self.order[at], self.other).astype(np.uint32)[of]
+
+
+def frequent_words(words: DataFrame, size: int, task_tokens: float) -> _Frequent:
+    """The ``size`` most frequent words at most, and all of equal count or none."""
     above, least = 0, 1
-    for row in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+    for row in words.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
         above += row["count"]
         if above > size:
             least = row["n"] + 1
             break
-    top = values.where(F.col("times") >= least).groupBy("key").agg(F.sum("value").alias("value"), F.max("n").alias("n")).toArrow()
-    keys = top["key"].to_numpy().view(np.uint64)
+    top = words.where(F.col("n") >= least).toArrow()
+    keys, n = top["key"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    falling = np.lexsort((keys, -n))
+    keys, n = keys[falling], n[falling]
+    parts = 1 + (n / max(1.0, task_tokens)).astype(np.int64)
+    keys = np.append(keys, np.array([_START, 0], np.uint64))
     order = np.argsort(keys)
-    return keys[order], top["value"].to_numpy()[order], top["n"].to_numpy()[order]
+    return _Frequent(keys, np.append(n, [0, 0]), np.append(parts, [1, 1]), order, keys[order])
+
+
+#: What a task gets of some texts: word codes, tokens of each text (doubled, plus one for training), texts, keys of rare words.
+_PACKED = (np.uint32, np.uint32, np.uint64, np.uint64)
+
+
+def _pack(arrays: list[np.ndarray]) -> bytes:
+    """Arrays of the types ``_PACKED`` in few bytes. Those of equal weight lie together, as most high ones are 0."""
+    raw = b"".join(np.ascontiguousarray(a, t).view(np.uint8).reshape(len(a), -1 if len(a) else 1).T.tobytes() for a, t in zip(arrays, _PACKED))
+    return np.array([len(a) for a in arrays], np.int64).tobytes() + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> list[np.ndarray]:
+    head = 8 * len(_PACKED)
+    sizes = [int(n) * np.dtype(t).itemsize for n, t in zip(np.frombuffer(data[:head], np.int64), _PACKED)]
+    raw = np.frombuffer(pa.decompress(data[head:], sum(sizes), "zstd", asbytes=True), np.uint8)
+    return [np.ascontiguousarray(part.reshape(np.dtype(t).itemsize, -1).T).view(t).ravel() for part, t in zip(np.split(raw, np.cumsum(sizes)[:-1]), _PACKED)]
+
+
+def deal_tokens(docs: DataFrame, frequent: Broadcast, buckets: int, width: int) -> DataFrame:
+    """``bucket, data``: every token with the words before it, ``width`` in all, by the last word before it.
+
+    What follows a very frequent word is spread by the word before that one.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = frequent.value
+        start, other = common.other - 1, common.other
+        for batch in text_slices(batches):
+            tokens, sizes = _tokens(batch)
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            codes = common.codes(tokens)
+            before, last = (np.where(place >= i, np.roll(tokens, i), _START) for i in (2, 1))
+            parts = common.parts[np.where(place >= 1, np.roll(codes, 1), start)]
+            bucket = mix(last) % np.uint64(buckets)
+            spread = np.flatnonzero(parts > 1)
+            bucket[spread] = (bucket[spread] + mix(before[spread]) % parts[spread].astype(np.uint64)) % np.uint64(buckets)
+            order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+            bucket, text, place = bucket[order], text[order], place[order]
+            # Words before a token stand before it in the slice, too.
+            lead = np.stack([np.where(place >= i, codes[order - i], np.uint32(start)) for i in range(width - 1, -1, -1)], axis=1)
+            rare = lead == other
+            rare_keys = tokens[(order[:, None] - np.arange(width - 1, -1, -1))[rare]]
+            first = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
+            rare_first = np.append(0, np.cumsum(rare.sum(axis=1)))
+            owner, training = batch.column("owner").to_numpy().view(np.uint64), batch.column("training").to_numpy(zero_copy_only=False)
+            packed = []
+            for lo, hi in zip(first, np.append(first[1:], len(order))):
+                own, n = np.unique(text[lo:hi], return_counts=True)
+                packed.append(_pack([lead[lo:hi].ravel(), 2 * n + training[own], owner[own], rare_keys[rare_first[lo] : rare_first[hi]]]))
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[first].astype(np.int32)), pa.array(packed, pa.binary())], names=["bucket", "data"])
+
+    return docs.select("text", "owner", "training").mapInArrow(deal, "bucket int, data binary")
+
+
+@dataclass(frozen=True)
+class _Tokens:
+    """Tokens with the words that lead up to them: ``words`` has a column for each, the token's own last."""
+
+    words: np.ndarray
+    text: np.ndarray
+    training: np.ndarray
+    n: np.ndarray  # how often the last word occurs; not known for rare ones
+    rare: np.ndarray
+    spread: np.ndarray
+
+    def grams(self, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Length of the n-grams that end at each token, from two words on, and keys of their contexts and of themselves.
+
+        A context is the n-gram without its last word. Its key and that without the first word make the n-gram's key.
+        """
+        keys = list(self.words.T)
+        for level in range(2, order + 1):
+            context = keys[-2]
+            keys = [gram_key(a, b) for a, b in zip(keys, keys[1:])]
+            yield level, context, keys[-1]
+
+
+def _read_tokens(packed: list[bytes], common: _Frequent, width: int) -> tuple[np.ndarray, Iterator[_Tokens]]:
+    """Keys of the texts, and all tokens that one task got, in a few parts to save memory. Equal contexts are in one part."""
+    codes, sizes, owners, rare = (np.concatenate(parts) for parts in zip(*map(_unpack, packed)))
+    packed.clear()
+    # Each rare word gets a code of its own, so that keys are looked up for one part at a time.
+    codes[codes == common.other] = common.other + 1 + np.arange(len(rare), dtype=np.uint32)
+    keys, codes = np.concatenate([common.keys, rare]), codes.reshape(-1, width)
+    text, training = (np.repeat(x.astype(np.int32), sizes // 2) for x in (np.arange(len(sizes)), sizes % 2))
+    part = (mix(keys) >> np.uint64(61)).astype(np.uint8)[codes[:, -2]]
+
+    def parts() -> Iterator[_Tokens]:
+        for i in range(8):
+            at = np.flatnonzero(part == i)
+            if len(at):
+                words = codes[at]
+                known = np.minimum(words, common.other)
+                yield _Tokens(keys[words], text[at], training[at], common.n[known[:, -1]], words[:, -1] > common.other, common.parts[known[:, -2]] > 1)
+
+    return owners, parts()
+
+
+def _types(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each different key, and for every place the number of its key."""
+    found, of = np.unique(keys, return_inverse=True)
+    at = np.empty(len(found), np.int64)
+    at[of] = np.arange(len(of))
+    return at, of
+
+
+def _count_grams(dealt: DataFrame, frequent: Broadcast, buckets: int, width: int, order: int) -> DataFrame:
+    """How many n-grams of each length occur ``n`` times (``level, n, types``), and counts that several tasks share.
+
+    These are of rare words (level 1) and of pairs behind very frequent words (level 2): ``bucket, level, context, lower, n``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed, bucket = [], None
+        for batch in batches:
+            packed += batch.column("data").to_pylist()
+            bucket = batch.column("bucket")[0].as_py() if batch.num_rows else bucket
+        if not packed:
+            return
+
+        def rows(level: int, n: np.ndarray, **columns: np.ndarray | int) -> pa.RecordBatch:
+            given = {"level": level, "n": n.astype(np.int64)} | columns
+            return pa.RecordBatch.from_arrays([pa.array(np.broadcast_to(given[f], len(n))).cast(t) if f in given else pa.nulls(len(n), t) for f, t in fields.items()], names=list(fields))
+
+        for tokens in _read_tokens(packed, frequent.value, width)[1]:
+            words, of = np.unique(tokens.words[tokens.rare, -1], return_inverse=True)
+            yield rows(1, np.bincount(of, tokens.training[tokens.rare], len(words)), bucket=bucket, context=0, lower=words.view(np.int64))
+            for level, _, grams in tokens.grams(order):
+                at, of = _types(grams)
+                n = np.bincount(of, tokens.training)
+                if level == 2:
+                    shared = tokens.spread[at]
+                    context, lower = np.ascontiguousarray(tokens.words[at[shared], -2:].T).view(np.int64)
+                    yield rows(2, n[shared], bucket=bucket, context=context, lower=lower)
+                    n = n[~shared]
+                few, types = np.unique(n[(n > 0) & (n <= _DISCOUNTED + 1)], return_counts=True)
+                yield rows(level, few, types=types)
+
+    fields = {"level": pa.int32(), "n": pa.int64(), "types": pa.int64(), "bucket": pa.int32(), "context": pa.int64(), "lower": pa.int64()}
+    return dealt.repartitionById(buckets, F.col("bucket")).mapInArrow(count, "level int, n long, types long, bucket int, context long, lower long")
 
 
 def score_texts(docs: DataFrame, training: Column, order: int = 3, frequent: int = 1 << 20) -> DataFrame:
@@ -151,50 +276,98 @@ def score_texts(docs: DataFrame, training: Column, order: int = 3, frequent: int
     in lower case (A-Z), parted by blanks, and one end for each text; a null text is empty.
     Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (single words with one added to each count) and ``score``,
-    by n-grams of up to ``order`` words (:func:`backoff_values`). All n-grams count.
+    by n-grams of up to ``order`` words. All n-grams count.
 
-    Texts look up their n-grams by a join. The ``frequent`` most frequent ones are broadcast
-    (24 bytes each) and never shuffled, so no key of the join is a hot one; the number changes
-    the speed, not the scores. Rows of equal text are summed together and share the result.
+    The probability of a seen n-gram is its discounted share of its context's count. Any other
+    has the context's backoff weight times the probability of the n-gram without its first word,
+    and so on down to single words. A weight gives the mass that discounting left over to the
+    words not seen behind the context, so that all probabilities behind it add up to one. A
+    context without discounted n-grams gives up one count of its own for them.
+
+    The ``frequent`` most frequent words are broadcast (32 bytes each) and stand as short numbers
+    in what is shuffled; the number changes the size, not the scores. Rows of equal text are
+    summed together and share the result.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     docs = docs.withColumn("owner", F.xxhash64("text"))
-    counts = materialize(count_grams(docs.where("training"), order), "gram-counts")
-    sums = counts.where("level = 1").agg(F.sum("n").alias("total"), F.count("*").alias("types")).first()
+    spark, width = docs.sparkSession, max(3, order)
+    words = materialize(count_words(docs.where("training")), "words", keep_shuffles=False)
+    sums = words.agg(F.sum("n").alias("total"), F.count("*").alias("types")).first()
     total, types = sums["total"] or 0, sums["types"]
-    values, unseen = backoff_values(counts, order, total, types)
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_values(values, counts, frequent))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each n-gram to be looked up, and one for each text with the sums over the frequent ones."""
-        stored, value, n = shared.value
-        for batch in text_slices(batches, max_bytes=1 << 20):
-            sizes, levels, starts = _grams(batch, order)
-            owners = batch.column("owner").to_numpy()
-            texts = np.arange(len(sizes))
-            asked = [(keys, np.repeat(texts, sizes)) for keys, _, _ in levels] + [(np.full(len(sizes), start), texts) for start in starts]
-            found = np.zeros((3, len(sizes)))
-            for keys, text in asked:
-                at = np.minimum(np.searchsorted(stored, keys), max(0, len(stored) - 1))
-                known = stored[at] == keys if len(stored) else np.zeros(len(keys), bool)
-                at, text_known = at[known], text[known]
-                found += [np.bincount(text_known, x, len(sizes)) for x in (value[at], n[at] > 0, np.log10(n[at] + 1))]
-                yield table(keys[~known].view(np.int64), owners[text[~known]], np.zeros((3, (~known).sum())), 0)
-            # A text's own key is no n-gram's, so these rows are spread evenly and find nothing more.
-            yield table(owners, owners, found, sizes)
-
-    def table(keys: np.ndarray, owners: np.ndarray, sums: np.ndarray, sizes: np.ndarray | int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, owners, *sums, np.zeros(len(keys), np.int64) + sizes)], names=["key", "owner", "sum", "known", "base", "tokens"])
-
-    asked = docs.select("text", "owner").mapInArrow(ask, "key long, owner long, sum double, known double, base double, tokens long")
-    rare = values.select("key", "value", "n")
-    found = asked.join(rare, "key", "left").groupBy("owner").agg(
-        F.sum(F.col("sum") + F.coalesce("value", F.lit(0.0))).alias("score"),
-        F.sum(F.col("known") + F.when(F.col("n") > 0, 1).otherwise(0)).alias("known"),
-        F.sum(F.col("base") + F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("base"),
-        F.sum("tokens").alias("tokens"),
-        F.count_if(F.col("tokens") > 0).alias("copies"),
-    )
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // _TASK_TOKENS)
+    common = spark.sparkContext.broadcast(frequent_words(words, frequent, total / buckets))
+    # Counts are not of any text, so its key needs no room.
+    unnamed = deal_tokens(docs.withColumn("owner", F.lit(0).cast("long")), common, buckets, width)
+    counts = materialize(_count_grams(unnamed, common, buckets, width, order), "gram-counts", keep_shuffles=False)
+
+    shared = counts.where("bucket is not null").drop("types")
+    pairs = shared.where("level = 2").groupBy("context", "lower").agg(F.sum("n").alias("n")).where("n > 0")
+    few = words.select(F.lit(1).alias("level"), "n", F.lit(1).alias("types")).unionByName(pairs.select(F.lit(2).alias("level"), "n", F.lit(1).alias("types")))
+    few = few.unionByName(counts.where("bucket is null").select("level", "n", "types")).where(F.col("n") <= _DISCOUNTED + 1)
+    few = few.groupBy("level", "n").agg(F.sum("types").alias("types")).collect()
+    discount = [discounts({r["n"]: r["types"] for r in few if r["level"] == level}) for level in range(1, order + 1)]
+    taken = sum((1 - discount[0][r["n"]]) * r["n"] * r["types"] for r in few if r["level"] == 1 and r["n"] <= _DISCOUNTED)
+    # As many words are taken to be unseen as were seen; they share what discounting freed.
+    unseen = max(taken, 0.5) / max(1, total) / max(1, types)
+
+    # Sums over all pairs behind each word that is spread over tasks: a few for each task.
+    chances = words.select(F.col("key").alias("lower"), (_discounted_column(discount[0]) / max(1, total)).alias("chance"))
+    held = pairs.withColumn("held", _discounted_column(discount[1])) if order > 1 else pairs.withColumn("held", F.lit(0.0))
+    spread = held.join(chances, "lower").groupBy("context").agg(F.sum("n").cast("double"), F.sum("held"), F.sum("chance")).toArrow()
+    spread = [column.to_numpy() for column in spread.columns]
+    spread = spark.sparkContext.broadcast([column[np.argsort(spread[0].view(np.uint64))] for column in spread])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed, given = [], []
+        for batch in batches:
+            packed += batch.column("data").drop_null().to_pylist()
+            given.append(batch.filter(batch.column("data").is_null()).select(["level", "context", "lower", "n"]))
+        if not packed:
+            return
+        level, context, lower, n = (column.to_numpy() for column in pa.Table.from_batches(given).columns)
+        lower = lower.view(np.uint64)
+        given = np.where(level == 1, lower, gram_key(context.view(np.uint64), lower))
+        by_key = np.argsort(given)
+        given, n = given[by_key], n[by_key]
+        owners, parts = _read_tokens(packed, common.value, width)
+        sums = np.zeros((5, len(owners)))
+        for tokens in parts:
+            times = tokens.n
+            times[tokens.rare] = n[np.searchsorted(given, tokens.words[tokens.rare, -1])]
+            chance = np.where(times > 0, _discounted(times, discount[0]) / max(1, total), unseen)
+            for level, contexts, grams in tokens.grams(order):
+                at, of = _types(grams)
+                seen = np.bincount(of, tokens.training)
+                if level == 2:
+                    shared = tokens.spread[at]
+                    seen[shared] = n[np.searchsorted(given, grams[at[shared]])]
+                chance = back_off(level, seen, contexts[at], chance[at], of, chance)
+            for i, x in enumerate((np.log10(chance), np.log10(times + 1), times > 0, np.ones(len(times)), tokens.words[:, -1] == _END)):
+                sums[i] += np.bincount(tokens.text, x, len(owners))
+        yield pa.RecordBatch.from_arrays([pa.array(owners.view(np.int64)), *map(pa.array, sums)], names=["owner", "score", "base", "known", "tokens", "copies"])
+
+    def back_off(level: int, n: np.ndarray, contexts: np.ndarray, lower: np.ndarray, of: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """Probability of each token by n-grams one word longer than those of ``chance``.
+
+        ``n``, ``contexts`` and ``lower``, the probability without the first word, are of each n-gram; ``of`` says which one ends at a token.
+        """
+        kept = _discounted(n, discount[level - 1])
+        contexts, behind = np.unique(contexts, return_inverse=True)
+        sums = np.stack([np.bincount(behind, x) for x in (n, kept, np.where(n > 0, lower, 0.0))])
+        if level == 2:
+            keys, *whole = spread.value
+            _, here, there = np.intersect1d(contexts, keys.view(np.uint64), assume_unique=True, return_indices=True)
+            sums[:, here] = [column[there] for column in whole]
+        size, held, covered = sums
+        factor = 1 / np.where(size - held < 1e-6 * size, size + 1, np.maximum(size, 1))
+        weight = (1 - held * factor) / np.maximum(1 - covered, 1e-12)
+        return np.where(n[of] > 0, (kept * factor[behind])[of], weight[behind][of] * chance)
+
+    back = shared.withColumn("n", F.sum("n").over(Window.partitionBy("level", "context", "lower")))
+    dealt = deal_tokens(docs, common, buckets, width)
+    found = dealt.unionByName(back, allowMissingColumns=True).repartitionById(buckets, F.col("bucket"))
+    found = found.mapInArrow(score, "owner long, score double, base double, known double, tokens double, copies double")
+    found = found.groupBy("owner").agg(*[F.sum(c).alias(c) for c in ("score", "base", "known", "tokens", "copies")])
     n_tokens = F.col("tokens") / F.col("copies")
     return docs.drop("text").join(found, "owner").select(
         "doc_id",
@@ -203,5 +376,5 @@ def score_texts(docs: DataFrame, training: Column, order: int = 3, frequent: int
         F.round(F.col("known") / F.col("copies")).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") / F.col("copies") - n_tokens * float(np.log10(total + types + 1))).alias("base_score"),
-        (F.col("score") / F.col("copies") + n_tokens * unseen).alias("score"),
+        (F.col("score") / F.col("copies")).alias("score"),
     )

@@ -1,12 +1,14 @@
 """Operators on texts against plain versions, row by row, on small odd tables."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
 from llm_plain import BLANK_WORDS, components, lower
 from pyspark.sql import functions as F
 
+from mixspark.llm import katz
 from mixspark.llm.decontaminate import drop_leaked, find_leaks
 from mixspark.llm.jaccard_join import keep_one_of_each, link_documents
 from mixspark.llm.katz import discounts, gram_key, score_texts
@@ -14,6 +16,7 @@ from mixspark.llm.language_id import label_languages, train_language_model, trai
 from mixspark.llm.license_scan import scan_licenses
 from mixspark.llm.mixing import flattened_weights, mix_sources, source_sizes
 from mixspark.llm.substring_dedup import remove_repeats
+from mixspark.session import materialize
 
 
 def rows(df, *columns):
@@ -109,6 +112,26 @@ def _katz_scores(train, ask, order):
     return [sum(math.log10(chance(g)) for g in grams(t, order)) for t in ask]
 
 
+def test_model_scores_without_a_table_of_ngrams(spark, monkeypatch):
+    # Made-up texts, in which one word is so frequent that several tasks share what follows it.
+    rng = random.Random(5)
+    texts = [[*(rng.choice(["of", f"w{rng.randrange(60)}"]) for _ in range(150)), "\n"] for _ in range(40)]
+    stored = []
+
+    def keep(df, label, **options):
+        stored.append(materialize(df, label, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(katz, "materialize", keep)
+    df = spark.createDataFrame([(i, " ".join(t[:-1])) for i, t in enumerate(texts)], "doc_id long, text string")
+    for frequent in (20, 1000):
+        stored.clear()
+        got = {r.doc_id: r.score for r in score_texts(df, F.col("doc_id") < 30, frequent=frequent).collect()}
+        assert all(abs(got[i] - x) < 1e-6 for i, x in enumerate(_katz_scores(texts[:30], texts, 3)))
+        assert stored[1].where("level = 2 and bucket is not null").count() > 0
+        assert sum(table.count() for table in stored) < sum(map(len, texts)) / 4
+
+
 def test_gram_keys_equal_those_of_spark(spark):
     left, right = np.array([0, 1, -5, 2**62], np.int64), np.array([7, -1, 0, 3], np.int64)
     df = spark.createDataFrame(list(zip(left.tolist(), right.tolist())), "a long, b long").select(F.xxhash64("a", "b").alias("k"))
