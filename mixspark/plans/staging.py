@@ -150,16 +150,18 @@ def prepare_sets(
     """Stage latest rows, log weights and roles under new runs, write train/test CSVs.
 
     Returns the 46-column model table with ``series_id``, ``position`` and ``split``.
-    Stops before writing anything when there are no input rows.
+    Stops before writing anything when there are no input rows. All that follows the staging
+    reads the staged rows, so superseded deliveries are read only to find the latest ones.
     """
     rows = S.latest_snapshot(model_input.select(*INPUT_COLUMNS))
     w = P.weight_literals(weights, config_id)
-    table = P.model_table(P.chronological_split(rows), w)
     if rows.isEmpty():
-        return table
+        return P.model_table(P.chronological_split(rows), w)
     stage = f"{workspace}/stage_input"
     warehouse.create_stage_table(spark, stage, INPUT_SCHEMA)
     warehouse.overwrite_table(rows, stage, INPUT_SCHEMA)
+    rows = warehouse.read_any(spark, stage, INPUT_SCHEMA)
+    table = P.model_table(P.chronological_split(rows), w)
     store = RunStore(spark, f"{workspace}/runs")
     store.ensure_experiment(experiment_id, "mmm")
     runs = store.start_runs(rows.select(F.col("SERIES_ID").alias("series_id")).distinct(), experiment_id, "prepare")

@@ -12,6 +12,7 @@ from mixspark.operators.model import model_context
 from mixspark.operators.quality import quarantine_bad_rows
 from mixspark.operators.snapshot import latest_files, latest_snapshot
 from mixspark.plans.io_jobs import split_csv_roundtrip
+from mixspark.plans.staging import prepare_sets
 from mixspark.sources.files import save_models
 
 
@@ -81,6 +82,14 @@ def test_prepared_sets_are_written_once(spark, tmp_path):
     assert all("/processed_data/" in f for f in back.inputFiles())
 
 
+def test_prepared_sets_are_made_from_the_staged_rows(spark, tmp_path):
+    _weeks(spark).write.parquet(str(tmp_path / "weeks"))
+    weights = spark.createDataFrame([("default", c.lower(), 1.0) for c in INPUT_COLUMNS[1:21]], "config_id string, channel string, weight double")
+    table = prepare_sets(spark, spark.read.parquet(str(tmp_path / "weeks")), weights, str(tmp_path / "work"))
+    assert all("/stage_input/" in f for f in table.inputFiles())
+    assert {(r.split, r["count"]) for r in table.groupBy("split").count().collect()} == {("train", 96), ("test", 24)}
+
+
 def test_scale_errors_unpivot_only_values_that_are_far_off(spark):
     found = find_scale_errors(_weeks(spark), ["ASA_APP", "ORDERS"], most=2.0)
     assert not re.search(r"hashpartitioning\(series_id#\d+, column_name#\d+, ", _plan(found))
