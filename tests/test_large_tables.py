@@ -5,11 +5,13 @@ import os
 import re
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from mixspark.columns import INPUT_COLUMNS, INPUT_SCHEMA, ColumnRoles
 from mixspark.operators import frame, snapshot
 from mixspark.operators.history import find_scale_errors
 from mixspark.operators.model import model_context
-from mixspark.operators.quality import quarantine_bad_rows
+from mixspark.operators.quality import quarantine_bad_rows, snapshot_revision_diff
 from mixspark.operators.snapshot import latest_files, latest_snapshot
 from mixspark.plans.io_jobs import split_csv_roundtrip
 from mixspark.plans.staging import prepare_sets
@@ -101,3 +103,22 @@ def test_only_failed_rows_are_looked_up_among_all_rows(spark):
     judged = quarantine_bad_rows(rows.union(rows.where("SERIES_ID = 'a'")))
     assert re.search(r"Filter CASE WHEN isnull\(_judged#\d+\) THEN true ELSE isnotnull\(late_reason", _plan(judged))
     assert {(r.reason, r["count"]) for r in judged.groupBy("reason").count().collect()} == {(None, 120), ("duplicate_row", 60)}
+
+
+def test_revised_weeks_are_found_in_one_shuffle_of_whole_rows(spark):
+    first = _weeks(spark, 4).where("SERIES_ID = 'a'")
+    day = [dt.date(2023, 1, 2) + dt.timedelta(weeks=week) for week in range(4)]
+    # Made-up deliveries: file_2 lacks the second week and has two versions of the third.
+    revised = first.withColumns({"SOURCE_FILE": F.lit("file_2.csv"), "ORDERS": F.lit(None).cast("decimal(38,0)")})
+    second = revised.where(F.col("WEEK_START") != day[1]).union(first.withColumn("SOURCE_FILE", F.lit("file_2.csv")).where(F.col("WEEK_START") == day[2]))
+    third = revised.withColumns({"SOURCE_FILE": F.lit("file_3.csv"), "EMAILS_TOTAL": F.lit(Decimal(9)).cast("decimal(18,2)")})
+    rows = first.union(first).union(second).union(third)
+    no_key = rows.withColumn("WEEK_START", F.lit(None).cast("date")).union(rows.withColumn("SERIES_ID", F.lit(None).cast("string")))
+    found = snapshot_revision_diff(rows.union(no_key).union(rows.withColumn("SOURCE_FILE", F.lit(None).cast("string"))))
+    assert not re.search(r"hashpartitioning\((?=[^)]*WEEK_START)[^)]*SOURCE_FILE", _plan(found))
+    assert {(r.source_file, r.prev_source_file, r.week_start, r.column_name, r.old_value, r.new_value, r.delta) for r in found.collect()} == {
+        ("file_2.csv", "file_1.csv", day[0], "orders", 1, None, None),
+        ("file_2.csv", "file_1.csv", day[3], "orders", 4, None, None),
+        ("file_3.csv", "file_2.csv", day[0], "emails_total", 1, 9, 8),
+        ("file_3.csv", "file_2.csv", day[3], "emails_total", 4, 9, 5),
+    }
