@@ -16,6 +16,7 @@ from mixspark.operators.snapshot import latest_files, latest_snapshot
 from mixspark.plans.io_jobs import split_csv_roundtrip
 from mixspark.plans.staging import prepare_sets
 from mixspark.sources.files import save_models
+from mixspark.sources.run_store import RunStore
 
 
 def _weeks(spark, count=60):
@@ -92,6 +93,25 @@ def test_prepared_sets_are_made_from_the_staged_rows(spark, tmp_path):
     assert {(r.split, r["count"]) for r in table.groupBy("split").count().collect()} == {("train", 96), ("test", 24)}
 
 
+def test_prepared_sets_keep_repeated_rows_and_leave_out_rows_without_key(spark, tmp_path):
+    # Made-up odd rows: every row of series a twice, a value missing, and copies without series or file.
+    weeks = _weeks(spark, 5)
+    rows = weeks.union(weeks.where("SERIES_ID = 'a'")).withColumn("BRAND_SPEND", F.when(F.col("SERIES_ID") != "a", F.col("BRAND_SPEND")))
+    lost = [rows.withColumn(c, F.lit(None).cast("string")) for c in ("SERIES_ID", "SOURCE_FILE")]
+    rows.union(lost[0]).union(lost[1]).write.parquet(str(tmp_path / "weeks"))
+    given = spark.read.parquet(str(tmp_path / "weeks"))
+    weights = spark.createDataFrame([("default", c.lower(), 1.0) for c in INPUT_COLUMNS[1:21]], "config_id string, channel string, weight double")
+    table = prepare_sets(spark, given, weights, str(tmp_path / "work"))
+    found = [(r.series_id, r.position, r.split, r.week_start, r.asa_app_spend) for r in table.orderBy("series_id", "position").collect()]
+    day = [str(dt.date(2023, 1, 2) + dt.timedelta(weeks=week)) for week in range(5)]
+    assert found == [("a", i + 1, "train" if i < 8 else "test", day[i // 2], None) for i in range(10)] + [
+        ("b", i + 1, "train" if i < 4 else "test", day[i], (i + 1) * 0.05) for i in range(5)
+    ]
+    assert RunStore(spark, str(tmp_path / "work" / "runs")).runs().count() == 2
+    assert prepare_sets(spark, given.where("SERIES_ID is null"), weights, str(tmp_path / "none")).isEmpty()
+    assert not os.path.exists(tmp_path / "none")
+
+
 def test_scale_errors_unpivot_only_values_that_are_far_off(spark):
     found = find_scale_errors(_weeks(spark), ["ASA_APP", "ORDERS"], most=2.0)
     assert not re.search(r"hashpartitioning\(series_id#\d+, column_name#\d+, ", _plan(found))
